@@ -38,7 +38,7 @@ class LiveHistory:
 
     def start(self, panel: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         rows = keyed_rows(panel).select(CUSTOMER, MONTH, ROW_ID, LABEL, BALANCE)
-        return [start_batches(rows, self._absorb, self.out, every)]
+        return [start_batches(rows, self._absorb, self.table.output, every)]
 
     def result(self) -> DataFrame:
         balances = f"array_compact(recent.{BALANCE})"
@@ -54,8 +54,6 @@ class LiveHistory:
         )
 
     def _absorb(self, arrived: DataFrame, batch: int) -> None:
-        if self.table.output.was_published_with(batch=batch):
-            return
         log = self.out / "rows"
         rows = write_once(log, batch, lambda: arrived)
         parts = _as_summaries(rows)

@@ -1,6 +1,6 @@
 """What the streaming jobs share: starting them, and writing each micro-batch exactly once.
 
-Every job keeps its checkpoint in its output folder and resumes from there. After a stop Spark may
+Every job keeps its checkpoint beside its result and resumes from there. After a stop Spark may
 replay the last micro-batch, so each table records the batch that produced its current version, and
 a batch that a table already holds is not written again. No job sets a watermark: a row counts
 however late it comes.
@@ -46,37 +46,37 @@ def triggered(stream: DataFrame, checkpoint: Output, every: str | None) -> DataS
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], out: Output, every: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], result: Output, every: str | None
 ) -> StreamingQuery:
-    """Pass the new or changed rows of each micro-batch, and its number, to `handle`."""
-    return triggered(stream, out / "checkpoint", every).outputMode("update").foreachBatch(handle).start()
+    """Pass the new or changed rows of each micro-batch, and its number, to `handle`.
 
+    The last thing that `handle` does must be to publish `result` with that number as `batch`.
+    """
 
-def start_upserts(stream: DataFrame, table: KeyedTable, out: Output, every: str | None) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregation that is grouped by the table's keys."""
+    def once(rows: DataFrame, batch: int) -> None:
+        if result.was_published_with(batch=batch):
+            # Spark commits a batch's state only as its rows are read, so a replay must still read them.
+            rows.write.format("noop").mode("append").save()
+        else:
+            handle(rows, batch)
+
+    return triggered(stream, result / "_checkpoint", every).outputMode("update").foreachBatch(once).start()
 
-    def upsert(changed: DataFrame, batch: int) -> None:
-        if not table.output.was_published_with(batch=batch):
-            table.upsert(changed, batch=batch)
 
-    return start_batches(stream, upsert, out, every)
+def start_upserts(stream: DataFrame, table: KeyedTable, every: str | None) -> StreamingQuery:
+    """Keep `table` equal to a streaming aggregation that is grouped by the table's keys."""
+    return start_batches(stream, lambda changed, batch: table.upsert(changed, batch=batch), table.output, every)
 
 
 def write_once(output: Output, batch: int, build: Callable[[], DataFrame]) -> DataFrame:
-    """Publish a batch's table unless an earlier attempt did, and return it as stored."""
+    """Publish a batch's intermediate table unless an earlier attempt did, and return it as stored."""
     return output.read() if output.was_published_with(batch=batch) else output.write(build(), batch=batch)
 
 
-def fold_once(
-    output: Output, batch: int, increments: DataFrame, keys: Sequence[str], figures: Sequence[Column]
-) -> DataFrame:
+def fold(output: Output, batch: int, increments: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> None:
     """Publish a small table of running figures: its last version and `increments`, aggregated together."""
-
-    def fold() -> DataFrame:
-        rows = increments.unionByName(output.read()) if output.latest() else increments
-        return rows.groupBy(*keys).agg(*figures)
-
-    return write_once(output, batch, fold)
+    rows = increments.unionByName(output.read()) if output.latest() else increments
+    output.write(rows.groupBy(*keys).agg(*figures), batch=batch)
 
 
 def with_arrival(stream: DataFrame) -> DataFrame:

@@ -22,15 +22,7 @@ from payrank.operators.reshaping import spread_lines
 from payrank.schema import BALANCE, CUSTOMER, LABEL, MONTH, PROBABILITY, TEXT_COLUMNS
 from payrank.sources.keyed_table import KeyedTable
 from payrank.sources.outputs import Output
-from payrank.streaming.delivery import (
-    fold_once,
-    is_first_seen,
-    start_batches,
-    start_upserts,
-    triggered,
-    with_arrival,
-    write_once,
-)
+from payrank.streaming.delivery import fold, is_first_seen, start_batches, start_upserts, triggered, with_arrival
 
 
 @dataclass(frozen=True)
@@ -48,7 +40,7 @@ class LivePanel:
         current = keyed_rows(feed).groupBy(*PANEL_KEY).agg(newest.alias("newest")).select(*PANEL_KEY, "newest.*")
         quarantine = triggered(unkeyed_rows(feed), self.out / "quarantine_checkpoint", every)
         return [
-            start_upserts(current, self.table, self.out, every),
+            start_upserts(current, self.table, every),
             quarantine.start((self.out / "quarantine").folder, "parquet"),
         ]
 
@@ -71,7 +63,7 @@ class LiveRates:
 
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         messages = fill_categories(keyed_rows(feed), ["banco"]).select(*PANEL_KEY, *MESSAGE_VERSION, "banco", LABEL)
-        return [start_batches(messages, self._apply, self.out, every)]
+        return [start_batches(messages, self._apply, self.out / "rates", every)]
 
     def result(self) -> DataFrame:
         return (self.out / "rates").read().where("n_rows > 0").withColumn("pay_rate", pay_rate())
@@ -93,7 +85,7 @@ class LiveRates:
         changes = versions.output.read()
         increments = spread_lines(changes, [counted("", "1L"), counted("replaced.", "-1L")], keep=[MONTH])
         sums = [F.sum(name).alias(name) for name in ("n_rows", "labelled", "payers")]
-        fold_once(self.out / "rates", batch, increments.where("banco IS NOT NULL"), [MONTH, "banco"], sums)
+        fold(self.out / "rates", batch, increments.where("banco IS NOT NULL"), [MONTH, "banco"], sums)
 
 
 @dataclass(frozen=True)
@@ -111,13 +103,13 @@ class LiveScores:
             .groupBy("feed_id")
             .agg(*(F.first(name).alias(name) for name in (CUSTOMER, PROBABILITY)), is_first_seen().alias("is_new"))
         )
-        return [start_batches(messages, self._append, self.out, every)]
+        return [start_batches(messages, self._append, self.out / "scores", every)]
 
     def result(self) -> DataFrame:
         return (self.out / "scores").read_all()
 
     def _append(self, messages: DataFrame, batch: int) -> None:
-        write_once(self.out / "scores", batch, lambda: messages.where("is_new").drop("is_new"))
+        (self.out / "scores").write(messages.where("is_new").drop("is_new"), batch=batch)
 
 
 @dataclass(frozen=True)
@@ -141,7 +133,7 @@ class DailyQuality:
             is_first_seen().alias("is_new"),
             *(F.expr(f"bool_or({test}) AS {name}") for name, test in self.DEFECTS.items()),
         )
-        return [start_batches(tracked, self._add, self.out, every)]
+        return [start_batches(tracked, self._add, self.out / "daily_quality", every)]
 
     def result(self) -> DataFrame:
         return (self.out / "daily_quality").read()
@@ -154,4 +146,4 @@ class DailyQuality:
             *(f"bigint(feed_id IS NOT NULL AND is_new AND {test}) AS {name}" for name, test in counted.items()),
         )
         figures = [F.max("deliveries").alias("deliveries"), *(F.sum(name).alias(name) for name in counted)]
-        fold_once(self.out / "daily_quality", batch, increments, ["sent_day"], figures)
+        fold(self.out / "daily_quality", batch, increments, ["sent_day"], figures)

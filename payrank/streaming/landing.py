@@ -20,7 +20,7 @@ class LiveWorkbooks:
     out: Output
 
     def start(self, files: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        return [start_batches(files, self._land, self.out, every)]
+        return [start_batches(files, self._land, self.out / "receipts", every)]
 
     def result(self) -> DataFrame:
         """Per file: its status and what was landed from it."""
@@ -37,7 +37,7 @@ class LiveWorkbooks:
         verdicts = materialize(workbooks.file_verdicts(unpacked))
         write_once(self.out / "quarantine", batch, lambda: workbooks.rejected_files(files, verdicts))
         rows = write_once(self.out / "landed", batch, lambda: workbooks.panel_rows(unpacked, verdicts))
-        write_once(self.out / "receipts", batch, lambda: _receipts(rows, verdicts))
+        (self.out / "receipts").write(_receipts(rows, verdicts), batch=batch)
 
 
 def _receipts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ class LiveThresholds:
 
     def start(self, scored: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         metrics = sweep(with_month(scored).where(F.isnotnull(MONTH)), self.score, [MONTH])
-        return [start_upserts(metrics, self.table, self.out, every)]
+        return [start_upserts(metrics, self.table, every)]
 
     def result(self) -> DataFrame:
         return self.table.read()
