@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.functions.outcomes import is_labelled
-from payrank.models.examples import lay_out, require_both_classes, with_vector
+from payrank.models.examples import lay_out, require_both_classes, weighted, with_vector
 from payrank.operators.curves import roc_auc
 from payrank.schema import LABEL, PROBABILITY, ROW_ID
 from payrank.session import materialize, parallelism, small_table
@@ -53,8 +53,8 @@ class BoostedModel:
         """Fit on unscaled features, with payers weighing as much in total as non-payers."""
         require_both_classes(validation, "early stopping on the validation set")
         counts = require_both_classes(train, "the train set")
-        weighted = lay_out(train, columns, sum(counts), (1.0, counts.non_payers / counts.payers))
-        rows = materialize(with_vector(weighted, columns).select("features", "label", "weight"))
+        examples = lay_out(weighted(train, (1.0, counts.non_payers / counts.payers)), sum(counts))
+        rows = materialize(with_vector(examples, columns).select("features", "label", "weight"))
         held_out = with_vector(validation.where(is_labelled()), columns).select(ROW_ID, LABEL, "features")
         learner = GBTClassifier(
             maxDepth=settings.max_depth,
@@ -127,9 +127,9 @@ def _tree_budgets(n_rows: int, settings: Boosting) -> Iterator[int]:
     ones, where a second attempt would hurt, go straight to the maximum.
     """
     n_trees = max(2 * settings.patience, math.isqrt(n_rows // 5))
-    while n_trees < settings.max_trees:
+    while 3 * n_trees <= 2 * settings.max_trees:
         yield n_trees
-        n_trees *= 2
+        n_trees *= 3
     yield settings.max_trees
 
 

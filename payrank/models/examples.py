@@ -1,5 +1,6 @@
 """Laying out train rows for MLlib."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -7,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrank.functions.outcomes import is_labelled
-from payrank.functions.sql import double_literal, doubles, quoted
+from payrank.functions.sql import double_literal, doubles
 from payrank.operators.oversampling import SAMPLE_NO, ClassCounts
 from payrank.schema import LABEL, ROW_ID
 
-_PARTITION_ROWS = 250_000
-_SMALL_PARTITION_ROWS = 5_000
-_SMALL_PARTITIONS = 8
+_MIN_PARTITION_ROWS = 5_000
+_MAX_PARTITION_ROWS = 250_000
+_PARTITION_STEP = 8
 
 
 def require_both_classes(rows: DataFrame, what: str, label: str = LABEL) -> ClassCounts:
@@ -26,26 +27,23 @@ def require_both_classes(rows: DataFrame, what: str, label: str = LABEL) -> Clas
     return counts
 
 
-def lay_out(
-    train: DataFrame, columns: Sequence[str], n_rows: int, weights: tuple[float, float], label: str = LABEL
-) -> DataFrame:
-    """The `n_rows` labelled rows as `columns`, `label` and `weight`, given the weights of classes 0 and 1.
+def weighted(train: DataFrame, weights: tuple[float, float], label: str = LABEL) -> DataFrame:
+    """The labelled rows with MLlib's `label` and a `weight`, given the weights of classes 0 and 1."""
+    unpaid, paid = map(double_literal, weights)
+    added = {"label": F.expr(f"double({label})"), "weight": F.expr(f"if({label} = 0, {unpaid}, {paid})")}
+    return train.where(is_labelled(label)).withColumns(added)
 
-    MLlib samples and sums partition by partition. The layout here depends on nothing but the train
-    rows themselves, so neither the storage of the input nor the size of the cluster changes it.
+
+def lay_out(train: DataFrame, n_rows: int) -> DataFrame:
+    """Partition and order `n_rows` train rows in a way that depends on nothing but their ids.
+
+    MLlib draws its row samples partition by partition, so this keeps the storage of the input and
+    the size of the cluster from changing a model.
     """
-    partitions = max(1, min(_SMALL_PARTITIONS, n_rows // _SMALL_PARTITION_ROWS), n_rows // _PARTITION_ROWS)
+    partitions = min(_PARTITION_STEP, math.ceil(n_rows / _MIN_PARTITION_ROWS))
+    partitions *= math.ceil(n_rows / (partitions * _MAX_PARTITION_ROWS))
     keys = [name for name in (ROW_ID, SAMPLE_NO) if name in train.columns]
-    return (
-        train.where(is_labelled(label))
-        .repartition(partitions, *keys)
-        .sortWithinPartitions(*keys)
-        .selectExpr(
-            *map(quoted, columns),
-            f"double({label}) AS label",
-            f"if({label} = 0, {double_literal(weights[0])}, {double_literal(weights[1])}) AS weight",
-        )
-    )
+    return train.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

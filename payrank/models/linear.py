@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.functions.sql import double_literal, quoted, text_literal
-from payrank.models.examples import lay_out, require_both_classes, with_vector
+from payrank.models.examples import require_both_classes, weighted
+from payrank.models.logistic import fit_coefficients
 from payrank.operators.scaling import Scaler
 from payrank.schema import LABEL, PROBABILITY, columns_of_kind
-from payrank.session import materialize, small_table
+from payrank.session import small_table
 from payrank.settings import Logistic
 from payrank.sources import files
 
@@ -56,21 +56,14 @@ class LinearModel:
         counts = require_both_classes(train, "the train set", label)
         n_rows = sum(counts)
         weights = (n_rows / (2 * counts.non_payers), n_rows / (2 * counts.payers))
-        rows = materialize(lay_out(train, columns, n_rows, weights, label))
+        rows = weighted(train, weights, label)
         scaler = Scaler.fit(rows, columns)
-        # MLlib averages the loss over the weights, which sum to n_rows, so the penalty is averaged too.
-        fitted = LogisticRegression(
-            regParam=1 / (settings.c * n_rows),
-            standardization=False,
-            weightCol="weight",
-            maxIter=settings.max_iterations,
-            tol=settings.tolerance,
-        ).fit(with_vector(scaler.apply(rows), columns))
-        slopes = [
-            Term(scale.column, None, scale.center, scale.spread, float(coefficient))
-            for scale, coefficient in zip(scaler.scales, fitted.coefficients.toArray(), strict=True)
+        intercept, *slopes = fit_coefficients(scaler.apply(rows), columns, n_rows, settings)
+        terms = [
+            Term(scale.column, None, scale.center, scale.spread, slope)
+            for scale, slope in zip(scaler.scales, slopes, strict=True)
         ]
-        return cls([Term(INTERCEPT, None, 0.0, 1.0, fitted.intercept), *slopes])
+        return cls([Term(INTERCEPT, None, 0.0, 1.0, intercept), *terms])
 
     @classmethod
     def from_table(cls, model_terms: DataFrame, model_name: str) -> "LinearModel":

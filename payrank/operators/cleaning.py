@@ -40,10 +40,14 @@ def fill_categories(df: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataF
     return df.fillna(UNKNOWN, list(columns))
 
 
+def clean_categories(df: DataFrame) -> DataFrame:
+    """Unify the spellings of gender and fill the other categories."""
+    return fill_categories(df).withColumn("genero", unify("genero", GENDER_SPELLINGS))
+
+
 def clean(panel: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Parse months and debt dates, unify gender, fill categories and derive the debt's age."""
-    dated = with_debt_age(with_month(null_non_finite(panel)), as_of)
-    return fill_categories(dated).withColumn("genero", unify("genero", GENDER_SPELLINGS))
+    return clean_categories(with_debt_age(with_month(null_non_finite(panel)), as_of))
 
 
 def coerce_numeric(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

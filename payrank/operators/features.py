@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrank.functions.bands import ALL_BANDS
 from payrank.functions.numbers import finite
-from payrank.operators.cleaning import clean
+from payrank.operators.cleaning import clean_categories, null_non_finite, with_debt_age, with_month
 from payrank.operators.history import HISTORY_COLUMNS, with_history
 from payrank.schema import (
     CATEGORIES,
@@ -108,8 +108,15 @@ def build_features(panel: DataFrame, as_of: date = AS_OF) -> DataFrame:
     so leaving them out before the shuffle changes no other row.
     """
     require_columns(panel, PANEL_TYPES, "the panel")
-    dated = clean(panel, as_of).where(F.isnotnull(MONTH))
-    rows = with_history(with_contact_total(dated))
-    # The other row features are added afterwards, so that they are not carried through the shuffle.
-    rows = with_calendar(with_bands(with_business_features(with_missing_flags(rows))))
-    return rows.selectExpr(*FEATURE_TABLE_COLUMNS)
+    dated = with_month(null_non_finite(panel)).where(F.isnotnull(MONTH))
+    # History comes first, so that the other features are not carried through its shuffle.
+    return (
+        with_history(with_contact_total(dated))
+        .transform(with_debt_age, as_of)
+        .transform(clean_categories)
+        .transform(with_missing_flags)
+        .transform(with_business_features)
+        .transform(with_bands)
+        .transform(with_calendar)
+        .selectExpr(*FEATURE_TABLE_COLUMNS)
+    )

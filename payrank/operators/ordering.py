@@ -107,8 +107,8 @@ def cut_into_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     points = [point for group_points in cuts.values() for point in group_points]
     points_column = F.from_json(F.lit(f"[{','.join(points)}]"), T.ArrayType(keys.schema["key"].dataType))
     in_cut_group = F.expr(f"{group} IN ({', '.join(f'{digest}L' for digest in cuts)})")
-    block = F.when(in_cut_group, _bisect(points_column, len(points), key)).otherwise(0)
-    return Blocks(df.withColumn(BLOCK, block), tuple(groups), tuple(order), in_cut_group)
+    placed = df.withColumns({"_key": F.when(in_cut_group, key), "_points": points_column, BLOCK: F.lit(0)})
+    return Blocks(_bisect(placed, len(points)), tuple(groups), tuple(order), in_cut_group)
 
 
 def _choose_cuts(keys: DataFrame) -> dict[int, list[str]]:
@@ -136,15 +136,15 @@ def _choose_cuts(keys: DataFrame) -> dict[int, list[str]]:
     return cuts
 
 
-def _bisect(points: Column, size: int, key: Column) -> Column:
-    """How many of the `size` ascending points are at most `key`, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(size.bit_length()))])
+def _bisect(rows: DataFrame, size: int) -> DataFrame:
+    """Set the block to how many of the `size` ascending `_points` are at most `_key`.
 
-    def advance(passed: Column, step: Column) -> Column:
-        ahead = passed + step
-        return F.when(F.try_element_at(points, ahead) <= key, ahead).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    The binary search is unrolled into a projection per step, which keeps it in generated code.
+    """
+    for step in (1 << power for power in reversed(range(size.bit_length()))):
+        passes = f"_key >= get(_points, {BLOCK} + {step - 1})"
+        rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if({passes}, {step}, 0)"))
+    return rows.drop("_key", "_points")
 
 
 def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

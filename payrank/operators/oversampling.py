@@ -64,26 +64,22 @@ def payer_neighbours(train: DataFrame, columns: Sequence[str], k: int = 5, slack
     return found.withColumnsRenamed({"id": ROW_ID, "neighbour_id": "neighbour_row_id"})
 
 
-def oversample(train: DataFrame, columns: Sequence[str], settings: Oversampling = Oversampling()) -> DataFrame:
-    """The labelled rows of a stored train matrix, followed by synthetic payers.
+def with_synthetic(train: DataFrame, synthetic: DataFrame) -> DataFrame:
+    """The labelled train rows, unchanged, together with `synthetic_payers`."""
+    features = [quoted(name) for name in synthetic.columns if name not in ORIGIN_COLUMNS]
+    real = train.where(is_labelled()).selectExpr(ROW_ID, *features)
+    return real.unionByName(synthetic, allowMissingColumns=True)
 
-    A synthetic payer lies on the line from a real one to one of its nearest others. It has
-    ORIGIN_COLUMNS instead of a `row_id`. Every draw is a hash of the seed and the sample number, so
-    the rows are the same on any cluster and after any retry.
-    """
-    counts = ClassCounts.of(train)
-    if counts.payers <= settings.neighbours:
-        raise ValueError(
-            f"oversampling needs more than {settings.neighbours} payers in train, found {counts.payers}"
-        )
-    real = train.where(is_labelled()).selectExpr(ROW_ID, LABEL, *map(quoted, columns))
-    return real.unionByName(_synthetic_payers(train, columns, counts, settings), allowMissingColumns=True)
 
+def synthetic_payers(train: DataFrame, columns: Sequence[str], settings: Oversampling = Oversampling()) -> DataFrame:
+    """The payers that a train matrix lacks, each with ORIGIN_COLUMNS instead of a `row_id`.
 
-def _synthetic_payers(
-    train: DataFrame, columns: Sequence[str], counts: ClassCounts, settings: Oversampling
-) -> DataFrame:
-    spark = train.sparkSession
+    A synthetic payer lies on the line from a real one to one of its nearest others. Every draw is a
+    hash of the seed and the sample number, so the rows are the same on any cluster and after any retry.
+    """
+    spark, counts = train.sparkSession, ClassCounts.of(train)
+    if counts.payers <= settings.neighbours:
+        raise ValueError(f"oversampling needs more than {settings.neighbours} payers in train, found {counts.payers}")
     vectors = train.where(f"{LABEL} = 1").select(ROW_ID, doubles(columns).alias("vector"))
     payers = materialize(number_rows(vectors, [], [ROW_ID], "id"))
     neighbours = nearest_neighbours(payers.select("id", "vector"), settings.neighbours)

@@ -106,7 +106,7 @@ def _zoom(df: DataFrame, spans: list[_Range]) -> dict[_Range, list[_Bin]]:
     low = f"array({', '.join(f'{s.low!r}D' for s in spans)})[series]"
     width = f"array({', '.join(f'{s.high - s.low!r}D' for s in spans)})[series]"
     bin_of = f"int((value - {low}) / {width} * {_ZOOM_BINS})"
-    return dict(zip(spans, _histograms(df.where(" OR ".join(inside)), values, bin_of), strict=True))
+    return dict(zip(spans, _histograms(df, values, bin_of), strict=True))
 
 
 def _histograms(df: DataFrame, values: Sequence[str], bin_of: str) -> list[list[_Bin]]:

@@ -27,8 +27,7 @@ def store_cleaned(panel: DataFrame, out: Output, as_of: date = AS_OF) -> DataFra
 def store_features(panel: DataFrame, out: Output, as_of: date = AS_OF) -> DataFrame:
     """Publish `feature_table` with a folder per month."""
     require_columns(panel, TABLE_TYPES["debt_panel"], "the panel")
-    features = build_features(panel, as_of).hint("rebalance", MONTH)
-    return (out / "feature_table").write(features, partition_by=[MONTH])
+    return (out / "feature_table").write(build_features(panel, as_of), partition_by=[MONTH])
 
 
 def store_splits(panel: DataFrame, out: Output, cutoffs: Cutoffs = Cutoffs()) -> DataFrame:

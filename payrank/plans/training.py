@@ -15,7 +15,7 @@ from payrank.models.linear import LinearModel
 from payrank.operators.curves import auc_by_model
 from payrank.operators.encoding import Encoders
 from payrank.operators.features import build_features
-from payrank.operators.oversampling import ClassCounts, oversample
+from payrank.operators.oversampling import ClassCounts, synthetic_payers, with_synthetic
 from payrank.operators.ranking import POSITION, lift_table, rank_worklist
 from payrank.operators.scaling import Scaler
 from payrank.operators.splitting import TEST, TRAIN, VALIDATION, part, with_split
@@ -98,11 +98,21 @@ class TrainingRun:
 
         return self._table("scaler", fit)
 
+    @cached_property
+    def synthetic(self) -> DataFrame:
+        """The synthetic payers, with every feature."""
+        train, settings = part(self.encoded, TRAIN), self.settings.oversampling
+        return self._table("synthetic", lambda: synthetic_payers(train, self.encoders.columns, settings))
+
     @cached_property
     def balanced(self) -> DataFrame:
         """The labelled train rows and the synthetic payers. Both models learn from these."""
-        settings = self.settings.oversampling
-        return self._table("balanced", lambda: oversample(part(self.encoded, TRAIN), self.encoders.columns, settings))
+        return with_synthetic(part(self.encoded, TRAIN), self.synthetic)
+
+    @cached_property
+    def balanced_matrix(self) -> DataFrame:
+        """`balanced`, stored for use by other tools."""
+        return self._table("balanced_matrix", lambda: self.balanced)
 
     @cached_property
     def logistic(self) -> LinearModel:

@@ -103,7 +103,7 @@ def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic payers of the stored balanced train set: their origin and five of their features."""
-    synthetic = fresh_run(spark, data_dir).balanced.where(F.isnotnull(oversampling.SAMPLE_NO))
+    synthetic = fresh_run(spark, data_dir).balanced_matrix.where(F.isnotnull(oversampling.SAMPLE_NO))
     shown = (BALANCE, ARREARS, "saldo_x_mora", "contacto_total", "banco")
     return synthetic.select(*oversampling.ORIGIN_COLUMNS, *shown, LABEL)
 

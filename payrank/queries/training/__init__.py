@@ -13,7 +13,6 @@ from payrank.plans import forecasting, training
 from payrank.queries.inputs import fresh_output, fresh_run, panel
 from payrank.schema import LABEL, MEASURES, PROBABILITY, ROW_ID, SPLIT
 from payrank.session import scratch_folder
-from payrank.settings import Logistic
 from payrank.sources.tables import load, table_path
 
 
@@ -28,7 +27,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and odds ratios of an explainable model on the nine raw measures."""
     train = filled_measures(with_month(panel(spark, data_dir))).where(in_split(TRAIN))
-    return LinearModel.fit(train, MEASURES, Logistic(tolerance=1e-10)).coefficients(spark)
+    return LinearModel.fit(train, MEASURES).coefficients(spark)
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:

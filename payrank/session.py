@@ -19,6 +19,7 @@ OPTIONS = {
     "workbookSliceBytes": 256 * 1024,
 }
 _MAX_CONCURRENT_JOBS = 8
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def start_session(name: str = "payrank", **config: str) -> SparkSession:
@@ -28,7 +29,19 @@ def start_session(name: str = "payrank", **config: str) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | config).getOrCreate()
+    return tuned(SparkSession.builder.appName(name).config(map=defaults | config).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply the SQL setting that wide tables need, unless the session has its own value for it.
+
+    The JVM never compiles a method of over 8,000 bytes, and one generated for a whole stage of a
+    hundred features can be that long. With this limit Spark generates such a stage operator by
+    operator instead, which runs several times faster.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, "8000")
+    return spark
 
 
 def option(spark: SparkSession, name: str) -> int:

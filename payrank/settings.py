@@ -41,7 +41,6 @@ class Logistic:
 
     c: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-6
 
 
 @dataclass(frozen=True)

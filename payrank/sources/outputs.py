@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from payrank.functions.sql import quoted
 from payrank.sources import files
 
 log = logging.getLogger(__name__)
@@ -88,7 +89,7 @@ class Output:
         versions = versions or [self.current()]
         schema = T.StructType.fromJson(versions[0].facts["schema"])
         table = self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-        return table if table.columns == schema.names else table.to(schema.toNullable())
+        return table if table.columns == schema.names else table.selectExpr(*map(quoted, schema.names))
 
     def read_all(self) -> DataFrame:
         """For an output that is appended to rather than replaced: the rows of every version."""

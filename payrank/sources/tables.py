@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payrank.schema import TABLE_TYPES, ddl, require_columns
+from payrank.session import tuned
 from payrank.sources import files
 
 _TRIGGER_BYTES = 64 * 1024**3
@@ -20,7 +21,7 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Parquet data that must have the columns of `table`; fails before any work if it does not."""
-    df = spark.read.parquet(path)
+    df = tuned(spark).read.parquet(path)
     require_columns(df, TABLE_TYPES[table], path)
     return df.selectExpr(*TABLE_TYPES[table])
 
@@ -32,7 +33,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": _TRIGGER_BYTES}
-    return spark.readStream.schema(ddl(TABLE_TYPES[table])).options(**limit).parquet(path)
+    return tuned(spark).readStream.schema(ddl(TABLE_TYPES[table])).options(**limit).parquet(path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

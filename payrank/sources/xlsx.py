@@ -50,8 +50,6 @@ _DAMAGE = (
     ValueError,
 )
 
-Cell = tuple[str | None, bool]
-
 
 def normalize_header(header: str) -> str:
     """A header lower-cased and stripped, with each remaining space as an underscore."""
@@ -83,29 +81,26 @@ def unpack(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _records(columns: Sequence[str], file_id: int, payload: bytes, slice_no: int, slices: int) -> Iterator[dict]:
-    headers, places, data_rows = [], [None] * len(columns), 0
+    headers, slots, data_rows = [], {}, 0
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
         if slice_no == 0 and (member := archive.testzip()):
             raise zipfile.BadZipFile(f"{member} is corrupt")
         sheet, strings = _first_tab(archive)
-        with archive.open(sheet) as stream:
-            for number, row in _rows(stream, slice_no, slices):
-                cells = _cells(row, strings)
-                if number == 1:
-                    named = [(at, raw, normalize_header(raw)) for at, (raw, _) in cells.items() if raw]
-                    headers = [{"raw_header": raw, "column_name": name} for _, raw, name in named]
-                    place_of = {name: at for at, _, name in named}
-                    places = [place_of.get(name) for name in columns]
-                elif cells:
-                    data_rows += 1
-                    if columns:
-                        wanted = [cells.get(at, (None, False)) for at in places]
-                        yield {
-                            "file_id": file_id,
-                            "sheet_row": number,
-                            "cells": [text for text, _ in wanted],
-                            "numbers": sum(is_number << bit for bit, (_, is_number) in enumerate(wanted)),
-                        }
+        for number, row in _rows(archive.open(sheet), slice_no, slices):
+            cells = _cells(row, strings)
+            if number == 1:
+                named = [(place, raw, normalize_header(raw)) for place, raw, _ in cells if raw]
+                headers = [{"raw_header": raw, "column_name": name} for _, raw, name in named]
+                slots = {place: columns.index(name) for place, _, name in named if name in columns}
+            elif first := next(cells, None):
+                data_rows += 1
+                if slots:
+                    texts, numbers = [None] * len(columns), 0
+                    for place, text, is_number in (first, *cells):
+                        if (slot := slots.get(place)) is not None:
+                            texts[slot] = text
+                            numbers |= is_number << slot
+                    yield {"file_id": file_id, "sheet_row": number, "cells": texts, "numbers": numbers}
     yield {"file_id": file_id, "headers": headers, "data_rows": data_rows}
 
 
@@ -135,7 +130,8 @@ def _rows(stream: IO[bytes], slice_no: int, slices: int) -> Iterator[tuple[int,
     Inflating is cheap next to parsing, so every slice inflates the whole sheet but skips the chunks
     of the others. Chunks end with a row, so what is left is still well-formed.
     """
-    parser, number = ElementTree.XMLPullParser(), 0
+    builder = ElementTree.TreeBuilder()
+    document, parser, number = builder.start("document", {}), ElementTree.XMLParser(target=builder), 0
     for index, (chunk, only_rows) in enumerate(_chunks(stream)):
         mine = (index % slices if only_rows else 0) == slice_no
         if only_rows and not mine:
@@ -143,32 +139,33 @@ def _rows(stream: IO[bytes], slice_no: int, slices: int) -> Iterator[tuple[int,
                 number = int(stated or number + 1)
             continue
         parser.feed(chunk)
-        for _, element in parser.read_events():
-            if element.tag.endswith("row"):
-                number = int(element.get("r") or number + 1)
+        parser.flush()
+        for rows in document.iterfind("*/{*}sheetData"):
+            for row in rows:
+                number = int(row.get("r") or number + 1)
                 if mine or number == 1:
-                    yield number, element
-                element.clear()
+                    yield number, row
+            rows.clear()
     parser.close()
 
 
 def _chunks(stream: IO[bytes]) -> Iterator[tuple[bytes, bool]]:
-    """The sheet in pieces, each marked if it surely holds whole rows and nothing else."""
-    rest, started, plain = b"", False, True
+    """The sheet in pieces that end with a row, each marked if it holds nothing but rows."""
+    rest, started = b"", False
     while more := stream.read(_CHUNK_BYTES):
         rest += more
-        # Inside a comment or a CDATA section, what looks like the end of a row need not be one.
-        plain = plain and b"<!" not in rest
-        if whole := _THROUGH_LAST_ROW.match(rest):
-            yield whole.group(), started and plain
-            rest, started = rest[whole.end() :], True
+        chunk = match.group() if (match := _THROUGH_LAST_ROW.match(rest)) else b""
+        # Inside a comment or a CDATA section, what looks like the end of a row is not one.
+        if chunk and chunk.rfind(b"<!--") <= chunk.rfind(b"-->") and chunk.rfind(b"<![") <= chunk.rfind(b"]]>"):
+            yield chunk, started
+            rest, started = rest[len(chunk) :], True
     yield rest, False
 
 
-def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, Cell]:
-    """A row's non-empty cells by column number, as (text, is a number). An error cell has no text."""
-    value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("v", "is"))
-    cells, column = {}, 0
+def _cells(row: ElementTree.Element, strings: list[str]) -> Iterator[tuple[int, str | None, bool]]:
+    """A row's non-empty cells as (column number, text, is a number). An error cell has no text."""
+    namespace = row.tag.removesuffix("row")
+    value_tag, inline_tag, column = f"{namespace}v", f"{namespace}is", 0
     for cell in row:
         address, kind = cell.get("r"), cell.get("t", "n")
         column = _column_number(address) if address else column + 1
@@ -179,14 +176,16 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, Cell]:
         elif text and kind == "b":
             text = "TRUE" if text == "1" else "FALSE"
         if text:
-            cells[column] = (None if kind == "e" else text, kind == "n")
-    return cells
+            yield column, None if kind == "e" else text, kind == "n"
 
 
 def _column_number(address: str) -> int:
+    """1 for A7, 27 for AA7."""
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for code in address.encode():
+        if code < 65:
+            break
+        number = number * 26 + code - 64
     return number
 
 

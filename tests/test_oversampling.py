@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from payrank.operators.neighbours import nearest_neighbours
-from payrank.operators.oversampling import ClassCounts, oversample
+from payrank.operators.oversampling import ClassCounts, synthetic_payers, with_synthetic
 from payrank.queries import encoding
 from payrank.session import small_table
 from payrank.settings import Oversampling
@@ -83,6 +83,10 @@ def test_synthetic_payers_of_the_shared_panel(spark, shared):
         assert made[name].to_numpy() == pytest.approx(base + made.gap.to_numpy() * (other - base))
 
 
+def oversample(train, columns, settings=Oversampling()):
+    return with_synthetic(train, synthetic_payers(train, columns, settings))
+
+
 def train_set(spark, payers: int, non_payers: int, partitions: int = 2):
     rows = spark.range(0, payers + non_payers + 1, numPartitions=partitions)
     label = f"CASE WHEN id < {payers} THEN 1 WHEN id > {payers} THEN 0 END AS pago"

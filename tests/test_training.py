@@ -121,15 +121,15 @@ def test_a_restart_reuses_finished_stages_until_the_input_changes(spark, out, tm
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(BoostedModel, "fit", stop)
         panel_to_worklist(spark, path, out.folder, FEW_TREES)
-    assert versions("features", "balanced", "boosted", "worklist") == [1, 1, 0, 0]
+    assert versions("features", "synthetic", "boosted", "worklist") == [1, 1, 0, 0]
 
     for _ in range(2):
         panel_to_worklist(spark, path, out.folder, FEW_TREES)
-        assert versions("features", "balanced", "boosted", "worklist") == [1, 1, 1, 1]
+        assert versions("features", "synthetic", "boosted", "worklist") == [1, 1, 1, 1]
 
     write_file(tmp_path / "panel.parquet", "debt_panel", samples.panel_rows(seed=9))
     panel_to_worklist(spark, path, out.folder, FEW_TREES)
-    assert versions("features", "balanced", "boosted", "worklist") == [2, 2, 2, 2]
+    assert versions("features", "synthetic", "boosted", "worklist") == [2, 2, 2, 2]
 
 
 def test_other_settings_do_not_reuse_a_stage(spark, out):
