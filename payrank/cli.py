@@ -157,7 +157,7 @@ class Jobs:
 
     @_job("--scores", "--score", "--validation-end", "--threshold", "--top-percent")
     def evaluate(self) -> DataFrame:
-        """Judge logged scores on the test months."""
+        """Evaluate logged scores on the test months."""
         args = self.args
         return evaluation.evaluate(self._test_scores(), args.score, self.out, args.threshold, args.top_percent)
 
@@ -233,7 +233,7 @@ class Jobs:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("payrank", description="Rank accounts in collection by how likely they are to pay.")
+    parser = argparse.ArgumentParser("payrank", description="Rank accounts in collection by their chance of paying.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, method in vars(Jobs).items():
         if hasattr(method, "options"):

@@ -7,7 +7,7 @@ one pass, and the model is cut at the best prefix.
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from payrank.session import materialize, parallelism, small_table
 from payrank.settings import Boosting
 from payrank.sources import files
 
+_SMALL_TRAIN_ROWS = 100_000
 _TRACE = "round_no int, validation_rows bigint, validation_auc double, rounds_since_best int, is_best boolean"
 
 
@@ -120,17 +121,14 @@ def _best(trace: Sequence[Step]) -> Step:
     return trace[-1 - trace[-1].rounds_since_best]
 
 
-def _tree_budgets(n_rows: int, settings: Boosting) -> Iterator[int]:
+def _tree_budgets(n_rows: int, settings: Boosting) -> list[int]:
     """Growing numbers of trees to try. A longer fit repeats a shorter one, so this only saves time.
 
     Small train sets overfit soon and rarely need all trees. MLlib cannot resume a fit, so large
     ones, where a second attempt would hurt, go straight to the maximum.
     """
-    n_trees = max(2 * settings.patience, math.isqrt(n_rows // 5))
-    while 3 * n_trees <= 2 * settings.max_trees:
-        yield n_trees
-        n_trees *= 3
-    yield settings.max_trees
+    shorter = [3 * settings.patience, 7 * settings.patience] if n_rows < _SMALL_TRAIN_ROWS else []
+    return [*(n_trees for n_trees in shorter if 2 * n_trees <= settings.max_trees), settings.max_trees]
 
 
 def _auc_per_prefix(ensemble: GBTClassificationModel, held_out: DataFrame) -> list[tuple[int, float]]:

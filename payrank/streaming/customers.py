@@ -87,8 +87,8 @@ def _merge(parts: DataFrame) -> DataFrame:
         F.max("stored").alias("stored"),
     )
     latest = first_rows(parts.select(CUSTOMER, F.inline("recent")), [CUSTOMER], [F.desc("place")], _RECENT_ROWS, "age")
-    recent = latest.groupBy(CUSTOMER).agg(F.expr(f"sort_array(collect_list(struct(place, {BALANCE})), false) AS recent"))
-    return totals.join(recent, CUSTOMER)
+    newest_first = F.expr(f"sort_array(collect_list(struct(place, {BALANCE})), false)")
+    return totals.join(latest.groupBy(CUSTOMER).agg(newest_first.alias("recent")), CUSTOMER)
 
 
 def _with_unpaid_rows(merged: DataFrame, rows: DataFrame, log: Output) -> DataFrame:
@@ -111,4 +111,5 @@ def _with_unpaid_rows(merged: DataFrame, rows: DataFrame, log: Output) -> DataFr
         unpaid = unpaid.unionByName(after_payment(log.read_all(), late))
     counted = unpaid.groupBy(CUSTOMER).agg(F.count("*").alias("counted"))
     unpaid_rows = f"if(last_paid IS NULL, n_rows, coalesce(counted, 0) + if({moved}, 0, stored.unpaid_rows))"
-    return merged.join(counted, CUSTOMER, "left").withColumn("unpaid_rows", F.expr(unpaid_rows)).drop("counted", "stored")
+    joined = merged.join(counted, CUSTOMER, "left")
+    return joined.withColumn("unpaid_rows", F.expr(unpaid_rows)).drop("counted", "stored")

@@ -16,16 +16,17 @@ HOT_CUSTOMER = 999
 NON_FINITE = [None, math.nan, math.inf, -math.inf]
 MONTHS = ["2024-12", "2025-1", "2025-01", "2025-03", "2025-08", "2025-9", "2025-09", "2025-10", "2025-11", "2025-12"]
 BAD_MONTHS = [None, "", "2025-13", "2025-00", " 2025-04", "2025-11\n", "2025-03-15", "202508", "0000-01", "２０２５-01"]
-DAYS = ["2025-12-02", "2026-01-01", "2027-03-01", "2024/02/29", "2021-11-23 10:20:30", "2019/05/01 00:00:00", "1500-03-01"]
+DAYS = ["2026-01-01", "2027-03-01", "2024/02/29", "2021-11-23 10:20:30", "2019/05/01 00:00:00", "1500-03-01"]
 BAD_DAYS = [None, "", "2025-02-30", "2025/01-01", "2025-1-1", "0000-00-00", "2025-01-01T00:00:00", "2025-01-01\n", "x"]
 NUMBER_TEXTS = [
     *("0", "1", " 1 ", "+7", "-0.5", "007", "1.0", "3.", ".5", "2e3", "1.5E+1", "127.9", "128", "-128.9", "-129"),
     *("2147483648", "9007199254740993", "99999999999999999999", "1e999", "NaN", "Infinity", "12d", "1,5", "$ 90"),
     *("１", "\t1", "1\n", "0x10", "1e", ".", "-", "", "  ", None),
 ]
+_HOSTILE_NAMES = ["a.b`c", "o'k\\", "${x}"]
 _TEXTS = {
     "genero": ["M", "f", " hombre ", "\tMujer", "FEMENINO\xa0", "\u2003h\n", "M.", "otro", "", "SIN INFO", None],
-    "rango_edad_probable": ["18-25", "26 - 35", "NO APLICA", "no aplica", "Más de 60", "a.b`c", "o'k\\", "${x}", "", None],
+    "rango_edad_probable": ["18-25", "26 - 35", "NO APLICA", "no aplica", "Más de 60", *_HOSTILE_NAMES, "", None],
     "departamento": ["Norte", "norte", "Norte ", "Peña", "Pen\u0303a", "\uffee", "\U0001f4b0", "nota " * 300, "", None],
     "banco": ["Banco Uno", "Banco Uno", "Banco Uno", 'Banco "Dos", S.A.', "sin_info", None],
     "tipo_documento": ["CC", "CC", "CC", "C.C.", "NIT", None],
@@ -78,7 +79,8 @@ def feed_rows(seed: int = 2) -> list[dict]:
 
 def score_rows(seed: int = 3) -> list[dict]:
     rng = random.Random(seed)
-    months = [date(2025, month, 1) for month in (6, 8, 9, 10, 10, 11, 12)] + [date(2025, 10, 31), date(2026, 1, 15), None]
+    months = [date(2025, month, 1) for month in (6, 8, 9, 10, 10, 11, 12)]
+    months += [date(2025, 10, 31), date(2026, 1, 15), None]
     rows = []
     for number in range(900):
         month = rng.choice(months)
@@ -103,7 +105,8 @@ def text_rows(seed: int = 4) -> list[dict]:
         {"line_id": number}
         | {name: rng.choice(NUMBER_TEXTS) for name, kind in PANEL_TYPES.items() if kind != "string"}
         | {name: rng.choice(_TEXTS[name]) for name in CATEGORIES}
-        | {"mes": rng.choice([*MONTHS, *BAD_MONTHS, "20251", "202513"]), "antiguedad_deuda": rng.choice(DAYS + BAD_DAYS)}
+        | {"mes": rng.choice([*MONTHS, *BAD_MONTHS, "20251", "202513"])}
+        | {"antiguedad_deuda": rng.choice(DAYS + BAD_DAYS)}
         for number in range(300)
     ]
 

@@ -39,7 +39,7 @@ def test_numeric_profile(spark, data_dir):
 
 
 def test_distinct_counts(spark, data_dir):
-    exact = {name: (distinct, repeats) for name, distinct, repeats, _ in stated("profile_duplicates", data_dir).fetchall()}
+    exact = {name: counts for name, *counts, _ in stated("profile_duplicates", data_dir).fetchall()}
     lines = exploration.approx_profile_duplicates(spark, data_dir).collect()
     assert {line.column_name for line in lines} == set(exact)
     for line in lines:
@@ -73,5 +73,6 @@ def test_monthly_top_segment(spark, data_dir):
 
 
 def test_monthly_auc(spark, data_dir):
-    expected = [(*line[:3], pytest.approx(line[3], abs=0.005)) for line in sorted(stated("auc_by_period", data_dir).fetchall())]
+    exact = sorted(stated("auc_by_period", data_dir).fetchall())
+    expected = [(*counts, pytest.approx(auc, abs=0.005)) for *counts, auc in exact]
     assert sorted(map(tuple, evaluation.approx_auc_by_period(spark, data_dir).collect())) == expected

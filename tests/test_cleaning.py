@@ -57,8 +57,8 @@ def test_only_null_categories_are_filled(spark):
 @pytest.mark.parametrize(
     ("bands", "cases"),
     [
-        (BALANCE_BANDS, {0: None, 1: "bajo", 5e5: "bajo", 500_001: "medio", 2e6: "medio", 1e7: "alto", 2e7: "muy_alto"}),
-        (BALANCE_BANDS, {None: None, math.inf: None, -math.inf: None}),
+        (BALANCE_BANDS, {0: None, 1: "bajo", 5e5: "bajo", 500_001: "medio", 2e6: "medio"}),
+        (BALANCE_BANDS, {1e7: "alto", 2e7: "muy_alto", None: None, math.inf: None, -math.inf: None}),
         (ARREARS_BANDS, {-1: None, 0: "al_dia", 1: "mora_leve", 30: "mora_leve", 90: "mora_grave", 91: "critico"}),
         (DEBT_AGE_BANDS, {0: "0-30d", 30: "0-30d", 31: "31-90d", 365: "181-365d", 1500: "2-4a", 1501: "4a+"}),
     ],
@@ -77,8 +77,8 @@ def test_a_real_minus_one_is_not_flagged_as_missing(spark):
 def test_business_features_never_fail_on_extremes(spark):
     most = 2**31 - 1
     contacts = {"contacto_mes_actual": most, "contacto_mes_anterior": most, "contacto_ultimos_6meses": 2}
-    rows = panel_of(spark, [{"saldo_capital": -1.0, "dias_mora": 5, **contacts}, {"saldo_capital": 1e308, "dias_mora": 9}])
-    features = with_business_features(clean(rows))
+    rows = [{"saldo_capital": -1.0, "dias_mora": 5, **contacts}, {"saldo_capital": 1e308, "dias_mora": 9}]
+    features = with_business_features(clean(panel_of(spark, rows)))
     assert column(features, "ratio_mora_saldo") == [None, 9 / 1e308]
     assert column(features, "saldo_x_mora") == [-5.0, None]
     assert column(features, "contacto_total") == [2**32, None]

@@ -19,7 +19,7 @@ def test_pairs_use_their_own_rows_and_constants_have_no_correlation(spark):
         "double(NULL) AS empty",
     )
     values = rows.toPandas()
-    found = {(r.column_a, r.column_b): (r.n_pairs, r.correlation) for r in correlation_matrix(rows, rows.columns).collect()}
+    found = {(a, b): (n_pairs, r) for a, b, n_pairs, r in correlation_matrix(rows, rows.columns).collect()}
 
     assert len(found) == 36
     assert found["offset", "gappy"] == found["gappy", "offset"]
@@ -55,4 +55,5 @@ def test_merged_values_of_the_panel(spark, data_root):
     for members, rows in merged.groupby("members"):
         parts = matrix[members.split(",")]
         train = parts[matrix.split == "train"]
-        assert rows.value.to_numpy() == pytest.approx(((parts - train.mean()) / train.std(ddof=0)).mean(axis=1).to_numpy())
+        standardised = (parts - train.mean()) / train.std(ddof=0)
+        assert rows.value.to_numpy() == pytest.approx(standardised.mean(axis=1).to_numpy())

@@ -22,14 +22,16 @@ def test_hand_worked_scores(spark):
     assert curves.roc_auc(table, "score").first().auc == pytest.approx(17 / 21)
     assert ranking.top_cutoff(table, "score", 25) == pytest.approx(0.695)
     assert ranking.top_rows(table, "score").count() == 2
-    assert tuples(thresholds.at_threshold(table, "score", 0.92)) == [pytest.approx((0.92, 1, 1, 2, 6, 0.5, 1 / 3, 0.4, 0.7))]
+    (line,) = tuples(thresholds.at_threshold(table, "score", 0.92))
+    assert line == pytest.approx((0.92, 1, 1, 2, 6, 0.5, 1 / 3, 0.4, 0.7))
     assert thresholds.tune(table, "score") == pytest.approx((0.35, 2 / 3))
 
 
 def test_metrics_of_a_rare_outcome(spark):
     rows = [(0.9, 1)] * 40 + [(0.9, 0)] * 760 + [(0.1, 1)] * 58 + [(0.1, 0)] * 7140
     line = thresholds.at_threshold(scored(spark, rows), "score", 0.5).first()
-    assert [round(line[name], 4) for name in ("precision", "recall", "f1", "accuracy")] == [0.05, 0.4082, 0.0891, 0.8977]
+    expected = {"precision": 0.05, "recall": 0.4082, "f1": 0.0891, "accuracy": 0.8977}
+    assert {name: round(line[name], 4) for name in expected} == expected
 
 
 def test_an_unknown_metric_is_refused(spark):

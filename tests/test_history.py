@@ -62,7 +62,8 @@ def test_cutting_a_large_customer_changes_nothing_even_with_blocks_of_one_row(sp
 
 def test_features_ignore_the_own_label_and_later_months(spark):
     rows = samples.panel_rows(300)
-    last = max((r for r in rows if r["identificacion"] == samples.HOT_CUSTOMER and r["mes"] == "2025-08"), key=lambda r: r["row_id"])
+    august = [row for row in rows if row["identificacion"] == samples.HOT_CUSTOMER and row["mes"] == "2025-08"]
+    last = max(august, key=lambda row: row["row_id"])
     later = ("2025-9", "2025-09", "2025-10", "2025-11", "2025-12")
     changed = [
         row | {"pago": 7} if row is last else row | {"pago": 1, "saldo_capital": 1.0} if row["mes"] in later else row

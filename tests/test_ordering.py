@@ -28,7 +28,8 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_blocks(spark):
 def test_numbering_matches_a_plain_sort(spark, at_scale):
     rng = random.Random(5)
     words = ["", "a", "A", "é", "￮", "\U0001f4b0", 'q"\\', None]
-    rows = [(rng.choice(["x", "x", "y", None]), rng.choice([0.0, 0.5, -1e300]), rng.choice(words), n) for n in range(700)]
+    groups, scores = ["x", "x", "y", None], [0.0, 0.5, -1e300]
+    rows = [(rng.choice(groups), rng.choice(scores), rng.choice(words), n) for n in range(700)]
     table = small_table(spark, rows, "g string, score double, word string, id int").repartition(5)
     numbered = number_rows(table, ["g"], [-F.col("score"), "word", "id"], "n")
 
@@ -70,11 +71,15 @@ def test_percentiles_of_values_that_need_several_zooms(spark):
     values = table.toPandas()
     found = percentiles(table, table.columns, [1, 33.3, 50, 90])
     for name in table.columns:
-        assert found[name] == pytest.approx(np.percentile(values[name], [1, 33.3, 50, 90]), rel=5e-16, abs=1e-13 * (name == "wide"))
+        expected = np.percentile(values[name], [1, 33.3, 50, 90])
+        assert found[name] == pytest.approx(expected, rel=5e-16, abs=1e-13 * (name == "wide"))
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(values=st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=40), percent=st.integers(0, 100))
+@given(
+    values=st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=40),
+    percent=st.integers(0, 100),
+)
 def test_percentiles_of_any_doubles(spark, values, percent):
     ordered, position = sorted(map(Fraction, values)), Fraction(percent * (len(values) - 1), 100)
     low, high = ordered[math.floor(position)], ordered[math.ceil(position)]

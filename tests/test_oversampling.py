@@ -55,7 +55,9 @@ def shared(data_root):
     return data_dir, train, pd.DataFrame(all_distances(vectors), payers.index, payers.index)
 
 
-@pytest.mark.parametrize(("query", "allowed"), [(encoding.minority_neighbours, 0), (encoding.approx_minority_neighbours, 0.05)])
+@pytest.mark.parametrize(
+    ("query", "allowed"), [(encoding.minority_neighbours, 0), (encoding.approx_minority_neighbours, 0.05)]
+)
 def test_neighbours_of_the_shared_panel(spark, shared, query, allowed):
     data_dir, _, distances = shared
     found = query(spark, data_dir).toPandas().sort_values(["row_id", "neighbour_rank"])

@@ -78,7 +78,10 @@ def test_a_month_of_features_and_a_split_can_be_read_alone(spark, panel, out):
 
 def test_bad_text_lines_are_quarantined_as_received(spark, out):
     # The unreadable cells are made up for the test.
-    lines = [{"line_id": 1, "mes": "202501", "pago": " "}, {"line_id": 2, "mes": "ene", "pago": "SI", "dias_mora": " 4"}]
+    lines = [
+        {"line_id": 1, "mes": "202501", "pago": " "},
+        {"line_id": 2, "mes": "ene", "pago": "SI", "dias_mora": " 4"},
+    ]
     typed = ingestion.land_text_export(frame(spark, "panel_text", lines), out)
     assert sorted(tuples(typed.select("line_id", "dias_mora", "bad_columns"))) == [(1, None, ""), (2, 4, "mes,pago")]
     assert tuples((out / "quarantine").read().select("line_id", "mes", "pago", "dias_mora")) == [(2, "ene", "SI", " 4")]

@@ -59,8 +59,8 @@ def test_panel_upserts(rough_ride, out, data_dir):
     result = rough_ride(job, "panel_feed", samples.feed_rows())
     assert set(PANEL_COLUMNS) <= set(result.columns)
     assert_as_stated(result.select(stated("stream_panel_upsert", data_dir).columns), "stream_panel_upsert", data_dir)
-    unusable = [r["feed_id"] for r in samples.feed_rows() if r["identificacion"] is None or r["mes"] in samples.BAD_MONTHS]
-    assert sorted(row.feed_id for row in job.quarantine().collect()) == sorted(unusable)
+    unusable = [r for r in samples.feed_rows() if r["identificacion"] is None or r["mes"] in samples.BAD_MONTHS]
+    assert sorted(row.feed_id for row in job.quarantine().collect()) == sorted(r["feed_id"] for r in unusable)
 
 
 def test_rates_take_back_corrected_figures(rough_ride, out, data_dir):

@@ -46,7 +46,7 @@ def test_the_worklist_ranks_every_test_row(finished, data_dir):
     test_rows = stated("temporal_split", data_dir).filter("split = 'test'").df()
     assert sorted(ranked.row_id) == sorted(test_rows.row_id)
     assert list(ranked.list_position) == list(range(1, len(ranked) + 1))
-    by_rule = ranked.sort_values(["probabilidad_pago", "identificacion", "mes", "row_id"], ascending=[False, True, True, True])
+    by_rule = ranked.assign(doubt=-ranked.probabilidad_pago).sort_values(["doubt", "identificacion", "mes", "row_id"])
     assert list(by_rule.row_id) == list(ranked.row_id)
     assert list(ranked.prediccion) == list(ranked.probabilidad_pago >= np.percentile(ranked.probabilidad_pago, 90))
     assert ranked.probabilidad_pago.between(0, 1).all() and auc_of(ranked) > 0.7

@@ -105,7 +105,8 @@ def test_damage_in_one_slice_rejects_the_whole_file(spark, at_scale, out):
 
 
 def test_header_spellings_and_clashes(spark):
-    files = files_of(spark, workbook([["Días  Mora", "pago", "pago"]]), workbook([["pago", " PAGO\t"]]), workbook([["pago"]]), b"")
+    headers = [["Días  Mora", "pago", "pago"], ["pago", " PAGO\t"], ["pago"]]
+    files = files_of(spark, *(workbook([row]) for row in headers), b"")
     assert sorted(tuples(workbooks.header_spellings(files))) == [
         (" PAGO\t", "pago", 1, 1),
         ("Días  Mora", "días__mora", 1, 0),
@@ -127,7 +128,7 @@ def test_the_shared_workbooks_tell_one_story(spark, data_root):
     assert dict(rows.size()) == {v.file_id: v.data_rows for v in verdicts if v.status == "ok" and v.data_rows}
 
     totals = {
-        file_id: (len(part), int((part.pago == 1).sum()), part.identificacion.nunique(), float(part.saldo_capital.sum()))
+        file_id: (len(part), sum(part.pago == 1), part.identificacion.nunique(), float(part.saldo_capital.sum()))
         for file_id, part in rows
     }
     expected = [(v.file_id, v.status, *totals.get(v.file_id, (0, 0, 0, 0.0))) for v in verdicts]
