@@ -1,6 +1,5 @@
 """Safe ways to put names and values that come from data into a query."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,11 +22,6 @@ def double_literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
-def constant(value: list | dict, sql_type: str) -> Column:
-    """A nested Python value as one literal, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), sql_type)
-
-
 def doubles(columns: Sequence[str]) -> Column:
     """The given columns as one array of doubles."""
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")

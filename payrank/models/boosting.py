@@ -1,13 +1,14 @@
 """MLlib's gradient-boosted trees, stopped early on validation AUC.
 
 MLlib can only stop at the first tree that fails to lower the validation loss. Waiting a number of
-trees for a better AUC is therefore decided after the fit: every prefix of the ensemble is scored in
-one pass, and the model is cut at the best prefix.
+trees for a better AUC is therefore decided after the fit: growing prefixes of the ensemble are
+measured until the wait runs out, and the model is cut at the best one.
 """
 
+import logging
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,7 +27,10 @@ from payrank.session import materialize, parallelism, small_table
 from payrank.settings import Boosting
 from payrank.sources import files
 
+log = logging.getLogger(__name__)
+
 _SMALL_TRAIN_ROWS = 100_000
+_PREFIXES_PER_PASS = 75
 _TRACE = "round_no int, validation_rows bigint, validation_auc double, rounds_since_best int, is_best boolean"
 
 
@@ -70,7 +74,9 @@ class BoostedModel:
             trace = stop_early(_auc_per_prefix(ensemble, held_out), settings.patience)
             if trace[-1].rounds_since_best == settings.patience:
                 break
-        return cls(_first_trees(train.sparkSession, ensemble, _best(trace).round_no), list(columns), trace)
+        best = _best(trace)
+        log.info("keeping %d trees, with validation AUC %.4f", best.round_no, best.validation_auc)
+        return cls(_first_trees(train.sparkSession, ensemble, best.round_no), list(columns), trace)
 
     @property
     def best(self) -> Step:
@@ -97,7 +103,8 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.ensemble.save(f"{folder}/trees")
-        files.write_json(spark, f"{folder}/boosting.json", {"columns": self.columns, "trace": self.trace})
+        described = {"best": self.best._asdict(), "columns": self.columns, "trace": self.trace}
+        files.write_json(spark, f"{folder}/boosting.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "BoostedModel":
@@ -106,7 +113,7 @@ class BoostedModel:
         return cls(GBTClassificationModel.load(f"{folder}/trees"), saved["columns"], trace)
 
 
-def stop_early(curve: Sequence[tuple[int, float]], patience: int) -> list[Step]:
+def stop_early(curve: Iterable[tuple[int, float]], patience: int) -> list[Step]:
     """Follow (validation rows, AUC) per tree until `patience` trees bring no strictly better AUC."""
     trace, best_auc, waited = [], -math.inf, 0
     for round_no, (n_rows, auc) in enumerate(curve, start=1):
@@ -131,8 +138,8 @@ def _tree_budgets(n_rows: int, settings: Boosting) -> list[int]:
     return [*(n_trees for n_trees in shorter if 2 * n_trees <= settings.max_trees), settings.max_trees]
 
 
-def _auc_per_prefix(ensemble: GBTClassificationModel, held_out: DataFrame) -> list[tuple[int, float]]:
-    """The row count and exact AUC of the first tree, the first two, and so on."""
+def _auc_per_prefix(ensemble: GBTClassificationModel, held_out: DataFrame) -> Iterator[tuple[int, float]]:
+    """The row count and exact AUC of the first tree, the first two, and so on, for as long as is asked."""
     # A tree's description is the only place where MLlib's Python API lists its leaves, in index order.
     leaf_values = [
         weight * np.array(re.findall(r"Predict: (\S+)", tree.toDebugString), dtype=float)
@@ -150,8 +157,9 @@ def _auc_per_prefix(ensemble: GBTClassificationModel, held_out: DataFrame) -> li
     spread = held_out.repartition(parallelism(held_out.sparkSession), ROW_ID)
     placed = ensemble.transform(spread, {ensemble.leafCol: "leaves"})
     staged = materialize(placed.select(LABEL, margins(vector_to_array("leaves")).alias("margins")))
-    lines = roc_auc(staged.selectExpr(LABEL, "posexplode(margins) AS (tree, margin)"), "margin", ["tree"])
-    return [(line.n_rows, line.auc) for line in sorted(lines.collect())]
+    for first in range(1, len(starts) + 1, _PREFIXES_PER_PASS):
+        some = staged.selectExpr(LABEL, f"posexplode(slice(margins, {first}, {_PREFIXES_PER_PASS})) AS (tree, margin)")
+        yield from ((line.n_rows, line.auc) for line in sorted(roc_auc(some, "margin", ["tree"]).collect()))
 
 
 def _first_trees(spark: SparkSession, ensemble: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:

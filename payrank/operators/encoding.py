@@ -18,7 +18,7 @@ from payrank.operators.lookup import fits_broadcast, look_up
 from payrank.operators.reshaping import melt
 from payrank.operators.splitting import SPLITS, TEST, TRAIN, VALIDATION
 from payrank.schema import LABEL, ROW_ID, SPLIT
-from payrank.session import materialize
+from payrank.session import concurrently, materialize
 from payrank.sources import files
 
 ONE_HOT_COLUMNS = ("genero", "rango_edad_probable")
@@ -154,7 +154,9 @@ class Encoders:
 
     @classmethod
     def fit(cls, train: DataFrame, label: str = LABEL) -> "Encoders":
-        return cls(OneHotEncoder.fit(train), TargetEncoder.fit(train, label=label))
+        """Learn both from cleaned train rows. They need no history, only the categories and the label."""
+        fits = (lambda: OneHotEncoder.fit(train), lambda: TargetEncoder.fit(train, label=label))
+        return cls(*concurrently(train.sparkSession, *fits))
 
     @property
     def continuous(self) -> list[str]:

@@ -13,13 +13,13 @@ _FIELD_BYTES = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalar columns against `spark.payrank.broadcastBytes`."""
+    """Measure a table against `spark.payrank.broadcastBytes`. Any arrays in it must hold numbers."""
     widths = [f"{_FIELD_BYTES * len(table.columns)}L"]
-    widths += [
-        f"coalesce(octet_length({quoted(name)}), 0)"
-        for name, kind in table.dtypes
-        if kind in ("string", "binary")
-    ]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            widths.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif kind.startswith("array"):
+            widths.append(f"8 * coalesce(array_size({quoted(name)}), 0)")
     size = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
     return size <= option(table.sparkSession, "broadcastBytes")
 

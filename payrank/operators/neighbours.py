@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrank.operators.lookup import fits_broadcast, look_up
 from payrank.operators.reshaping import first_rows
 from payrank.operators.space import Cells, Residents
 from payrank.session import materialize, option, parallelism
@@ -40,7 +41,7 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0) -> DataFra
 
     Distance is Euclidean and ties go to the lower id, so the result does not depend on how the input
     is stored. With `slack`, a point visits fewer cells, and a neighbour may be up to `1 + slack`
-    times as far as the true one of its rank. `points` is read twice, so it should be stored.
+    times as far as the true one of its rank. `points` is read repeatedly, so it should be stored.
     """
     searched = materialize(first_rows(points, ["vector"], ["id"], k + 1, "copy_no"))
     n_points, most_copies = searched.selectExpr("count(*)", "coalesce(max(copy_no), 0)").first()
@@ -104,9 +105,10 @@ def _divide_space(points: DataFrame, n_points: int) -> tuple[Cells, int]:
 
 def _neighbours_of_spare_copies(points: DataFrame, searched: DataFrame, k: int) -> DataFrame:
     """A copy that sat out the search has the first `k` copies of its vector at distance 0."""
-    crowds = searched.groupBy("vector").agg(F.expr("sort_array(collect_list(id)) AS ids")).where(f"size(ids) > {k}")
+    copies = searched.groupBy("vector").agg(F.expr("sort_array(collect_list(id)) AS ids"))
+    crowds = materialize(copies.where(f"size(ids) > {k}"))
     return (
-        points.join(crowds, "vector")
+        look_up(points, {"vector": crowds}, spread_by="id", small=fits_broadcast(crowds))
         .where(f"id > get(ids, {k})")
         .selectExpr("id", f"posexplode(slice(ids, 1, {k})) AS (place, neighbour_id)")
         .selectExpr("id", "place + 1 AS neighbour_rank", "neighbour_id", "0D AS distance")

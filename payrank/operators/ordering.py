@@ -12,7 +12,6 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payrank.session import option, parallelism
 
@@ -105,9 +104,15 @@ def cut_into_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[Column
         return whole_groups(df, groups, order)
 
     points = [point for group_points in cuts.values() for point in group_points]
-    points_column = F.from_json(F.lit(f"[{','.join(points)}]"), T.ArrayType(keys.schema["key"].dataType))
+    key_type = keys.schema["key"].dataType.simpleString()
     in_cut_group = F.expr(f"{group} IN ({', '.join(f'{digest}L' for digest in cuts)})")
-    placed = df.withColumns({"_key": F.when(in_cut_group, key), "_points": points_column, BLOCK: F.lit(0)})
+    placed = df.withColumns(
+        {
+            "_key": F.when(in_cut_group, key.cast(key_type)),
+            "_points": F.from_json(F.lit(f"[{','.join(points)}]"), f"array<{key_type}>"),
+            BLOCK: F.lit(0),
+        }
+    )
     return Blocks(_bisect(placed, len(points)), tuple(groups), tuple(order), in_cut_group)
 
 

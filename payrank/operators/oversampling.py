@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from payrank.functions.outcomes import is_labelled
 from payrank.functions.sql import doubles, quoted
+from payrank.operators.lookup import fits_broadcast, look_up
 from payrank.operators.neighbours import nearest_neighbours
 from payrank.operators.ordering import number_rows
 from payrank.operators.reshaping import spread_lines
@@ -82,24 +83,28 @@ def synthetic_payers(train: DataFrame, columns: Sequence[str], settings: Oversam
         raise ValueError(f"oversampling needs more than {settings.neighbours} payers in train, found {counts.payers}")
     vectors = train.where(f"{LABEL} = 1").select(ROW_ID, doubles(columns).alias("vector"))
     payers = materialize(number_rows(vectors, [], [ROW_ID], "id"))
-    neighbours = nearest_neighbours(payers.select("id", "vector"), settings.neighbours)
+    nearest = (
+        nearest_neighbours(payers.select("id", "vector"), settings.neighbours)
+        .groupBy("id")
+        .agg(F.expr("sort_array(collect_list(neighbour_id)) AS nearest"))
+    )
+    bases = materialize(payers.join(nearest, "id").withColumnsRenamed({ROW_ID: "base_row_id", "vector": "base"}))
+    partners = payers.selectExpr("id AS neighbour_id", f"{ROW_ID} AS neighbour_row_id", "vector AS partner")
+    small = fits_broadcast(bases)
 
     def draw(purpose: str) -> str:
         return f"xxhash64({settings.seed}L, '{purpose}', {SAMPLE_NO})"
 
-    samples = spark.range(1, counts.missing_payers(settings.ratio) + 1, numPartitions=parallelism(spark))
-    draws = samples.toDF(SAMPLE_NO).selectExpr(
+    numbers = spark.range(1, counts.missing_payers(settings.ratio) + 1, numPartitions=parallelism(spark))
+    samples = numbers.toDF(SAMPLE_NO).selectExpr(
         SAMPLE_NO,
         f"pmod({draw('base')}, {counts.payers}) + 1 AS id",
-        f"int(pmod({draw('neighbour')}, {settings.neighbours})) + 1 AS neighbour_rank",
         f"shiftrightunsigned({draw('gap')}, 11) / pow(2, 53) AS gap",
     )
-    bases = payers.selectExpr("id", f"{ROW_ID} AS base_row_id", "vector AS base")
-    partners = payers.selectExpr("id AS neighbour_id", f"{ROW_ID} AS neighbour_row_id", "vector AS partner")
-    between = (f"base[{i}] + gap * (partner[{i}] - base[{i}]) AS {quoted(name)}" for i, name in enumerate(columns))
-    return (
-        draws.join(neighbours, ["id", "neighbour_rank"])
-        .join(partners, "neighbour_id")
-        .join(bases, "id")
-        .selectExpr(*ORIGIN_COLUMNS, f"1 AS {LABEL}", *between)
+    # Bases are drawn evenly, but many of them can share a neighbour, so only that join may need salt.
+    based = samples.join(F.broadcast(bases) if small else bases, "id").withColumn(
+        "neighbour_id", F.expr(f"nearest[int(pmod({draw('neighbour')}, {settings.neighbours}))]")
     )
+    between = (f"base[{i}] + gap * (partner[{i}] - base[{i}]) AS {quoted(name)}" for i, name in enumerate(columns))
+    paired = look_up(based, {"neighbour_id": partners}, SAMPLE_NO, small)
+    return paired.selectExpr(*ORIGIN_COLUMNS, f"1 AS {LABEL}", *between)

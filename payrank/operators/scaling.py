@@ -36,11 +36,13 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "Scaler":
         """Learn from columns that hold no missing value."""
-        if train.isEmpty():
-            raise ValueError("there are no labelled train rows to fit the scaler on")
-        summary = Summarizer.metrics("count", "mean", "variance", "min", "max")
         vectors = train.select(array_to_vector(doubles(columns)).alias("vector"))
-        count, *figures = vectors.select(summary.summary(F.col("vector"))).first()[0]
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("vector"))
+        # Grouped by a constant, empty input gives no row rather than an error deep inside MLlib.
+        found = vectors.groupBy(F.lit(True)).agg(summary.alias("summary")).first()
+        if found is None:
+            raise ValueError("there are no labelled train rows to fit the scaler on")
+        count, *figures = found.summary
         scales = []
         for column, mean, variance, low, high in zip(columns, *figures, strict=True):
             if low == high:

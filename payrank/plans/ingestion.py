@@ -13,7 +13,7 @@ def land_workbooks(files: DataFrame, out: Output, **facts) -> DataFrame:
     require_columns(files, TABLE_TYPES["panel_workbooks"], "the workbook table")
     unpacked = materialize(workbooks.unpack(files))
     verdicts = materialize(workbooks.file_verdicts(unpacked))
-    (out / "quarantine").write_report(workbooks.rejected_files(files, verdicts), **facts)
+    (out / "quarantine").write(workbooks.rejected_files(files, verdicts), **facts)
     return (out / "landed").write(workbooks.panel_rows(unpacked, verdicts), **facts)
 
 

@@ -12,13 +12,14 @@ from payrank.functions.sql import quoted
 from payrank.models.boosting import BoostedModel
 from payrank.models.bundle import ModelBundle
 from payrank.models.linear import LinearModel
+from payrank.operators.cleaning import clean_categories, with_month
 from payrank.operators.curves import auc_by_model
 from payrank.operators.encoding import Encoders
 from payrank.operators.features import build_features
 from payrank.operators.oversampling import ClassCounts, synthetic_payers, with_synthetic
 from payrank.operators.ranking import POSITION, lift_table, rank_worklist
 from payrank.operators.scaling import Scaler
-from payrank.operators.splitting import TEST, TRAIN, VALIDATION, part, with_split
+from payrank.operators.splitting import TEST, TRAIN, VALIDATION, in_split, part, with_split
 from payrank.operators.thresholds import tune
 from payrank.plans.evaluation import evaluate
 from payrank.plans.ingestion import land_workbooks
@@ -35,9 +36,9 @@ _ROW_COLUMNS = (ROW_ID, CUSTOMER, MONTH, LABEL)
 class TrainingRun:
     """The stages of a run. Asking for one computes and publishes it and whatever it needs.
 
-    Each stage is published with `input_token` and the settings. A run that is started again with
-    the same ones takes finished stages as they are, so a stop costs only the stage it interrupted.
-    Without a token nothing is reused.
+    If the last run in `out` had the same `input_token` and settings, this one continues it and takes
+    its finished stages as they are, so a stop costs only the stage it interrupted. Without a token
+    nothing is reused.
     """
 
     def __init__(
@@ -45,7 +46,10 @@ class TrainingRun:
     ):
         require_columns(panel, PANEL_TYPES, "the panel")
         self.panel, self.out, self.settings = panel, out, settings
-        self.stamp = f"{input_token or uuid.uuid4()} {settings!r}"
+        identity = {"input": input_token, "settings": repr(settings)}
+        if input_token is None or not (out / "run").was_published_with(**identity):
+            (out / "run").record(stamp=uuid.uuid4().hex, **identity)
+        self.stamp = (out / "run").current().facts["stamp"]
 
     def _is_done(self, stage: str) -> bool:
         return (self.out / stage).was_published_with(stamp=self.stamp)
@@ -60,6 +64,10 @@ class TrainingRun:
             return ModelBundle.load(self.out / stage).model
         return ModelBundle(self.encoders, fit()).publish(self.out / stage, stamp=self.stamp).model
 
+    @property
+    def _train_panel(self) -> DataFrame:
+        return with_month(self.panel).where(in_split(TRAIN, self.settings.cutoffs))
+
     @cached_property
     def features(self) -> DataFrame:
         """The feature table with its splits. History is built before the split, over all months."""
@@ -72,7 +80,7 @@ class TrainingRun:
         output = self.out / "encoders"
         if self._is_done("encoders"):
             return Encoders.load(output.spark, output.current().path)
-        encoders = Encoders.fit(part(self.features, TRAIN))
+        encoders = Encoders.fit(clean_categories(self._train_panel))
         with output.publishing(stamp=self.stamp) as version:
             encoders.save(output.spark, version.path)
         return encoders
@@ -80,8 +88,18 @@ class TrainingRun:
     @cached_property
     def encoded(self) -> DataFrame:
         """The all-numeric features of every split. Encoding is cheap, so later stages do it on the fly."""
-        columns = map(quoted, self.encoders.columns)
-        return self.encoders.apply(self.features).selectExpr(*_ROW_COLUMNS, *columns, SPLIT)
+        features, encoders = concurrently(self.out.spark, lambda: self.features, lambda: self.encoders)
+        return encoders.apply(features).selectExpr(*_ROW_COLUMNS, *map(quoted, encoders.columns), SPLIT)
+
+    def train_in_passing(self) -> DataFrame:
+        """The encoded train rows with nothing stored, for a job that reads them only once.
+
+        No feature depends on later months, so those are left out before history is built.
+        """
+        features, encoders = concurrently(
+            self.out.spark, lambda: build_features(self._train_panel, self.settings.as_of), lambda: self.encoders
+        )
+        return encoders.apply(features)
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -93,7 +111,7 @@ class TrainingRun:
         """The centre and spread of every feature over the labelled train rows, before oversampling."""
 
         def fit() -> DataFrame:
-            scaler = Scaler.fit(part(self.encoded, TRAIN).where(is_labelled()), self.encoders.columns)
+            scaler = Scaler.fit(self.train_in_passing().where(is_labelled()), self.encoders.columns)
             return scaler.table(self.out.spark, self.encoders.features)
 
         return self._table("scaler", fit)
@@ -149,7 +167,7 @@ class TrainingRun:
 
         def score() -> DataFrame:
             held_out = self.encoded.where(F.col(SPLIT) != TRAIN)
-            scored = self.boosted.score(self.logistic.score(held_out, BASELINE_PROBABILITY))
+            scored = self.logistic.score(self.boosted.score(held_out), BASELINE_PROBABILITY)
             return scored.select(*_ROW_COLUMNS, BASELINE_PROBABILITY, PROBABILITY, SPLIT)
 
         return self._table("scores", score, [SPLIT])

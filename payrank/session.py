@@ -22,14 +22,10 @@ _MAX_CONCURRENT_JOBS = 8
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
-def start_session(name: str = "payrank", **config: str) -> SparkSession:
+def start_session() -> SparkSession:
     """Start or join a session. The master and resources are left to spark-submit."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return tuned(SparkSession.builder.appName(name).config(map=defaults | config).getOrCreate())
+    config = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return tuned(SparkSession.builder.appName("payrank").config(map=config).getOrCreate())
 
 
 def tuned(spark: SparkSession) -> SparkSession:

@@ -74,16 +74,17 @@ class Output:
         files.write_json(self.spark, f"{version.path}/{_MARKER}", version.facts)
         log.info("published %s", version.path)
 
+    def record(self, **facts) -> None:
+        """Publish a version that holds nothing but these facts."""
+        with self.publishing(**facts):
+            pass
+
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), **facts) -> DataFrame:
         """Publish `df` as Parquet and return the stored table, which has no lineage behind it."""
         with self.publishing(schema=df.schema.jsonValue(), **facts) as version:
             df.write.parquet(version.path, partitionBy=list(partition_by) or None)
         return self.read([version])
 
-    def write_report(self, df: DataFrame, **facts) -> DataFrame:
-        """Publish a summary table in as few files as its size allows."""
-        return self.write(df.hint("rebalance"), **facts)
-
     def read(self, versions: Sequence[Version] = ()) -> DataFrame:
         """The current table, or the rows of all the given versions."""
         versions = versions or [self.current()]

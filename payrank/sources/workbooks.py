@@ -89,7 +89,7 @@ def file_verdicts(unpacked: DataFrame) -> DataFrame:
 def rejected_files(workbooks: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The files that were not accepted, by id and name, each with its status and the reason."""
     rejected = verdicts.where("status != 'ok'").select("file_id", "status", "reason")
-    return workbooks.drop("payload").join(rejected, "file_id")
+    return workbooks.drop("payload").join(rejected, "file_id").hint("rebalance")
 
 
 def panel_rows(unpacked: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from payrank.sources.outputs import Output
+from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +14,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -51,6 +53,5 @@ def options(spark):
 
 @pytest.fixture
 def at_scale(options):
-    """Make small inputs take the paths meant for huge ones: cut groups, salted joins, shards and slices."""
-    with options(minBlockRows=4, broadcastBytes=0, neighbourTaskPoints=20, workbookSliceBytes=512):
+    with options(**AS_IF_HUGE):
         yield

@@ -67,6 +67,13 @@ def panel_rows(n_rows: int = 900, seed: int = 1) -> list[dict]:
     return numbered
 
 
+def sheet_rows(n_rows: int, seed: int = 8) -> list[list]:
+    """Rows of panel cells without what a sheet cannot hold: non-finite numbers and empty text."""
+    rng = random.Random(seed)
+    rows = ([row[name] for name in PANEL_COLUMNS] for row in (panel_row(rng) for _ in range(n_rows)))
+    return [[None if cell in NON_FINITE or cell == "" else cell for cell in row] for row in rows]
+
+
 def feed_rows(seed: int = 2) -> list[dict]:
     """Messages in arrival order: versions tie, come late and are delivered again, one of them very often."""
     rng = random.Random(seed)

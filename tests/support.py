@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from payrank.queries.statements import statements
 from payrank.schema import TABLE_TYPES, ddl
 
+# Options that make small inputs take the paths meant for huge ones: cut groups, salted joins, shards and slices.
+AS_IF_HUGE = {"minBlockRows": 4, "broadcastBytes": 0, "neighbourTaskPoints": 20, "workbookSliceBytes": 512}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -91,3 +95,10 @@ def pairwise_auc(labels: Sequence, scores: Sequence[float]) -> float:
     labels, scores = np.array(labels), np.array(scores)
     payers, others = scores[labels == 1, None], scores[labels == 0]
     return float(((payers > others) + (payers == others) / 2).mean())
+
+
+def side_by_side(request, test: Callable, action: Callable[[str], object]) -> dict[str, Future]:
+    """Run `action` for each selected `name` of a test, several at once, since a small query mostly waits."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(action, name) for name in names}

@@ -7,7 +7,7 @@ import pytest
 from payrank.queries.catalog import all_queries
 from payrank.schema import TABLE_TYPES
 from tests import samples
-from tests.support import assert_as_stated
+from tests.support import assert_as_stated, side_by_side
 
 FIXED_LINES = {
     "approx_profile_duplicates": 18,
@@ -66,9 +66,14 @@ def null_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("nulls"), debt_panel=ids, score_log=ids, panel_feed=feed)
 
 
+@pytest.fixture(scope="module")
+def results_of_nothing(request, spark, empty_dir):
+    return side_by_side(request, test_empty_tables, lambda name: all_queries()[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", sorted(set(all_queries()) - set(NEED_TRAIN_ROWS) - ALSO_OVERSAMPLE))
-def test_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == FIXED_LINES.get(name, 0)
+def test_empty_tables(results_of_nothing, name):
+    assert len(results_of_nothing[name].result()) == FIXED_LINES.get(name, 0)
 
 
 @pytest.mark.parametrize("name", NEED_TRAIN_ROWS)

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from payrank.models import logistic
 from payrank.models.boosting import BoostedModel, stop_early
 from payrank.models.linear import LinearModel, Term
 from payrank.queries.training import logistic_coefficients
@@ -36,6 +37,18 @@ def test_logistic_coefficients_reach_the_optimum(spark, data_root, tmp_path, tab
     assert all(line.odds_ratio == pytest.approx(math.exp(line.coefficient)) for line in lines)
 
 
+@pytest.mark.parametrize("separable", [False, True])
+@pytest.mark.parametrize("newton_steps", [30, 2])
+def test_both_solvers_reach_the_optimum_of_collinear_features(spark, monkeypatch, newton_steps, separable):
+    monkeypatch.setattr(logistic, "_NEWTON_MAX_STEPS", newton_steps)
+    a, b, noise = np.random.default_rng(0).normal(size=(3, 300))
+    features, labels = np.column_stack([a, b, a + b, np.exp(4 * b)]), (a + noise * (not separable) > 1).astype(int)
+    rows = [(*row, 5.0, int(label)) for row, label in zip(features.tolist(), labels, strict=True)]
+    train = small_table(spark, rows, "a double, b double, total double, skewed double, constant double, pago int")
+    model = LinearModel.fit(train, train.columns[:-1])
+    assert [term.coefficient for term in model.terms] == pytest.approx([*newton_optimum(features, labels), 0], abs=1e-3)
+
+
 def test_extreme_log_odds_still_give_probabilities(spark):
     rows = small_table(spark, enumerate([-1e308, 0.0, None, 1e308]), "row_id int, x double")
     assert column(LinearModel([Term("x", None, 0, 0, 10)]).score(rows), "probabilidad_pago") == [0, 0.5, 0.5, 1]

@@ -1,7 +1,5 @@
 """Workbook ingestion. All workbooks here, the damaged ones included, are made up for the tests."""
 
-import random
-
 import pytest
 
 from payrank.plans.ingestion import land_workbooks
@@ -21,16 +19,9 @@ def line(**cells) -> list:
     return [cells.get(name) for name in PANEL_COLUMNS]
 
 
-def storable_rows(n_rows: int) -> list[list]:
-    """Panel rows without what a sheet cannot hold: non-finite numbers and empty text."""
-    rng = random.Random(8)
-    rows = (line(**samples.panel_row(rng)) for _ in range(n_rows))
-    return [[None if cell in samples.NON_FINITE or cell == "" else cell for cell in row] for row in rows]
-
-
 @pytest.mark.parametrize(("shared", "addresses"), [(True, True), (False, True), (False, False)])
 def test_a_large_workbook_survives_the_round_trip_in_slices(spark, at_scale, out, shared, addresses):
-    rows = storable_rows(2500)
+    rows = samples.sheet_rows(2500)
     rows[1200] = []
     headers = [f" {name.replace('_', ' ').title()} " for name in PANEL_COLUMNS]
     padding = [None] * 20
@@ -99,7 +90,7 @@ def test_files_are_judged_and_copies_found(spark, out):
 
 
 def test_damage_in_one_slice_rejects_the_whole_file(spark, at_scale, out):
-    broken = workbook([PANEL_COLUMNS, *storable_rows(2500)], damage=lambda xml: xml.replace('r="A1500"', "<<"))
+    broken = workbook([PANEL_COLUMNS, *samples.sheet_rows(2500)], damage=lambda xml: xml.replace('r="A1500"', "<<"))
     assert land_workbooks(files_of(spark, broken), out).isEmpty()
     assert column((out / "quarantine").read(), "status", "file_id") == ["unreadable"]
 
