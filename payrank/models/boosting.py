@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from payrank.functions.outcomes import is_labelled
 from payrank.models.examples import lay_out, require_both_classes, weighted, with_vector
 from payrank.operators.curves import roc_auc
-from payrank.schema import LABEL, PROBABILITY, ROW_ID
-from payrank.session import materialize, parallelism, small_table
+from payrank.schema import LABEL, PROBABILITY
+from payrank.session import materialize, small_table
 from payrank.settings import Boosting
 from payrank.sources import files
 
@@ -56,11 +56,11 @@ class BoostedModel:
         cls, train: DataFrame, validation: DataFrame, columns: Sequence[str], settings: Boosting = Boosting()
     ) -> "BoostedModel":
         """Fit on unscaled features, with payers weighing as much in total as non-payers."""
-        require_both_classes(validation, "early stopping on the validation set")
+        n_held_out = sum(require_both_classes(validation, "early stopping on the validation set"))
         counts = require_both_classes(train, "the train set")
         examples = lay_out(weighted(train, (1.0, counts.non_payers / counts.payers)), sum(counts))
         rows = materialize(with_vector(examples, columns).select("features", "label", "weight"))
-        held_out = with_vector(validation.where(is_labelled()), columns).select(ROW_ID, LABEL, "features")
+        held_out = with_vector(lay_out(validation.where(is_labelled()), n_held_out), columns).select(LABEL, "features")
         learner = GBTClassifier(
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
@@ -154,8 +154,7 @@ def _auc_per_prefix(ensemble: GBTClassificationModel, held_out: DataFrame) -> It
         totals = values[starts + reached].cumsum(axis=1)
         return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(starts)), totals.ravel())
 
-    spread = held_out.repartition(parallelism(held_out.sparkSession), ROW_ID)
-    placed = ensemble.transform(spread, {ensemble.leafCol: "leaves"})
+    placed = ensemble.transform(held_out, {ensemble.leafCol: "leaves"})
     staged = materialize(placed.select(LABEL, margins(vector_to_array("leaves")).alias("margins")))
     for first in range(1, len(starts) + 1, _PREFIXES_PER_PASS):
         some = staged.selectExpr(LABEL, f"posexplode(slice(margins, {first}, {_PREFIXES_PER_PASS})) AS (tree, margin)")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from payrank.operators.lookup import fits_broadcast, look_up
 from payrank.operators.reshaping import first_rows
 from payrank.operators.space import Cells, Residents
-from payrank.session import materialize, option, parallelism
+from payrank.session import materialize, option, parallelism, tasks_for
 
 # The task code travels with the job, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,8 +52,8 @@ def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0) -> DataFra
 
 
 def _search(points: DataFrame, n_points: int, k: int, slack: float) -> DataFrame:
-    tasks = parallelism(points.sparkSession)
     cells, shards = _divide_space(points, n_points)
+    tasks = tasks_for(points.sparkSession, n_points, _MIN_CELL_POINTS)
 
     # A cell's points are dealt over its shards, and a visit to the cell goes to all of them.
     housed = points.mapInArrow(partial(_find_cells, cells), "id bigint, vector array<double>, cell bigint")

@@ -13,6 +13,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from payrank.functions.sql import text_literal
 from payrank.session import option, parallelism
 
 BLOCK = "_block"
@@ -106,14 +107,8 @@ def cut_into_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     points = [point for group_points in cuts.values() for point in group_points]
     key_type = keys.schema["key"].dataType.simpleString()
     in_cut_group = F.expr(f"{group} IN ({', '.join(f'{digest}L' for digest in cuts)})")
-    placed = df.withColumns(
-        {
-            "_key": F.when(in_cut_group, key.cast(key_type)),
-            "_points": F.from_json(F.lit(f"[{','.join(points)}]"), f"array<{key_type}>"),
-            BLOCK: F.lit(0),
-        }
-    )
-    return Blocks(_bisect(placed, len(points)), tuple(groups), tuple(order), in_cut_group)
+    keyed = df.withColumn("_key", F.when(in_cut_group, key.cast(key_type)))
+    return Blocks(_bisect(keyed, points, key_type).drop("_key"), tuple(groups), tuple(order), in_cut_group)
 
 
 def _choose_cuts(keys: DataFrame) -> dict[int, list[str]]:
@@ -141,15 +136,18 @@ def _choose_cuts(keys: DataFrame) -> dict[int, list[str]]:
     return cuts
 
 
-def _bisect(rows: DataFrame, size: int) -> DataFrame:
-    """Set the block to how many of the `size` ascending `_points` are at most `_key`.
+def _bisect(rows: DataFrame, points: Sequence[str], key_type: str) -> DataFrame:
+    """Set the block to how many of the ascending `points` are at most `_key`.
 
-    The binary search is unrolled into a projection per step, which keeps it in generated code.
+    The binary search is unrolled into a projection per halving, which keeps it in generated code.
+    Each halving holds only the points that it can probe, so the plan has every point once.
     """
-    for step in (1 << power for power in reversed(range(size.bit_length()))):
-        passes = f"_key >= get(_points, {BLOCK} + {step - 1})"
-        rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + if({passes}, {step}, 0)"))
-    return rows.drop("_key", "_points")
+    rows = rows.withColumn(BLOCK, F.lit(0))
+    for step in (1 << power for power in reversed(range(len(points).bit_length()))):
+        middles = text_literal(f"[{','.join(points[step - 1 :: 2 * step])}]")
+        middle = f"get(from_json({middles}, 'array<{key_type}>'), {BLOCK})"
+        rows = rows.withColumn(BLOCK, F.expr(f"2 * {BLOCK} + if(_key >= {middle}, 1, 0)"))
+    return rows
 
 
 def number_rows(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from payrank.operators.neighbours import nearest_neighbours
 from payrank.operators.ordering import number_rows
 from payrank.operators.reshaping import spread_lines
 from payrank.schema import LABEL, ROW_ID
-from payrank.session import materialize, parallelism
+from payrank.session import materialize, tasks_for
 from payrank.settings import Oversampling
 
 SAMPLE_NO = "sample_no"
@@ -95,7 +95,8 @@ def synthetic_payers(train: DataFrame, columns: Sequence[str], settings: Oversam
     def draw(purpose: str) -> str:
         return f"xxhash64({settings.seed}L, '{purpose}', {SAMPLE_NO})"
 
-    numbers = spark.range(1, counts.missing_payers(settings.ratio) + 1, numPartitions=parallelism(spark))
+    n_samples = counts.missing_payers(settings.ratio)
+    numbers = spark.range(1, n_samples + 1, numPartitions=tasks_for(spark, n_samples, min_task_rows=5_000))
     samples = numbers.toDF(SAMPLE_NO).selectExpr(
         SAMPLE_NO,
         f"pmod({draw('base')}, {counts.payers}) + 1 AS id",

@@ -17,14 +17,14 @@ from payrank.operators.curves import auc_by_model
 from payrank.operators.encoding import Encoders
 from payrank.operators.features import build_features
 from payrank.operators.oversampling import ClassCounts, synthetic_payers, with_synthetic
-from payrank.operators.ranking import POSITION, lift_table, rank_worklist
+from payrank.operators.ranking import LIFT_PERCENTS, POSITION, lift_table, rank_worklist
 from payrank.operators.scaling import Scaler
 from payrank.operators.splitting import TEST, TRAIN, VALIDATION, in_split, part, with_split
 from payrank.operators.thresholds import tune
 from payrank.plans.evaluation import evaluate
 from payrank.plans.ingestion import land_workbooks
-from payrank.schema import CUSTOMER, LABEL, MONTH, PANEL_TYPES, PROBABILITY, ROW_ID, SPLIT, require_columns
-from payrank.session import concurrently
+from payrank.schema import CUSTOMER, LABEL, MONTH, PANEL_TYPES, PROBABILITY, ROW_ID, SPLIT, ddl, require_columns
+from payrank.session import concurrently, small_table
 from payrank.settings import Settings
 from payrank.sources import tables, workbooks, worklist_csv
 from payrank.sources.outputs import Output
@@ -41,9 +41,7 @@ class TrainingRun:
     nothing is reused.
     """
 
-    def __init__(
-        self, panel: DataFrame, out: Output, settings: Settings = Settings(), input_token: str | None = None
-    ):
+    def __init__(self, panel: DataFrame, out: Output, settings: Settings = Settings(), input_token: str | None = None):
         require_columns(panel, PANEL_TYPES, "the panel")
         self.panel, self.out, self.settings = panel, out, settings
         identity = {"input": input_token, "settings": repr(settings)}
@@ -91,7 +89,7 @@ class TrainingRun:
         features, encoders = concurrently(self.out.spark, lambda: self.features, lambda: self.encoders)
         return encoders.apply(features).selectExpr(*_ROW_COLUMNS, *map(quoted, encoders.columns), SPLIT)
 
-    def train_in_passing(self) -> DataFrame:
+    def unstored_train(self) -> DataFrame:
         """The encoded train rows with nothing stored, for a job that reads them only once.
 
         No feature depends on later months, so those are left out before history is built.
@@ -111,7 +109,7 @@ class TrainingRun:
         """The centre and spread of every feature over the labelled train rows, before oversampling."""
 
         def fit() -> DataFrame:
-            scaler = Scaler.fit(self.train_in_passing().where(is_labelled()), self.encoders.columns)
+            scaler = Scaler.fit(self.unstored_train().where(is_labelled()), self.encoders.columns)
             return scaler.table(self.out.spark, self.encoders.features)
 
         return self._table("scaler", fit)
@@ -157,9 +155,7 @@ class TrainingRun:
     @cached_property
     def importance(self) -> DataFrame:
         """All features, ranked by their importance in the final model."""
-        return self._table(
-            "importance", lambda: self.boosted.importance(self.out.spark, self.encoders.features)
-        )
+        return self._table("importance", lambda: self.boosted.importance(self.out.spark, self.encoders.features))
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -197,38 +193,37 @@ class TrainingRun:
 
     def _measure(self) -> DataFrame:
         train, validation, test = part(self.features, TRAIN), part(self.scores, VALIDATION), part(self.scores, TEST)
+        top = self.settings.top_percent
         counts, aucs, (tuned_threshold, tuned_f1), metrics, _ = concurrently(
             self.out.spark,
             lambda: ClassCounts.of(train),
             lambda: auc_by_model(validation, [BASELINE_PROBABILITY, PROBABILITY]).collect(),
             lambda: tune(validation, PROBABILITY),
-            lambda: evaluate(test, PROBABILITY, self.out / "test", top_percent=self.settings.top_percent),
-            lambda: (self.out / "test" / "lift").write(lift_table(test, [PROBABILITY])),
+            lambda: evaluate(test, PROBABILITY, self.out / "test", top_percent=top).first(),
+            lambda: (self.out / "test" / "lift").write(lift_table(test, [PROBABILITY], sorted({*LIFT_PERCENTS, top}))),
         )
         auc_of = {line.model_name: line.auc for line in aucs}
-        return metrics.select(
-            F.lit(sum(counts)).cast("bigint").alias("train_rows"),
-            F.lit(aucs[0].n_rows).cast("bigint").alias("validation_rows"),
-            F.col("n_rows").alias("test_rows"),
-            F.lit(counts.payers).cast("bigint").alias("train_payers"),
-            F.expr("tp + fn AS test_payers"),
-            F.lit(counts.payers + counts.missing_payers(self.settings.oversampling.ratio))
-            .cast("bigint")
-            .alias("balanced_payers"),
-            F.lit(auc_of[BASELINE_PROBABILITY]).alias("logistic_auc"),
-            F.lit(auc_of[PROBABILITY]).alias("boosted_auc"),
-            F.lit(tuned_threshold).alias("tuned_threshold"),
-            F.lit(tuned_f1).alias("tuned_f1"),
-            F.col("auc").alias("test_auc"),
-            F.expr("tp + fp AS top_rows"),
-            F.col("tp").alias("top_payers"),
-            *(F.col(name).alias(f"test_{name}") for name in ("precision", "recall", "f1", "accuracy")),
-        )
+        figures = {
+            "train_rows": sum(counts),
+            "validation_rows": aucs[0].n_rows,
+            "test_rows": metrics.n_rows,
+            "train_payers": counts.payers,
+            "test_payers": metrics.tp + metrics.fn,
+            "balanced_payers": counts.payers + counts.missing_payers(self.settings.oversampling.ratio),
+            "logistic_auc": auc_of[BASELINE_PROBABILITY],
+            "boosted_auc": auc_of[PROBABILITY],
+            "tuned_threshold": tuned_threshold,
+            "tuned_f1": tuned_f1,
+            "test_auc": metrics.auc,
+            "top_rows": metrics.tp + metrics.fp,
+            "top_payers": metrics.tp,
+            **{f"test_{name}": metrics[name] for name in ("precision", "recall", "f1", "accuracy")},
+        }
+        types = {name: "bigint" if name.endswith(("_rows", "_payers")) else "double" for name in figures}
+        return small_table(self.out.spark, [figures.values()], ddl(types))
 
 
-def panel_to_worklist(
-    spark: SparkSession, panel_path: str, out_dir: str, settings: Settings = Settings()
-) -> DataFrame:
+def panel_to_worklist(spark: SparkSession, panel_path: str, out_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Train on a Parquet panel, publish models, reports and the worklist, and return the ranked rows."""
     panel = tables.read_checked(spark, panel_path, "debt_panel")
     run = TrainingRun(panel, Output(spark, out_dir), settings, tables.fingerprint(spark, panel_path))

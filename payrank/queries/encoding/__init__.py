@@ -77,7 +77,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of model features so strongly correlated in train that one is redundant."""
     run = fresh_run(spark, data_dir)
-    return correlation.collinear_pairs(run.train_in_passing(), run.encoders.continuous)
+    return correlation.collinear_pairs(run.unstored_train(), run.encoders.continuous)
 
 
 def redundant_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +92,13 @@ def redundant_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five exactly nearest payers of every train payer."""
     run = fresh_run(spark, data_dir)
-    return oversampling.payer_neighbours(run.train_in_passing(), run.encoders.columns)
+    return oversampling.payer_neighbours(run.unstored_train(), run.encoders.columns)
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near payers of every train payer, from a search that visits fewer cells."""
     run = fresh_run(spark, data_dir)
-    return oversampling.payer_neighbours(run.train_in_passing(), run.encoders.columns, slack=NEIGHBOUR_SLACK)
+    return oversampling.payer_neighbours(run.unstored_train(), run.encoders.columns, slack=NEIGHBOUR_SLACK)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:

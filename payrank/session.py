@@ -50,6 +50,11 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int, min_task_rows: int) -> int:
+    """`parallelism`, or fewer tasks if there are too few rows to give each its minimum."""
+    return max(1, min(parallelism(spark), n_rows // min_task_rows))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -58,6 +60,12 @@ def tuples(df: DataFrame) -> list[tuple]:
     return list(zip(*(values.to_pylist() for values in df.toArrow().columns), strict=True))
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Equal as multisets, with doubles compared to nine digits."""
 

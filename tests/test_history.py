@@ -3,7 +3,7 @@ import pytest
 from payrank.operators.features import build_features
 from payrank.operators.history import HISTORY_COLUMNS
 from tests import samples
-from tests.support import assert_same_rows, column, frame, panel_of, tuples
+from tests.support import assert_same_rows, column, frame, panel_of, plan_of, tuples
 
 FIELDS = ("identificacion", "mes", "saldo_capital", "dias_mora", "pago")
 ROWS = [
@@ -56,7 +56,7 @@ def test_cutting_a_large_customer_changes_nothing_even_with_blocks_of_one_row(sp
     whole = tuples(features_of(spark, rows))
     with options(minBlockRows=1):
         cut = features_of(spark, rows[::-1])
-        assert "_carry" in cut._jdf.queryExecution().analyzed().toString()
+        assert "BroadcastHashJoin" in plan_of(cut)
         assert_same_rows(tuples(cut), whole)
 
 
