@@ -46,12 +46,10 @@ def with_monthly_history(rows: DataFrame) -> DataFrame:
 
 
 def _derive(blocks: Blocks) -> DataFrame:
-    seen = _look_back(blocks.rows, blocks)
+    seen = _look_back(blocks)
     if blocks.any_cut:
         seen = _continue_from_earlier_blocks(seen, blocks)
-    features = {
-        name: F.expr(f"if({CUSTOMER} IS NULL, NULL, {formula})") for name, formula in _formulas().items()
-    }
+    features = {name: F.expr(f"if({CUSTOMER} IS NULL, NULL, {formula})") for name, formula in _formulas().items()}
     return (
         seen.withColumns(features)
         .withColumns({name: finite(name) for name in ("saldo_avg_3m", "cambio_saldo")})
@@ -59,12 +57,12 @@ def _derive(blocks: Blocks) -> DataFrame:
     )
 
 
-def _look_back(rows: DataFrame, blocks: Blocks) -> DataFrame:
+def _look_back(blocks: Blocks) -> DataFrame:
     """Within each block: raw lags, the row's position, earlier payments and the latest one's position."""
     window = blocks.window
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     lags = {lag: F.lag(name, step).over(window) for lag, (name, step) in _LAGS.items()}
-    return rows.withColumns({**lags, "_position": F.row_number().over(window)}).withColumns(
+    return blocks.rows.withColumns({**lags, "_position": F.row_number().over(window)}).withColumns(
         {
             "_payments": F.sum(LABEL).over(earlier),
             "_last_paid": F.expr(f"max(if({LABEL} != 0, _position, NULL))").over(earlier),

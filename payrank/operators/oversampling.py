@@ -81,8 +81,9 @@ def synthetic_payers(train: DataFrame, columns: Sequence[str], settings: Oversam
     spark, counts = train.sparkSession, ClassCounts.of(train)
     if counts.payers <= settings.neighbours:
         raise ValueError(f"oversampling needs more than {settings.neighbours} payers in train, found {counts.payers}")
+    n_samples = counts.missing_payers(settings.ratio)
     vectors = train.where(f"{LABEL} = 1").select(ROW_ID, doubles(columns).alias("vector"))
-    payers = materialize(number_rows(vectors, [], [ROW_ID], "id"))
+    payers = materialize(number_rows(vectors if n_samples else vectors.limit(0), [], [ROW_ID], "id"))
     nearest = (
         nearest_neighbours(payers.select("id", "vector"), settings.neighbours)
         .groupBy("id")
@@ -95,7 +96,6 @@ def synthetic_payers(train: DataFrame, columns: Sequence[str], settings: Oversam
     def draw(purpose: str) -> str:
         return f"xxhash64({settings.seed}L, '{purpose}', {SAMPLE_NO})"
 
-    n_samples = counts.missing_payers(settings.ratio)
     numbers = spark.range(1, n_samples + 1, numPartitions=tasks_for(spark, n_samples, min_task_rows=5_000))
     samples = numbers.toDF(SAMPLE_NO).selectExpr(
         SAMPLE_NO,

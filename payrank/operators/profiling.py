@@ -143,16 +143,16 @@ def outliers(df: DataFrame, known: Quartiles, reach: float = 1.5) -> DataFrame:
     return per_column(null_non_finite(df), list(known), figures)
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows of each non-null value of each text column."""
-    cells = melt(df, columns).where("category IS NOT NULL")
+def value_counts(texts: DataFrame) -> DataFrame:
+    """The rows of each non-null value in each column of an all-text table."""
+    cells = melt(texts, texts.columns).where("category IS NOT NULL")
     return cells.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
 
 
-def value_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_shares(texts: DataFrame) -> DataFrame:
     """`value_counts` with each value's share of its column."""
-    totals = per_column(df, columns, lambda name: {"total": f"count({quoted(name)})"})
-    joined = value_counts(df, columns).join(F.broadcast(totals), "column_name")
+    totals = per_column(texts, texts.columns, lambda name: {"total": f"count({quoted(name)})"})
+    joined = value_counts(texts).join(F.broadcast(totals), "column_name")
     return joined.selectExpr("column_name", "category", "n_rows", "n_rows / total AS share")
 
 

@@ -60,7 +60,7 @@ def explore(panel: DataFrame, out: Output, as_of: date = AS_OF) -> DataFrame:
     quartiles, counts = concurrently(
         out.spark,
         lambda: profiling.quartiles(table, NUMERIC_COLUMNS),
-        lambda: materialize(profiling.value_counts(table, texts)),
+        lambda: materialize(profiling.value_counts(raw.select(texts))),
     )
     reports = {
         "duplicates": lambda: profiling.duplicates(table),

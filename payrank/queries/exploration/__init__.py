@@ -24,6 +24,7 @@ from payrank.schema import (
     SPLIT,
     TEXT_COLUMNS,
     UNKNOWN,
+    columns_of_kind,
 )
 
 
@@ -68,19 +69,25 @@ def profile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_dates(with_debt_age(with_month(panel(spark, data_dir))), [MONTH, DEBT_START])
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = panel(spark, data_dir)
+    return rows.select(columns_of_kind(rows, "text"))
+
+
 def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values, distinct values and the commonest value of each text column."""
-    return profiling.describe_text(profiling.value_counts(panel(spark, data_dir), TEXT_COLUMNS), TEXT_COLUMNS)
+    texts = _texts(spark, data_dir)
+    return profiling.describe_text(profiling.value_counts(texts), texts.columns)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full frequency table of each text column, for deciding which spellings to unify."""
-    return profiling.value_shares(exploration.label_unknown_gender(panel(spark, data_dir)), TEXT_COLUMNS)
+    return profiling.value_shares(exploration.label_unknown_gender(_texts(spark, data_dir)))
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight commonest values of each text column."""
-    return profiling.top_values(profiling.value_counts(panel(spark, data_dir), TEXT_COLUMNS))
+    return profiling.top_values(profiling.value_counts(_texts(spark, data_dir)))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:

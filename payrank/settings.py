@@ -55,6 +55,10 @@ class Boosting:
     patience: int = 20
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.max_trees, self.patience) < 1:
+            raise ValueError("boosting needs at least one tree and a patience of at least one")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -66,3 +70,7 @@ class Settings:
     logistic: Logistic = Logistic()
     boosting: Boosting = Boosting()
     top_percent: int = TOP_PERCENT
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.top_percent <= 100:
+            raise ValueError(f"the top share must lie between 0 and 100 percent, got {self.top_percent}")

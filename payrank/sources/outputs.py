@@ -3,8 +3,8 @@
 Overwriting a folder in place leaves nothing to read if the job stops halfway. So every write goes
 to a new numbered folder, `v00000001`, `v00000002`, ..., and is finished by a marker file. Readers
 take the highest finished version, so a rerun replaces the earlier result only once it is complete.
-Nothing is deleted; expiring old versions is left to the storage's retention rules. One writer per
-output is assumed.
+A version can also be an increment, which adds to the ones before it instead. Nothing is deleted;
+`superseded` lists what may be. One writer per output is assumed.
 """
 
 import logging
@@ -60,6 +60,20 @@ class Output:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
         return version
 
+    def live_versions(self) -> list[Version]:
+        """The versions that make up the result, oldest first: the last full one and the increments since."""
+        live = []
+        for version in self.versions():
+            live.append(version)
+            if not version.facts.get("increment"):
+                break
+        return live[::-1] or [self.current()]
+
+    def superseded(self) -> list[str]:
+        """The folders of the finished versions that are no longer part of the result."""
+        oldest_needed = self.live_versions()[0].path
+        return [version.path for version in self.versions() if version.path < oldest_needed]
+
     def was_published_with(self, **facts) -> bool:
         """Whether there is a current version and it records these facts."""
         version = self.latest()
@@ -85,6 +99,10 @@ class Output:
             df.write.parquet(version.path, partitionBy=list(partition_by) or None)
         return self.read([version])
 
+    def append(self, df: DataFrame, **facts) -> DataFrame:
+        """Publish `df` as an increment and return just these rows as stored."""
+        return self.write(df, increment=True, **facts)
+
     def read(self, versions: Sequence[Version] = ()) -> DataFrame:
         """The current table, or the rows of all the given versions."""
         versions = versions or [self.current()]
@@ -93,5 +111,5 @@ class Output:
         return table if table.columns == schema.names else table.selectExpr(*map(quoted, schema.names))
 
     def read_all(self) -> DataFrame:
-        """For an output that is appended to rather than replaced: the rows of every version."""
-        return self.read(list(self.versions()))
+        """The rows of all live versions, for an output that is appended to."""
+        return self.read(self.live_versions())

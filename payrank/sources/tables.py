@@ -11,7 +11,7 @@ _TRIGGER_BYTES = 64 * 1024**3
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    return f"{data_dir}/{table}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ from payrank.schema import BALANCE, CUSTOMER, LABEL, MONTH, ROW_ID
 from payrank.session import materialize
 from payrank.sources.keyed_table import KeyedTable
 from payrank.sources.outputs import Output
-from payrank.streaming.delivery import start_batches, write_once
+from payrank.streaming.delivery import append_once, start_batches
 
 _RECENT_ROWS = 3
 _PLACE = f"struct({MONTH}, {ROW_ID})"
@@ -55,7 +55,7 @@ class LiveHistory:
 
     def _absorb(self, arrived: DataFrame, batch: int) -> None:
         log = self.out / "rows"
-        rows = write_once(log, batch, lambda: arrived)
+        rows = append_once(log, batch, lambda: arrived)
         parts = _as_summaries(rows)
         if self.table.exists():
             touched = self.table.read().join(rows.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")

@@ -68,9 +68,9 @@ def start_upserts(stream: DataFrame, table: KeyedTable, every: str | None) -> St
     return start_batches(stream, lambda changed, batch: table.upsert(changed, batch=batch), table.output, every)
 
 
-def write_once(output: Output, batch: int, build: Callable[[], DataFrame]) -> DataFrame:
-    """Publish a batch's intermediate table unless an earlier attempt did, and return it as stored."""
-    return output.read() if output.was_published_with(batch=batch) else output.write(build(), batch=batch)
+def append_once(output: Output, batch: int, build: Callable[[], DataFrame]) -> DataFrame:
+    """Append a batch's rows unless an earlier attempt did, and return them as stored."""
+    return output.read() if output.was_published_with(batch=batch) else output.append(build(), batch=batch)
 
 
 def fold(output: Output, batch: int, increments: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> None:

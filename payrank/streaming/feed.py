@@ -109,7 +109,7 @@ class LiveScores:
         return (self.out / "scores").read_all()
 
     def _append(self, messages: DataFrame, batch: int) -> None:
-        (self.out / "scores").write(messages.where("is_new").drop("is_new"), batch=batch)
+        (self.out / "scores").append(messages.where("is_new").drop("is_new"), batch=batch)
 
 
 @dataclass(frozen=True)

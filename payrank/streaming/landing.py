@@ -10,7 +10,7 @@ from payrank.schema import BALANCE, CUSTOMER, LABEL
 from payrank.session import materialize
 from payrank.sources import workbooks
 from payrank.sources.outputs import Output
-from payrank.streaming.delivery import start_batches, write_once
+from payrank.streaming.delivery import append_once, start_batches
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,9 @@ class LiveWorkbooks:
     def _land(self, files: DataFrame, batch: int) -> None:
         unpacked = materialize(workbooks.unpack(files))
         verdicts = materialize(workbooks.file_verdicts(unpacked))
-        write_once(self.out / "quarantine", batch, lambda: workbooks.rejected_files(files, verdicts))
-        rows = write_once(self.out / "landed", batch, lambda: workbooks.panel_rows(unpacked, verdicts))
-        (self.out / "receipts").write(_receipts(rows, verdicts), batch=batch)
+        append_once(self.out / "quarantine", batch, lambda: workbooks.rejected_files(files, verdicts))
+        rows = append_once(self.out / "landed", batch, lambda: workbooks.panel_rows(unpacked, verdicts))
+        (self.out / "receipts").append(_receipts(rows, verdicts), batch=batch)
 
 
 def _receipts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:

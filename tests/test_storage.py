@@ -54,7 +54,13 @@ def test_upserts_overlay_each_other_and_are_compacted(spark, out):
         table.upsert(spark.range(step, step + 3).selectExpr("id", f"{step} AS step"))
         expected |= dict.fromkeys(range(step, step + 3), step)
         assert sorted(tuples(table.read())) == sorted(expected.items())
-    assert sum(version.facts["snapshot"] for version in out.versions()) == 3
+    assert (len(out.live_versions()), len(out.superseded())) == (2, 6)
+
+
+def test_appended_versions_are_never_superseded(spark, out):
+    for _ in range(3):
+        out.append(spark.range(2))
+    assert out.read_all().count() == 6 and out.superseded() == []
 
 
 def test_the_cleaned_table_is_stored_in_history_order(panel, out, many_files):
@@ -134,7 +140,8 @@ def test_deliveries_in_any_order_equal_a_full_rebuild_and_repeats_change_nothing
 
     at_once.merge(feed)
     assert at_once.panel.output.read().isEmpty()
-    assert {row.problem for row in (at_once.out / "feed_quarantine").read().collect()} == {"no_id", "bad_month"}
+    assert {row.problem for row in at_once.quarantine.read().collect()} == {"no_id", "bad_month"}
+    assert_same_rows(tuples(at_once.quarantine.read()), tuples(stepwise.quarantine.read()))
 
 
 def test_the_exploration_publishes_every_table(panel, out):
