@@ -29,7 +29,6 @@ from payrank.sources import files
 
 log = logging.getLogger(__name__)
 
-_SMALL_TRAIN_ROWS = 100_000
 _PREFIXES_PER_PASS = 75
 _TRACE = "round_no int, validation_rows bigint, validation_auc double, rounds_since_best int, is_best boolean"
 
@@ -131,11 +130,12 @@ def _best(trace: Sequence[Step]) -> Step:
 def _tree_budgets(n_rows: int, settings: Boosting) -> list[int]:
     """Growing numbers of trees to try. A longer fit repeats a shorter one, so this only saves time.
 
-    Small train sets overfit soon and rarely need all trees. MLlib cannot resume a fit, so large
-    ones, where a second attempt would hurt, go straight to the maximum.
+    The more rows, the later a model overfits: roughly with their square root. MLlib cannot resume
+    a fit, so large train sets, where a second attempt would hurt, go straight to the maximum.
     """
-    shorter = [3 * settings.patience, 7 * settings.patience] if n_rows < _SMALL_TRAIN_ROWS else []
-    return [*(n_trees for n_trees in shorter if 2 * n_trees <= settings.max_trees), settings.max_trees]
+    likely_enough = math.isqrt(n_rows // 5)
+    shorter = sorted({max(likely_enough, waits * settings.patience) for waits in (3, 7)})
+    return [*(n_trees for n_trees in shorter if n_trees <= 0.75 * settings.max_trees), settings.max_trees]
 
 
 def _auc_per_prefix(ensemble: GBTClassificationModel, held_out: DataFrame) -> Iterator[tuple[int, float]]:

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from payrank.models import logistic
+from payrank.models import boosting, logistic
 from payrank.models.boosting import BoostedModel, stop_early
 from payrank.models.linear import LinearModel, Term
 from payrank.queries.training import logistic_coefficients
@@ -88,6 +88,16 @@ def test_boosting_is_cut_at_its_best_tree_and_reloads(spark, tmp_path):
     assert BoostedModel.load(spark, str(tmp_path)).score(validation).toPandas().equals(scored)
 
 
+def test_shorter_attempts_do_not_change_where_boosting_stops(spark, monkeypatch):
+    traces = []
+    for budgets in ([2, 9], [9]):
+        monkeypatch.setattr(boosting, "_tree_budgets", lambda *_, budgets=budgets: budgets)
+        monkeypatch.setattr(boosting, "_PREFIXES_PER_PASS", budgets[0] + 2)
+        settings = Boosting(max_trees=9, max_depth=2, patience=6)
+        traces.append(BoostedModel.fit(noisy_rows(spark, 0), noisy_rows(spark, 1000), ["signal"], settings).trace)
+    assert traces[0] == traces[1] and len(traces[0]) > 6
+
+
 def test_boosting_needs_both_classes_in_validation(spark):
     with pytest.raises(ValueError, match="validation set needs both classes, but has 0 payers"):
         BoostedModel.fit(noisy_rows(spark, 0), noisy_rows(spark, 0).where("pago = 0"), ["signal"])
