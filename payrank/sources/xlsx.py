@@ -83,6 +83,8 @@ def unpack(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterato
 def _records(columns: Sequence[str], file_id: int, payload: bytes, slice_no: int, slices: int) -> Iterator[dict]:
     headers, slots, data_rows = [], {}, 0
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+        if {entry.compress_type for entry in archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
+            raise zipfile.BadZipFile("a member is compressed in a way that XLSX does not allow")
         if slice_no == 0 and (member := archive.testzip()):
             raise zipfile.BadZipFile(f"{member} is corrupt")
         sheet, strings = _first_tab(archive)

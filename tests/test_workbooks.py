@@ -1,5 +1,8 @@
 """Workbook ingestion. All workbooks here, the damaged ones included, are made up for the tests."""
 
+import re
+
+import pyarrow as pa
 import pytest
 
 from payrank.plans.ingestion import land_workbooks
@@ -95,6 +98,37 @@ def test_damage_in_one_slice_rejects_the_whole_file(spark, at_scale, out):
     assert column((out / "quarantine").read(), "status", "file_id") == ["unreadable"]
 
 
+def unpacked_locally(payloads: list[bytes], slices: int = 1) -> list[dict]:
+    jobs = [(number, payload, part, slices) for number, payload in enumerate(payloads) for part in range(slices)]
+    batch = pa.record_batch(list(zip(*jobs, strict=True)), names=["file_id", "payload", "slice_no", "slices"])
+    return [row for rows in xlsx.unpack(PANEL_COLUMNS, [batch]) for row in rows.to_pylist()]
+
+
+@pytest.mark.parametrize(
+    "respell",
+    [
+        lambda xml: re.sub(r"<(/?)", r"<\1x:", xml).replace("xmlns=", "xmlns:x="),
+        lambda xml: xml.replace("<v>", "<!-- </row> --><v>"),
+        lambda xml: xml.replace("<c ", "\n  <c ").replace("</row>", "\n</row>"),
+    ],
+    ids=["prefixed", "commented", "indented"],
+)
+def test_equivalent_xml_gives_the_same_rows(respell):
+    sheet = [PANEL_COLUMNS, *samples.sheet_rows(1500)]
+    plain, respelled = (
+        sorted((row["sheet_row"], row["cells"]) for row in unpacked_locally([payload], slices) if row["sheet_row"])
+        for payload, slices in ((workbook(sheet), 1), (workbook(sheet, damage=respell), 3))
+    )
+    assert len(plain) == 1500 and respelled == plain
+
+
+def test_no_damage_to_a_file_escapes_as_an_exception():
+    good = workbook([PANEL_COLUMNS, *samples.sheet_rows(2)])
+    flipped = [good[:at] + bytes([value]) + good[at + 1 :] for at in range(len(good)) for value in (0, 12, 14, 255)]
+    reports = [row for row in unpacked_locally(flipped) if row["sheet_row"] is None]
+    assert [report["file_id"] for report in reports] == list(range(len(flipped)))
+
+
 def test_header_spellings_and_clashes(spark):
     headers = [["Días  Mora", "pago", "pago"], ["pago", " PAGO\t"], ["pago"]]
     files = files_of(spark, *(workbook([row]) for row in headers), b"")
