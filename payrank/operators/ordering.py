@@ -89,8 +89,10 @@ def whole_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return Blocks(df.withColumn(BLOCK, F.lit(0)), tuple(groups), tuple(order), None)
 
 
-def cut_into_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> Blocks:
-    """Cut the large groups of `df` into blocks of similar size.
+def cut_into_blocks(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], min_rows: int | None = None
+) -> Blocks:
+    """Cut the large groups of `df` into blocks of similar size, of `min_rows` or `spark.payrank.minBlockRows` up.
 
     `order` is ascending with nulls first; negate a number to descend. Rows that tie on it share a
     block. `df` is counted and sampled here, so materialize it first if it is costly to compute.
@@ -100,7 +102,7 @@ def cut_into_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     key = F.struct(*(part.alias(f"k{index}") for index, part in enumerate(parts)))
     keys = df.select(key.alias("key"))
 
-    cuts = _choose_cuts(keys)
+    cuts = _choose_cuts(keys, min_rows or option(df.sparkSession, "minBlockRows"))
     if not cuts:
         return whole_groups(df, groups, order)
 
@@ -111,12 +113,12 @@ def cut_into_blocks(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     return Blocks(_bisect(keyed, points, key_type).drop("_key"), tuple(groups), tuple(order), in_cut_group)
 
 
-def _choose_cuts(keys: DataFrame) -> dict[int, list[str]]:
+def _choose_cuts(keys: DataFrame, min_rows: int) -> dict[int, list[str]]:
     """For each group that outweighs a block, by its hash: the ascending keys to cut at, as JSON."""
     spark = keys.sparkSession
     n_rows = keys.count()
     wanted = max(4 * parallelism(spark), n_rows // _TARGET_BLOCK_ROWS)
-    n_blocks = min(wanted, n_rows // option(spark, "minBlockRows"), MAX_BLOCKS)
+    n_blocks = min(wanted, n_rows // min_rows, MAX_BLOCKS)
     if n_blocks < 2:
         return {}
 

@@ -17,6 +17,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The last path component of everything that matches a glob, highest name first."""
     system, location = _locate(spark, pattern)
