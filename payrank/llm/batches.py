@@ -89,12 +89,21 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
-def over_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """The column that `kernel` computes from chunks of `text`, one value per text."""
+def over_texts(
+    kernel: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, shared_worker: bool = False
+) -> Column:
+    """The column that `kernel` computes from chunks of `text`, one value per text.
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    Results leave the task chunk by chunk, which takes a Python worker per column. With `shared_worker`
+    they leave batch by batch, and all such columns of a projection are computed by one worker.
+    """
+
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(kernel, text_chunks(texts))
 
+    def by_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([kernel(chunk) for chunk in text_chunks(texts)])
+
     column = F.col(text) if isinstance(text, str) else text
-    return F.arrow_udf(apply, result_type)(column.cast("string"))
+    return F.arrow_udf(by_batch if shared_worker else by_chunk, result_type)(column.cast("string"))
