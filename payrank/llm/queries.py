@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.llm import html_text, mixing, packing, search, token_files
+from payrank.llm.jaccard_join import JaccardJoin
+from payrank.llm.language import fit_languages
 from payrank.llm.tables import load
 from payrank.llm.tokenization import Encoder
+from payrank.llm.toxicity import MAX_PROBABILITY, ToxicityModel, ToxicityTrainer
 from payrank.session import scratch_folder
 
 
@@ -29,6 +32,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of four grades, from clean to severe, learned from the folder's labelled documents."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    return ToxicityTrainer().fit(docs, labels, "toxic", toxic_grades=3)
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected severity and grade, and whether it is more likely toxic than not."""
+    rated = toxicity_model(spark, data_dir).score(load(spark, data_dir, "documents"))
+    return rated.select("doc_id", (F.col("p_toxic") > MAX_PROBABILITY).alias("toxic"), "p_toxic", "severity", "grade")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the fifth of them marked as held out."""
+    docs = load(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 5 = 0"))
+    model = fit_languages(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens, with a checksum of its ids."""
     pieces = packing.cut_pieces(load(spark, data_dir, "documents"), Encoder())
@@ -40,3 +62,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     token_files.write_tokens(load(spark, data_dir, "documents"), folder, Encoder())
     return token_files.read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group when those that share nine tenths of their three-word shingles are linked."""
+    return JaccardJoin(width=3, percent=90).components(load(spark, data_dir, "documents"))
