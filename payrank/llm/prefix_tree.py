@@ -53,10 +53,9 @@ class PrefixTree:
         visits = [(self._root, np.arange(len(sizes)), np.zeros(len(sizes), np.int64))]
         while visits:
             node, alive, overlap = visits.pop()
-            best = overlap
-            if len(node.edge):
-                rest = known.offsets[alive + 1] - np.searchsorted(ordered_cells, alive * n_tokens + node.edge[0])
-                best = overlap + np.minimum(rest, node.longest_rest)
+            next_token = node.edge[0] if len(node.edge) else 0
+            rest = known.offsets[alive + 1] - np.searchsorted(ordered_cells, alive * n_tokens + next_token)
+            best = overlap + np.minimum(rest, node.longest_rest)
             goes_on = is_enough(best, sizes[alive] + node.smallest_size, percent) & (after_leaf[alive] < node.last_leaf)
             if not goes_on.any():
                 continue
