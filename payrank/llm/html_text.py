@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by scoring their element trees.
 
 Each paragraph earns points for its length and commas and passes them up to its ancestors, fewer the
-further up. A container's score is discounted by the share of its text that lies in links. The best
-container is kept, with the siblings that score nearly as well or read like its paragraphs.
+further up. Paragraphs and containers are discounted by the share of their text that lies in links. The
+best container is kept, with the siblings that score nearly as well or read like its paragraphs.
 """
 
 import re
@@ -50,6 +50,7 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
+_MIN_SIBLING_POINTS = 2
 _MAX_LINK_DENSITY = 0.5
 
 
@@ -67,27 +68,26 @@ def extract(html: str) -> str:
     """The main text of one page: character references decoded, blocks trimmed and joined by a space.
 
     Broken markup is read as far as it goes. Of containers that tie, the first in the page wins.
+    Forms are left out, unless one wraps the whole page, menu and all.
     """
-    page = _Page()
-    page.feed(html)
-    page.close()
-    for holder, text, _ in page.blocks:
+    page = _Page(html, _CHROME_TAGS)
+    if page.has_menu_in_form and not page.blocks:
+        page = _Page(html, _CHROME_TAGS - {"form"})
+    for holder, text, link_chars in page.blocks:
         points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + text.count(",") + min(len(text) // 100, 3)
-        containers = (node for node in holder.lineage() if node.tag not in _PARAGRAPHS)
-        for share, container in zip(_ANCESTOR_SHARES, containers, strict=False):
-            container.points += share * points
+        for share, container in zip(_ANCESTOR_SHARES, holder.containers(), strict=False):
+            container.points += share * points * (1 - link_chars / len(text))
 
     best = max((node for node in page.nodes if node.points), key=_Node.score, default=None)
-    if best is None or best.link_density() == 1:
+    if best is None:
         return ""
-    best = next((node for node in best.lineage() if node.tag == "article"), best)
+    best = next((node for node in best.containers() if node.tag == "article"), best)
     while best.tag not in _LANDMARKS and best.parent and best.parent.chars == best.chars:
         best = best.parent
     for node in page.nodes:
-        is_link_list = node.tag not in _PARAGRAPHS and node.link_density() > _MAX_LINK_DENSITY
-        inherited = node.parent is not None and node.parent.is_kept and not is_link_list
-        node.is_kept = inherited or node is best or (node.parent is best.parent and _belongs_with(node, best))
-    return " ".join(text for holder, text, _ in page.blocks if holder.is_kept)
+        is_inside = node is best or (node.parent is not None and node.parent.is_kept)
+        node.is_kept = is_inside or (node.parent is best.parent and _belongs_with(node, best))
+    return " ".join(block[1] for block in page.blocks if block[0].is_kept and not _is_in_link_list(*block))
 
 
 class _Node:
@@ -97,10 +97,12 @@ class _Node:
         self.tag, self.parent, self.is_content = tag, parent, is_content
         self.points, self.chars, self.link_chars, self.is_kept = 0.0, 0, 0, False
 
-    def lineage(self) -> Iterator["_Node"]:
+    def containers(self) -> Iterator["_Node"]:
+        """This element and its ancestors, nearest first, without those that are just a paragraph."""
         node = self
         while node is not None:
-            yield node
+            if node.tag not in _PARAGRAPHS:
+                yield node
             node = node.parent
 
     def link_density(self) -> float:
@@ -110,21 +112,27 @@ class _Node:
         return (self.points + _CONTENT_BONUS * self.is_content) * (1 - self.link_density())
 
 
+def _is_in_link_list(holder: _Node, text: str, link_chars: int) -> bool:
+    return link_chars > _MAX_LINK_DENSITY * len(text) and next(holder.containers()).link_density() > _MAX_LINK_DENSITY
+
+
 def _belongs_with(sibling: _Node, best: _Node) -> bool:
     """Whether a sibling of the best container continues it. A landmark says itself where it ends."""
     if best.tag in _LANDMARKS and sibling.tag not in (best.tag, "h1"):
         return False
     if sibling.tag in _PARAGRAPHS:
         return sibling.link_density() < _MAX_LINK_DENSITY / 2
+    needed = max(_MIN_SIBLING_POINTS, _SIBLING_SHARE * best.points)
     is_prose = sibling.link_density() < _MAX_LINK_DENSITY
-    return is_prose and sibling.points * (1 - sibling.link_density()) >= max(2, _SIBLING_SHARE * best.points)
+    return is_prose and sibling.points * (1 - sibling.link_density()) >= needed
 
 
 class _Page(HTMLParser):
     """The block elements of a page and its blocks of text, in page order, without what is marked as chrome."""
 
-    def __init__(self):
+    def __init__(self, html: str, chrome_tags: frozenset[str]):
         super().__init__(convert_charrefs=True)
+        self._chrome_tags, self.has_menu_in_form = chrome_tags, False
         self.nodes = [_Node("", None)]
         self.blocks: list[tuple[_Node, str, int]] = []
         # Each open element with the block that holds its text, or None inside chrome.
@@ -133,6 +141,8 @@ class _Page(HTMLParser):
         self._holder = self.nodes[0]
         self._pending: list[str] = []
         self._pending_link_chars = 0
+        self.feed(html)
+        self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -140,6 +150,8 @@ class _Page(HTMLParser):
             self._end_implied(tag)
         if tag in _VOID:
             return
+        if tag == "nav" and self._depth["form"]:
+            self.has_menu_in_form = True
         holder = self._open[-1][1]
         if holder is not None:
             is_chrome, is_content = self._classify(tag, dict(attrs))
@@ -188,7 +200,7 @@ class _Page(HTMLParser):
         word_sets = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
         words = {word for words in word_sets if words.isdisjoint(_LAYOUT_WORDS) for word in words}
         is_chrome = (
-            tag in _CHROME_TAGS
+            tag in self._chrome_tags
             or ((tag == "header" or "header" in words) and not self._depth["article"])
             or attrs.get("role") in _CHROME_ROLES
             or "hidden" in attrs
