@@ -1,7 +1,8 @@
 """An exact Jaccard self-join of documents on their word shingles, by prefix trees.
 
 1. Each text becomes a set of shingles in one global order. Equal sets are joined as one.
-2. Two sets can only link if their prefixes, the rarest few shingles, meet. Most sets meet nobody.
+2. Two sets can only link if their prefixes, the rarest few shingles, meet; and for each spare token that
+   the prefixes are given, they must meet once more. Most sets share too few tokens with anybody.
 3. The others gather under their most widely held prefix shingle, in tiles of bounded weight, so a
    huge group of near copies becomes many tiles. Tiles are paired when their prefixes meet.
 4. A task stores one tile in a prefix tree and streams the paired tiles through it. It reports each set's
@@ -19,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.llm.batches import Ragged, offsets_of, over_texts, spans
@@ -87,7 +88,7 @@ class JaccardJoin:
         rows = materialize(summarised.selectExpr("doc_id", "text_hash", "summary.*", "monotonically_increasing_id() row"))
 
         identity = F.expr("struct(doc_id IS NULL AS has_no_id, doc_id, text_hash)")
-        copies = rows.where("n_shingles > 0").groupBy("digest")
+        copies = rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
         sets = materialize(
             copies.agg(F.min("row").alias("set_id"), F.min(identity).alias("first"), F.count("*").alias("copies"))
         )
@@ -113,18 +114,28 @@ class JaccardJoin:
         )
 
     def _shared_prefixes(self, rows: DataFrame, sets: DataFrame) -> DataFrame:
-        """The prefix tokens that several sets hold, each with how much of its set is left from there on."""
+        """The prefix tokens that other sets hold too, for the sets that have enough of them to link.
+
+        Tokens are sorted by range together with their sets, so one that very many sets hold spans many tasks.
+        """
         distinct = join_narrow(rows.withColumnRenamed("row", "set_id"), sets.select("set_id"), "set_id", "left_semi")
-        tokens = distinct.selectExpr("set_id", "n_shingles", "posexplode(prefix) AS (place, token)")
-        shared = materialize(tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-        return materialize(tokens.join(shared, "token").withColumn("rest", F.expr("n_shingles - place")).drop("place"))
+        tokens = distinct.selectExpr("explode(prefix) AS token", "set_id")
+        ordered = tokens.repartitionByRange("token", "set_id").sortWithinPartitions("token")
+        shared = ordered.mapInArrow(_drop_lone_tokens, tokens.schema).join(sets.select("set_id", "n_shingles"), "set_id")
+        smallest_partner = F.expr(f"n_shingles * {self.percent} div 100")
+        has_enough = F.count("*").over(Window.partitionBy("set_id")) > self._spare_tokens(smallest_partner)
+        return materialize(shared.withColumn("has_enough", has_enough).where("has_enough").drop("has_enough"))
+
+    def _spare_tokens(self, size: Column) -> Column:
+        return F.floor(size / _shingles_per_spare_token(self.percent))
 
     def _routes(self, prefixes: DataFrame) -> DataFrame:
         """Where each set must go: to which host tile and lane, and whether as a guest or as part of the tree."""
+        held = materialize(prefixes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
         homes = materialize(
-            prefixes.groupBy("set_id").agg(
-                F.expr("max(struct(holders, token)).token AS home"), (F.max("n_shingles") + _SET_WEIGHT).alias("weight")
-            )
+            prefixes.join(held, "token")
+            .groupBy("set_id", (F.col("n_shingles") + _SET_WEIGHT).alias("weight"))
+            .agg(F.expr("max(struct(holders, token)).token AS home"))
         )
         loads = materialize(homes.groupBy("home").agg(F.sum("weight").alias("load")))
         parts = f"ceil(load / {self.tile_weight})"
@@ -138,14 +149,19 @@ class JaccardJoin:
         return needed.join(tiles, "tile").selectExpr("set_id", "host", "lane", "tile <> host AS is_guest")
 
     def _paired_tiles(self, prefixes: DataFrame) -> DataFrame:
-        """Each two tiles whose prefixes meet early enough for a link, once. The heavier one is the host."""
+        """Each two tiles in which sets of like size share enough prefix tokens, once. The heavier one is the host."""
         index = prefixes.groupBy("token", "tile", "weight").agg(
-            F.count("*").alias("n_sets"), F.min("n_shingles").alias("size"), F.max("rest").alias("rest")
+            F.count("*").alias("n_sets"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+        )
+        meetings = (
+            index.alias("a")
+            .join(index.alias("b"), "token")
+            .where("(a.weight, a.tile) > (b.weight, b.tile) OR (a.tile = b.tile AND least(a.n_sets, b.n_sets) > 1)")
+            .where(f"100 * least(a.most, b.most) >= {self.percent} * greatest(a.least, b.least)")
+            .selectExpr("a.tile AS host", "b.tile", "b.weight", "least(a.least, b.least) AS size")
         )
-        met = index.alias("a").join(index.alias("b"), "token")
-        ordered = met.where("(a.weight, a.tile) > (b.weight, b.tile) OR (a.tile = b.tile AND a.n_sets > 1)")
-        promising = ordered.where(is_enough(F.least("a.rest", "b.rest"), F.expr("a.size + b.size"), self.percent))
-        return promising.selectExpr("a.tile AS host", "b.tile", "b.weight").distinct()
+        has_enough = F.count("*") > self._spare_tokens(F.min("size"))
+        return meetings.groupBy("host", "tile", "weight").agg(has_enough.alias("has_enough")).where("has_enough")
 
     def _links(self, docs: DataFrame, order: ShingleOrder, sets: DataFrame, routes: DataFrame) -> DataFrame:
         """Shingle again just the texts that have a route, and run the trees. Whole sets are never stored."""
@@ -154,19 +170,33 @@ class JaccardJoin:
         percent = self.percent
         whole = over_texts(lambda texts: _whole_sets(order.sets(texts)), "text", "digest binary, tokens binary")
         shingled = wanted.select(F.inline(F.array(whole)))
-        sent = shingled.distinct().join(routes, "digest").select(*_Visitor._fields)
+        sent = shingled.dropDuplicates(["digest"]).join(routes, "digest").select(*_Visitor._fields)
         grouped = sent.repartition("host", "lane").sortWithinPartitions("host", "lane", "is_guest", "set_id")
         return grouped.mapInArrow(lambda batches: _run_trees(batches, percent), _LINKS)
 
 
+def _shingles_per_spare_token(percent: int) -> int:
+    """Prefixes are a quarter longer than they need be, which rules out a chance meeting or a shared passage."""
+    return 400 // max(1, min(percent, 100 - percent))
+
+
+def _drop_lone_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the sorted tokens that equal a neighbour, and those at the ends of a batch, whose neighbour is unseen."""
+    for batch in batches:
+        tokens = batch["token"].to_numpy()
+        equals_previous = np.ones(len(tokens) + 1, bool)
+        equals_previous[1:-1] = tokens[1:] == tokens[:-1]
+        yield batch.filter(equals_previous[:-1] | equals_previous[1:])
+
+
 def _digests(sets: Ragged) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(row) for row in sets.rows()], pa.binary())
 
 
 def _summaries(sets: Ragged, percent: int) -> pa.Array:
-    """A partner shares at least `percent` of a set, so it holds one of the shingles before that share's second."""
+    """A prefix holds the most shingles that a partner can lack, one more, and the spare tokens."""
     sizes = sets.lengths
-    lengths = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
+    lengths = np.minimum(sizes * (100 - percent) // 100 + 1 + sizes // _shingles_per_spare_token(percent), sizes)
     prefixes = Ragged(sets.values[spans(sets.offsets[:-1], lengths)], offsets_of(lengths))
     return pa.StructArray.from_arrays([sizes, _digests(sets), prefixes.to_lists()], ["n_shingles", "digest", "prefix"])
 
