@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrank.llm.batches import Ragged
@@ -61,21 +61,21 @@ def top_inner_products(
     blocks = materialize(by_length.accumulate({"place": F.lit(1)}).withColumn("block", block))
     queries = queries.withColumn("lane", F.pmod(F.xxhash64("query_id"), F.lit(n_lanes)))
 
-    def search(visits: DataFrame, cells: DataFrame) -> DataFrame:
-        visited = blocks.select("block", "vec_id", "vector").join(cells, "block")
-        sides = visits.groupBy("block", "lane"), visited.toDF("b", "vec_id", "candidate", "l").groupBy("b", "l")
-        return sides[0].cogroup(sides[1]).applyInArrow(lambda asked, held: _search_cell(asked, held, k), _FOUND)
+    def search(visits: DataFrame, visited: DataFrame) -> DataFrame:
+        residents = visited.selectExpr("block AS own_block", "lane AS own_lane", "vec_id", "vector AS candidate")
+        cells = visits.groupBy("block", "lane").cogroup(residents.groupBy("own_block", "own_lane"))
+        return cells.applyInArrow(lambda asked, held: _search_cell(asked, held, k), _FOUND)
 
-    first_visits = queries.selectExpr("*", "0L AS block", "double('-inf') AS to_beat")
-    found = search(first_visits, queries.sparkSession.range(n_lanes).selectExpr("0L AS block", "id AS lane"))
+    longest = blocks.where("block = 0").selectExpr("*", f"explode(sequence(0L, {n_lanes - 1}L)) AS lane")
+    found = search(queries.selectExpr("*", "0L AS block", "double('-inf') AS to_beat"), longest)
     if n_blocks > 1:
         found = materialize(found)
         kth_best = F.expr(f"if(count(*) = {k}, double(min(score)), NULL) AS to_beat")
         bounded = queries.join(found.groupBy("query_id").agg(kth_best), "query_id", "left").fillna(-np.inf, "to_beat")
         bounded = materialize(bounded.withColumn("reach", _last_block(blocks, n_blocks)).where("reach > 0"))
         later_blocks = F.explode(F.sequence(F.lit(1), "reach")).alias("block")
-        cells = bounded.groupBy("lane").agg(F.max("reach").alias("reach")).select(later_blocks, "lane")
-        found = found.union(search(bounded.select("*", later_blocks), cells))
+        lanes = bounded.groupBy("lane").agg(F.max("reach").alias("reach")).select(later_blocks, "lane")
+        found = found.union(search(bounded.select("*", later_blocks), blocks.join(lanes, "block")))
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
@@ -97,7 +97,7 @@ def _checked_count(rows: DataFrame) -> int:
     return n_rows
 
 
-def _last_block(blocks: DataFrame, n_blocks: int):
+def _last_block(blocks: DataFrame, n_blocks: int) -> Column:
     """The last block that could beat a query's score, judged by at most _LENGTH_STEPS lengths."""
     stride = ceil(n_blocks / _LENGTH_STEPS)
     steps = blocks.groupBy(F.expr(f"block div {stride}")).agg(F.max("length")).collect()
