@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from payrank.llm import byte_cnn
 from payrank.llm.batches import Ragged, offsets_of, over_texts
@@ -99,8 +98,8 @@ def _windows(texts: pa.Array) -> Ragged:
 
 
 def _spread_windows(texts: pa.Array, at_most: int) -> pa.Array:
-    chosen = (rows[np.linspace(0, len(rows) - 1, min(at_most, len(rows)), dtype=int)] for rows in _windows(texts).rows())
-    return pa.array([rows.tobytes() for rows in chosen], pa.binary())
+    chosen = (own[np.linspace(0, len(own) - 1, min(at_most, len(own)), dtype=int)] for own in _windows(texts).rows())
+    return pa.array([own.tobytes() for own in chosen], pa.binary())
 
 
 def _predict(texts: pa.Array, languages: list[str], network: byte_cnn.ByteCnn | None) -> pa.Array:

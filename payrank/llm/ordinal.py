@@ -47,7 +47,8 @@ def gradients(model: OrdinalModel, features: Sparse, grades: np.ndarray) -> tupl
 
     of_scores = reaches + exceeds - 1
     of_weights = np.bincount(features.columns, features.values * of_scores[features.rows], len(model.weights))
-    of_cuts = np.bincount(grades, 1 - reaches + squeeze, len(cuts)) - np.bincount(grades + 1, exceeds + squeeze, len(cuts))
+    of_cuts = np.bincount(grades, 1 - reaches + squeeze, len(cuts))
+    of_cuts -= np.bincount(grades + 1, exceeds + squeeze, len(cuts))
     return of_weights, of_cuts[1:-1]
 
 

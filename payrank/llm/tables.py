@@ -1,7 +1,5 @@
 """Reading corpus tables, and the joins and samples that several operators share."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ def balanced_sample(df: DataFrame, label: str, key: str, max_rows: int) -> DataF
     uniform from 0 to 1 within each label: taking the rows with the lowest makes the bound strict.
     """
     labelled = df.where(F.col(label).isNotNull())
-    counts: Sequence = labelled.groupBy(label).count().collect()
+    counts = labelled.groupBy(label).count().collect()
     if not counts:
         return labelled.withColumn(DRAW, F.lit(0.0))
     shares = [F.lit(part) for value, n in counts for part in (value, min(1.0, max_rows / len(counts) / n))]

@@ -18,6 +18,7 @@ FIRST = "The harbour opened in spring, and by autumn, against all forecasts, it
 SECOND = "Ships waited outside for days, some for weeks, while the town built another quay."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f"<p><a href='/{n}'>Another headline, long, with commas, number {n}</a></p>" for n in range(9))
+SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <form> <br/> <! <![ &# < > x".split()
 
 
 @pytest.mark.parametrize(
@@ -57,7 +58,7 @@ def test_text_is_decoded_and_spaced(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <form> <br/> <! <![ &# < > x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_breaks_it(parts):
     assert isinstance(extract("".join(parts)), str)
 
@@ -65,7 +66,8 @@ def test_no_markup_breaks_it(parts):
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (None, "<p>x"), (None, "<p>x"), (3, f"<article>{STORY * 5000}</article>")]
     pages = with_clashes(small_table(spark, rows, "page_id bigint, html string"), "text")
-    assert tuples(extract_pages(pages)) == [(1, ""), (2, ""), (None, "x"), (None, "x"), (3, " ".join([FIRST, SECOND] * 5000))]
+    long_story = " ".join([FIRST, SECOND] * 5000)
+    assert tuples(extract_pages(pages)) == [(1, ""), (2, ""), (None, "x"), (None, "x"), (3, long_story)]
     assert extract_pages(pages.limit(0)).count() == 0
 
 

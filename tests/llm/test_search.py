@@ -42,7 +42,8 @@ def test_equal_to_brute_force_with_ties_copies_and_uneven_lengths(spark, k, bloc
 
 def test_the_bounds_prune_most_pairs_and_no_good_one():
     rng = np.random.default_rng(1)
-    points = (rng.normal(size=(3000, 32)) * 0.8 ** np.arange(32) * 100 @ np.linalg.qr(rng.normal(size=(32, 32)))[0]).astype(int)
+    rotation, _ = np.linalg.qr(rng.normal(size=(32, 32)))
+    points = (rng.normal(size=(3000, 32)) * 0.8 ** np.arange(32) * 100 @ rotation).astype(int)
     scores = points[:50] @ points.T
     to_beat = np.sort(scores)[:, -10].astype(float)
     passed = np.zeros(scores.shape, bool)
