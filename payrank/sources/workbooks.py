@@ -20,8 +20,8 @@ from payrank.sources import xlsx
 
 ROW_KEY = ("file_id", "sheet_row")
 
-# Every slice receives the whole file, so their number is limited; each then takes more chunks.
-_MAX_SLICES = 32
+# Every slice inflates the whole file, so their number is limited. A sheet has at most 2^20 rows to share.
+_MAX_SLICES = 8
 
 _EXPECTED = f"array({', '.join(map(repr, sorted(PANEL_COLUMNS)))})"
 
@@ -38,9 +38,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack(workbooks: DataFrame, columns: Sequence[str] = PANEL_COLUMNS) -> DataFrame:
-    """The raw sheet rows and per-slice reports that the other functions here start from."""
+    """The raw sheet rows and per-slice reports that the other functions here start from.
+
+    A file is sliced only if it outweighs a task's fair share of all bytes.
+    """
     spark = workbooks.sparkSession
-    slices = f"int(least(octet_length(payload) DIV {option(spark, 'workbookSliceBytes')} + 1, {_MAX_SLICES}))"
+    fair_share = workbooks.selectExpr("coalesce(sum(octet_length(payload)), 0)").first()[0] // parallelism(spark)
+    slice_bytes = max(fair_share, option(spark, "workbookSliceBytes"))
+    slices = f"int(least(octet_length(payload) DIV {slice_bytes} + 1, {_MAX_SLICES}))"
     # A compressed byte takes far longer to parse than to move, so the files are dealt out afresh.
     return (
         workbooks.selectExpr("file_id", "payload", f"{slices} AS slices")

@@ -10,7 +10,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import batched
 from typing import IO
 from xml.etree import ElementTree
 
@@ -35,7 +35,9 @@ UNPACKED = pa.schema(
 )
 
 _CHUNK_BYTES = 256 * 1024
+_TAIL_BYTES = 8 * 1024
 _BATCH_ROWS = 4096
+_MAX_ROW_NUMBER = 2**31 - 1
 _THROUGH_LAST_ROW = re.compile(rb".*</(?:\w+:)?row>", re.DOTALL)
 _ROW_START = re.compile(rb"""<(?:\w+:)?row(?=[\s/>])(?:[^>]*?\sr=["']([0-9]+))?""")
 _DAMAGE = (
@@ -59,25 +61,20 @@ def normalize_header(header: str) -> str:
 def unpack(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn (file_id, payload, slice_no, slices) into UNPACKED rows with the cells of `columns`.
 
-    Without `columns`, only the report rows come out. A damaged slice gives just its error.
+    Without `columns`, only the report rows come out. Rows are passed on as they are read, so a
+    damaged slice gives those before the damage and then its error.
     """
-    ready, n_ready = [], 0
-    for batch in batches:
-        for job in zip(*batch.columns, strict=True):
-            file_id, *source = (field.as_py() for field in job)
-            try:
-                records, unpacked = _records(columns, file_id, *source), []
-                while some := list(islice(records, _BATCH_ROWS)):
-                    unpacked.append(pa.RecordBatch.from_pylist(some, UNPACKED))
-            except _DAMAGE as error:
-                unpacked = [pa.RecordBatch.from_pylist([{"file_id": file_id, "error": repr(error)}], UNPACKED)]
-            for part in unpacked:
-                ready.append(part)
-                n_ready += len(part)
-                if n_ready >= _BATCH_ROWS:
-                    yield from pa.Table.from_batches(ready).combine_chunks().to_batches()
-                    ready, n_ready = [], 0
-    yield from pa.Table.from_batches(ready, UNPACKED).combine_chunks().to_batches()
+    jobs = ([field.as_py() for field in job] for batch in batches for job in zip(*batch.columns, strict=True))
+    records = (record for job in jobs for record in _records_until_damage(columns, *job))
+    for some in batched(records, _BATCH_ROWS):
+        yield pa.RecordBatch.from_pylist(list(some), UNPACKED)
+
+
+def _records_until_damage(columns: Sequence[str], file_id: int, *source) -> Iterator[dict]:
+    try:
+        yield from _records(columns, file_id, *source)
+    except _DAMAGE as error:
+        yield {"file_id": file_id, "error": repr(error)}
 
 
 def _records(columns: Sequence[str], file_id: int, payload: bytes, slice_no: int, slices: int) -> Iterator[dict]:
@@ -89,6 +86,8 @@ def _records(columns: Sequence[str], file_id: int, payload: bytes, slice_no: int
             raise zipfile.BadZipFile(f"{member} is corrupt")
         sheet, strings = _first_tab(archive)
         for number, row in _rows(archive.open(sheet), slice_no, slices):
+            if abs(number) > _MAX_ROW_NUMBER:
+                raise OverflowError(f"there can be no row {number}")
             cells = _cells(row, strings)
             if number == 1:
                 named = [(place, raw, normalize_header(raw)) for place, raw, _ in cells if raw]
@@ -122,8 +121,14 @@ def _first_tab(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
     links = _links(archive, workbook)
     tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
     link_id = {key.rpartition("}")[2]: value for key, value in tab.items()}["id"]
-    shared = ElementTree.fromstring(archive.read(links["sharedStrings"])) if "sharedStrings" in links else ()
-    return links[link_id], [_text(item) for item in shared]
+    return links[link_id], list(_strings(archive.open(links["sharedStrings"]))) if "sharedStrings" in links else []
+
+
+def _strings(stream: IO[bytes]) -> Iterator[str]:
+    for _, element in ElementTree.iterparse(stream):
+        if element.tag.endswith("}si"):
+            yield _text(element)
+            element.clear()
 
 
 def _rows(stream: IO[bytes], slice_no: int, slices: int) -> Iterator[tuple[int, ElementTree.Element]]:
@@ -137,8 +142,7 @@ def _rows(stream: IO[bytes], slice_no: int, slices: int) -> Iterator[tuple[int,
     for index, (chunk, only_rows) in enumerate(_chunks(stream)):
         mine = (index % slices if only_rows else 0) == slice_no
         if only_rows and not mine:
-            for stated in _ROW_START.findall(chunk):
-                number = int(stated or number + 1)
+            number = _last_row_number(chunk, number)
             continue
         parser.feed(chunk)
         parser.flush()
@@ -151,19 +155,31 @@ def _rows(stream: IO[bytes], slice_no: int, slices: int) -> Iterator[tuple[int,
     parser.close()
 
 
+def _last_row_number(chunk: bytes, before: int) -> int:
+    """Rows are counted from the last one that states its number, which is nearly always near the end."""
+    stated = _ROW_START.findall(chunk[-_TAIL_BYTES:])
+    for text in stated if any(stated) else _ROW_START.findall(chunk):
+        before = int(text or before + 1)
+    return before
+
+
 def _chunks(stream: IO[bytes]) -> Iterator[tuple[bytes, bool]]:
     """The sheet in pieces that end with a row, each marked if it holds nothing but rows."""
     rest, started = b"", False
     while more := stream.read(_CHUNK_BYTES):
         rest += more
         chunk = match.group() if (match := _THROUGH_LAST_ROW.match(rest)) else b""
-        # Inside a comment or a CDATA section, what looks like the end of a row is not one.
-        if chunk and chunk.rfind(b"<!--") <= chunk.rfind(b"-->") and chunk.rfind(b"<![") <= chunk.rfind(b"]]>"):
+        if chunk and not _ends_in_comment(chunk):
             yield chunk, started
             rest, started = rest[len(chunk) :], True
     yield rest, False
 
 
+def _ends_in_comment(chunk: bytes) -> bool:
+    """Inside a comment or a CDATA section, what looks like the end of a row is not one."""
+    return b"!" in chunk and (chunk.rfind(b"<!--") > chunk.rfind(b"-->") or chunk.rfind(b"<![") > chunk.rfind(b"]]>"))
+
+
 def _cells(row: ElementTree.Element, strings: list[str]) -> Iterator[tuple[int, str | None, bool]]:
     """A row's non-empty cells as (column number, text, is a number). An error cell has no text."""
     namespace = row.tag.removesuffix("row")

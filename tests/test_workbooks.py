@@ -161,3 +161,22 @@ def test_the_shared_workbooks_tell_one_story(spark, data_root):
 
     names = {header.column_name for header in ingestion.normalize_headers(spark, data_dir).collect()}
     assert names >= set(PANEL_COLUMNS) and all(xlsx.normalize_header(name) == name for name in names)
+
+
+def test_known_cells_of_a_shared_workbook(spark, data_root):
+    rows = ingestion.workbook_ingest(spark, str(data_root / "sf0.01")).where("file_id = 3 AND sheet_row = 2")
+    texts = ("2025-04", "Femenino", "26-35", "Lumbuscel", "Banco Xenquenta", "CC", "2024-10-30")
+    assert tuples(rows) == [(3, 2, 1003000003957, *texts, 759671.0, 42, 1.0, 1, 0, 0, 0, 0, 0.0, 0)]
+
+
+def test_only_a_file_beyond_a_tasks_fair_share_is_sliced(spark, at_scale):
+    small, large = (workbook([PANEL_COLUMNS, *samples.sheet_rows(n_rows)]) for n_rows in (1, 400))
+    slices = dict(tuples(workbooks.unpack(files_of(spark, large, *[small] * 20), ()).groupBy("file_id").count()))
+    assert slices.pop(1) > 1 and set(slices.values()) == {1}
+
+
+def test_rows_leave_a_workbook_before_its_end_is_read():
+    cut_off = workbook([["pago"], *([n] for n in range(30_000))], damage=lambda xml: xml[:-30])
+    jobs = pa.record_batch({"file_id": [1], "payload": [cut_off], "slice_no": [0], "slices": [1]})
+    first, *_, last = xlsx.unpack(["pago"], iter([jobs]))
+    assert first["error"].null_count == len(first) and "ParseError" in last["error"][-1].as_py()
