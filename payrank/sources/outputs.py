@@ -3,7 +3,7 @@
 Overwriting a folder in place leaves nothing to read if the job stops halfway. So every write goes
 to a new numbered folder, `v00000001`, `v00000002`, ..., and is finished by a marker file. Readers
 take the highest finished version, so a rerun replaces the earlier result only once it is complete.
-A version can also be an increment, which adds to the ones before it instead. Nothing is deleted;
+A version may name earlier ones that it `builds_on`. Nothing is deleted;
 `superseded` lists what may be. One writer per output is assumed.
 """
 
@@ -31,6 +31,16 @@ class Version:
     path: str
     facts: dict
 
+    @property
+    def name(self) -> str:
+        """The folder's own name, such as v00000007."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def schema(self) -> T.StructType:
+        """The columns of the table that it holds."""
+        return T.StructType.fromJson(self.facts["schema"])
+
 
 @dataclass(frozen=True)
 class Output:
@@ -60,19 +70,11 @@ class Output:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
         return version
 
-    def live_versions(self) -> list[Version]:
-        """The versions that make up the result, oldest first: the last full one and the increments since."""
-        live = []
-        for version in self.versions():
-            live.append(version)
-            if not version.facts.get("increment"):
-                break
-        return live[::-1] or [self.current()]
-
     def superseded(self) -> list[str]:
         """The folders of the finished versions that are no longer part of the result."""
-        oldest_needed = self.live_versions()[0].path
-        return [version.path for version in self.versions() if version.path < oldest_needed]
+        current, *earlier = self.versions()
+        needed = set(current.facts.get("builds_on", ()))
+        return [version.path for version in earlier if version.name not in needed]
 
     def was_published_with(self, **facts) -> bool:
         """Whether there is a current version and it records these facts."""
@@ -97,19 +99,10 @@ class Output:
         """Publish `df` as Parquet and return the stored table, which has no lineage behind it."""
         with self.publishing(schema=df.schema.jsonValue(), **facts) as version:
             df.write.parquet(version.path, partitionBy=list(partition_by) or None)
-        return self.read([version])
-
-    def append(self, df: DataFrame, **facts) -> DataFrame:
-        """Publish `df` as an increment and return just these rows as stored."""
-        return self.write(df, increment=True, **facts)
-
-    def read(self, versions: Sequence[Version] = ()) -> DataFrame:
-        """The current table, or the rows of all the given versions."""
-        versions = versions or [self.current()]
-        schema = T.StructType.fromJson(versions[0].facts["schema"])
-        table = self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-        return table if table.columns == schema.names else table.selectExpr(*map(quoted, schema.names))
-
-    def read_all(self) -> DataFrame:
-        """The rows of all live versions, for an output that is appended to."""
-        return self.read(self.live_versions())
+        return self.read(version)
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The table of the current version, or of the given one."""
+        version = version or self.current()
+        table = self.spark.read.schema(version.schema).parquet(version.path)
+        return table if table.columns == version.schema.names else table.selectExpr(*map(quoted, version.schema.names))

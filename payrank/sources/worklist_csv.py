@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from payrank.operators.ordering import number_rows
 from payrank.operators.ranking import POSITION
@@ -31,7 +30,7 @@ def export(
 def read_back(output: Output) -> DataFrame:
     """The current export in its declared schema, with each line's place in it as `list_position`."""
     version = output.current()
-    schema = T.StructType.fromJson(version.facts["schema"])
+    schema = version.schema
     place = ["_file", "_offset", "_line"]
     lines = output.spark.read.csv(version.path, schema, header=True, enforceSchema=False, mode="FAILFAST").select(
         "*",

@@ -13,7 +13,7 @@ from payrank.schema import BALANCE, CUSTOMER, LABEL, MONTH, ROW_ID
 from payrank.session import materialize
 from payrank.sources.keyed_table import KeyedTable
 from payrank.sources.outputs import Output
-from payrank.streaming.delivery import append_once, start_batches
+from payrank.streaming.delivery import start_batches, write_once
 
 _RECENT_ROWS = 3
 _PLACE = f"struct({MONTH}, {ROW_ID})"
@@ -34,7 +34,7 @@ class LiveHistory:
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.out / "customers", [CUSTOMER])
+        return KeyedTable(self.out / "customers", [CUSTOMER], bucket_by=CUSTOMER)
 
     def start(self, panel: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         rows = keyed_rows(panel).select(CUSTOMER, MONTH, ROW_ID, LABEL, BALANCE)
@@ -54,11 +54,11 @@ class LiveHistory:
         )
 
     def _absorb(self, arrived: DataFrame, batch: int) -> None:
-        log = self.out / "rows"
-        rows = append_once(log, batch, lambda: arrived)
+        log = KeyedTable(self.out / "rows", bucket_by=CUSTOMER)
+        rows = write_once(log, batch, lambda: arrived)
         parts = _as_summaries(rows)
         if self.table.exists():
-            touched = self.table.read().join(rows.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
+            touched = self.table.read(near=rows).join(rows.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
             stored = F.expr("struct(last_paid, unpaid_rows, recent[0].place AS last_row)")
             parts = parts.unionByName(touched.withColumn("stored", stored).drop("unpaid_rows"))
         self.table.upsert(_with_unpaid_rows(materialize(_merge(parts)), rows, log), batch=batch)
@@ -91,8 +91,8 @@ def _merge(parts: DataFrame) -> DataFrame:
     return totals.join(latest.groupBy(CUSTOMER).agg(newest_first.alias("recent")), CUSTOMER)
 
 
-def _with_unpaid_rows(merged: DataFrame, rows: DataFrame, log: Output) -> DataFrame:
-    """Count the rows after each customer's last payment, reading the log only for late payments."""
+def _with_unpaid_rows(merged: DataFrame, rows: DataFrame, log: KeyedTable) -> DataFrame:
+    """Count the rows after each customer's last payment, reading the log only for the buckets of late payers."""
     moved = "NOT last_paid <=> stored.last_paid"
     payers = merged.where("last_paid IS NOT NULL").selectExpr(
         CUSTOMER,
@@ -108,7 +108,7 @@ def _with_unpaid_rows(merged: DataFrame, rows: DataFrame, log: Output) -> DataFr
 
     unpaid = after_payment(rows, payers.where("NOT is_late"))
     if not (late := payers.where("is_late")).isEmpty():
-        unpaid = unpaid.unionByName(after_payment(log.read_all(), late))
+        unpaid = unpaid.unionByName(after_payment(log.read(near=late), late))
     counted = unpaid.groupBy(CUSTOMER).agg(F.count("*").alias("counted"))
     unpaid_rows = f"if(last_paid IS NULL, n_rows, coalesce(counted, 0) + if({moved}, 0, stored.unpaid_rows))"
     joined = merged.join(counted, CUSTOMER, "left")

@@ -9,13 +9,20 @@ however late it comes.
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from payrank.sources.keyed_table import KeyedTable
 from payrank.sources.outputs import Output
 
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveJob(Protocol):
     """A streaming job with a stored result."""
@@ -41,10 +48,18 @@ def run(job: LiveJob, arriving: DataFrame, every: str | None = None) -> DataFram
 
 def triggered(stream: DataFrame, checkpoint: Output, every: str | None) -> DataStreamWriter:
     """A writer that runs at an interval such as '1 minute', or without one until it has caught up."""
+    _keep_state_on_disk(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", checkpoint.folder).trigger(**trigger)
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Without a watermark state only grows, so it goes to RocksDB unless the session has chosen for itself."""
+    for key, value in _STATE_STORE.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], result: Output, every: str | None
 ) -> StreamingQuery:
@@ -68,9 +83,9 @@ def start_upserts(stream: DataFrame, table: KeyedTable, every: str | None) -> St
     return start_batches(stream, lambda changed, batch: table.upsert(changed, batch=batch), table.output, every)
 
 
-def append_once(output: Output, batch: int, build: Callable[[], DataFrame]) -> DataFrame:
-    """Append a batch's rows unless an earlier attempt did, and return them as stored."""
-    return output.read() if output.was_published_with(batch=batch) else output.append(build(), batch=batch)
+def write_once(table: KeyedTable, batch: int, build: Callable[[], DataFrame]) -> DataFrame:
+    """Add a batch's rows to a table unless an earlier attempt did, and return them as stored."""
+    return table.last_change() if table.output.was_published_with(batch=batch) else table.upsert(build(), batch=batch)
 
 
 def fold(output: Output, batch: int, increments: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> None:

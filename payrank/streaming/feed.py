@@ -22,7 +22,15 @@ from payrank.operators.reshaping import spread_lines
 from payrank.schema import BALANCE, CUSTOMER, LABEL, MONTH, PROBABILITY, TEXT_COLUMNS
 from payrank.sources.keyed_table import KeyedTable
 from payrank.sources.outputs import Output
-from payrank.streaming.delivery import fold, is_first_seen, start_batches, start_upserts, triggered, with_arrival
+from payrank.streaming.delivery import (
+    fold,
+    is_first_seen,
+    start_batches,
+    start_upserts,
+    triggered,
+    with_arrival,
+    write_once,
+)
 
 
 @dataclass(frozen=True)
@@ -69,10 +77,11 @@ class LiveRates:
         return (self.out / "rates").read().where("n_rows > 0").withColumn("pay_rate", pay_rate())
 
     def _apply(self, messages: DataFrame, batch: int) -> None:
-        versions = KeyedTable(self.out / "versions", PANEL_KEY)
-        if not versions.output.was_published_with(batch=batch):
-            known = versions.read().drop("replaced") if versions.exists() else messages.limit(0)
-            versions.upsert(newer_messages(messages, known), batch=batch)
+        versions = KeyedTable(self.out / "versions", PANEL_KEY, bucket_by=CUSTOMER)
+
+        def newer() -> DataFrame:
+            known = versions.read(near=messages).drop("replaced") if versions.exists() else messages.limit(0)
+            return newer_messages(messages, known)
 
         def counted(prefix: str, sign: str) -> dict[str, str]:
             return {
@@ -82,7 +91,7 @@ class LiveRates:
                 "payers": f"if({prefix}{LABEL} = 1, {sign}, 0)",
             }
 
-        changes = versions.output.read()
+        changes = write_once(versions, batch, newer)
         increments = spread_lines(changes, [counted("", "1L"), counted("replaced.", "-1L")], keep=[MONTH])
         sums = [F.sum(name).alias(name) for name in ("n_rows", "labelled", "payers")]
         fold(self.out / "rates", batch, increments.where("banco IS NOT NULL"), [MONTH, "banco"], sums)
@@ -106,10 +115,10 @@ class LiveScores:
         return [start_batches(messages, self._append, self.out / "scores", every)]
 
     def result(self) -> DataFrame:
-        return (self.out / "scores").read_all()
+        return KeyedTable(self.out / "scores").read()
 
     def _append(self, messages: DataFrame, batch: int) -> None:
-        (self.out / "scores").append(messages.where("is_new").drop("is_new"), batch=batch)
+        KeyedTable(self.out / "scores").upsert(messages.where("is_new").drop("is_new"), batch=batch)
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from payrank.schema import BALANCE, CUSTOMER, LABEL
 from payrank.session import materialize
 from payrank.sources import workbooks
+from payrank.sources.keyed_table import KeyedTable
 from payrank.sources.outputs import Output
-from payrank.streaming.delivery import append_once, start_batches
+from payrank.streaming.delivery import start_batches, write_once
 
 
 @dataclass(frozen=True)
@@ -24,20 +25,23 @@ class LiveWorkbooks:
 
     def result(self) -> DataFrame:
         """Per file: its status and what was landed from it."""
-        return (self.out / "receipts").read_all()
+        return self._log("receipts").read()
 
     def landed(self) -> DataFrame:
-        return (self.out / "landed").read_all()
+        return self._log("landed").read()
 
     def quarantine(self) -> DataFrame:
-        return (self.out / "quarantine").read_all()
+        return self._log("quarantine").read()
+
+    def _log(self, name: str) -> KeyedTable:
+        return KeyedTable(self.out / name)
 
     def _land(self, files: DataFrame, batch: int) -> None:
         unpacked = materialize(workbooks.unpack(files))
         verdicts = materialize(workbooks.file_verdicts(unpacked))
-        append_once(self.out / "quarantine", batch, lambda: workbooks.rejected_files(files, verdicts))
-        rows = append_once(self.out / "landed", batch, lambda: workbooks.panel_rows(unpacked, verdicts))
-        (self.out / "receipts").append(_receipts(rows, verdicts), batch=batch)
+        write_once(self._log("quarantine"), batch, lambda: workbooks.rejected_files(files, verdicts))
+        rows = write_once(self._log("landed"), batch, lambda: workbooks.panel_rows(unpacked, verdicts))
+        self._log("receipts").upsert(_receipts(rows, verdicts), batch=batch)
 
 
 def _receipts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from payrank.models.linear import LinearModel
 from payrank.plans.ingestion import land_workbooks
 from payrank.schema import PANEL_COLUMNS
 from payrank.sources import files
+from payrank.sources.outputs import Output
 from payrank.sources.tables import load, read_stream
 from payrank.streaming.customers import LiveHistory
 from payrank.streaming.delivery import run
@@ -23,7 +24,7 @@ def data_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def rough_ride(spark, tmp_path, monkeypatch):
+def rough_ride(spark, tmp_path, monkeypatch, at_scale):
     """Feed rows to a job in four micro-batches, stopping it right after each write of the second."""
 
     def ride(job, table: str, rows: list[dict]):
@@ -63,6 +64,17 @@ def test_panel_upserts(rough_ride, out, data_dir):
     assert sorted(row.feed_id for row in job.quarantine().collect()) == sorted(r["feed_id"] for r in unusable)
 
 
+def test_state_is_kept_in_rocksdb_unless_the_session_chose_a_store(spark, tmp_path, data_dir):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    for name, suffix in (("default", "changelog"), ("chosen", "delta")):
+        session = spark.newSession()
+        if name == "chosen":
+            session.conf.set("spark.sql.streaming.stateStore.providerClass", on_heap)
+        feed = read_stream(session, f"{data_dir}/panel_feed.parquet", "panel_feed")
+        run(DailyQuality(Output(session, str(tmp_path / name))), feed)
+        assert any((tmp_path / name).rglob(f"state/*/*/1.{suffix}"))
+
+
 def test_rates_take_back_corrected_figures(rough_ride, out, data_dir):
     assert_as_stated(rough_ride(LiveRates(out), "panel_feed", samples.feed_rows()), "stream_rate_by_period", data_dir)
 
