@@ -130,14 +130,14 @@ def describe_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def outliers(df: DataFrame, known: Quartiles, reach: float = 1.5) -> DataFrame:
-    """Values that lie more than `reach` interquartile ranges outside the quartiles in `known`."""
+def outliers(df: DataFrame, known: Quartiles, reach: float = 1.5, weight: str = "1") -> DataFrame:
+    """Values more than `reach` interquartile ranges outside the quartiles in `known`; a row counts `weight` times."""
 
     def figures(name: str) -> dict[str, str]:
         q1, _, q3 = map(double_literal, known[name])
         margin = f"{double_literal(reach)} * ({q3} - {q1})"
         low, high = f"{q1} - {margin}", f"{q3} + {margin}"
-        beyond = f"count_if({quoted(name)} < {low} OR {quoted(name)} > {high})"
+        beyond = f"coalesce(sum(if({quoted(name)} < {low} OR {quoted(name)} > {high}, {weight}, 0)), 0)"
         return {"q1": q1, "q3": q3, "low_fence": low, "high_fence": high, "outliers": beyond}
 
     return per_column(null_non_finite(df), list(known), figures)

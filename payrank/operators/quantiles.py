@@ -9,9 +9,9 @@ values settles its ranks at once. Only the histograms, whose size is fixed, are
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from payrank.functions.sql import quoted
 
 _FIRST_BINS_PER_DOUBLING = 16
 _ZOOM_BINS = 2048
+_WEIGHT = "_weight"
 
 
 class _Bin(NamedTuple):
@@ -36,8 +37,25 @@ class _Range(NamedTuple):
     high: float
 
 
+def order_statistics(
+    df: DataFrame, columns: Sequence[str], ranks_of: Callable[[int], Iterable[int]], weight: str = "1"
+) -> dict[str, tuple[int, list[float]]]:
+    """For each column that has finite values: their number n, and the values at `ranks_of(n)`, counted from 0.
+
+    A row counts as often as the SQL expression `weight` says.
+    """
+    values = [f"double({quoted(column)})" for column in columns]
+    weighted = df.withColumn(_WEIGHT, F.expr(weight))
+    coarse = _histograms(weighted, values, magnitude_bin("value", _FIRST_BINS_PER_DOUBLING))
+    histograms = {column: bins for column, bins in zip(columns, coarse, strict=True) if bins}
+    counts = {column: sum(b.n_rows for b in bins) for column, bins in histograms.items()}
+    searches = {(column, rank): (histograms[column], rank) for column, n in counts.items() for rank in ranks_of(n)}
+    found = _values_at_ranks(weighted, searches)
+    return {column: (n, [found[column, rank] for rank in ranks_of(n)]) for column, n in counts.items()}
+
+
 def percentiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[float]
+    df: DataFrame, columns: Sequence[str], percents: Sequence[float], weight: str = "1"
 ) -> dict[str, list[float | None]]:
     """For each column, the values at positions `percent * (n - 1) / 100` of its n finite values.
 
@@ -45,30 +63,19 @@ def percentiles(
     """
     if not all(0 <= percent <= 100 for percent in percents):
         raise ValueError(f"percents must lie between 0 and 100, got {list(percents)}")
-    values = [f"double({quoted(column)})" for column in columns]
-    coarse = _histograms(df, values, magnitude_bin("value", _FIRST_BINS_PER_DOUBLING))
-    histograms = dict(zip(columns, coarse, strict=True))
-
-    positions = {
-        column: [Fraction(str(percent)) * (sum(b.n_rows for b in bins) - 1) / 100 for percent in percents]
-        for column, bins in histograms.items()
-        if bins
-    }
-    searches = {
-        (column, rank): (histograms[column], rank)
-        for column, wanted in positions.items()
-        for position in wanted
-        for rank in (math.floor(position), math.ceil(position))
-    }
-    found = _values_at_ranks(df, searches)
-
-    def interpolate(column: str, position: Fraction) -> float:
-        low = Fraction(found[column, math.floor(position)])
-        high = Fraction(found[column, math.ceil(position)])
-        return float(low + (position % 1) * (high - low))
-
-    absent = [None] * len(percents)
-    return {c: [interpolate(c, p) for p in positions[c]] if c in positions else absent for c in columns}
+
+    def positions(n: int) -> list[Fraction]:
+        return [Fraction(str(percent)) * (n - 1) / 100 for percent in percents]
+
+    def neighbours(n: int) -> list[int]:
+        return [rank for position in positions(n) for rank in (math.floor(position), math.ceil(position))]
+
+    def interpolated(n: int, values: list[float]) -> list[float]:
+        spans = zip(positions(n), batched(map(Fraction, values), 2), strict=True)
+        return [float(low + (position % 1) * (high - low)) for position, (low, high) in spans]
+
+    found = order_statistics(df, columns, neighbours, weight)
+    return {column: interpolated(*found[column]) if column in found else [None] * len(percents) for column in columns}
 
 
 def percentile(df: DataFrame, column: str, percent: float) -> float | None:
@@ -112,11 +119,11 @@ def _zoom(df: DataFrame, spans: list[_Range]) -> dict[_Range, list[_Bin]]:
 def _histograms(df: DataFrame, values: Sequence[str], bin_of: str) -> list[list[_Bin]]:
     """The ascending, non-empty bins of each value expression."""
     rows = (
-        df.selectExpr(f"posexplode(array({', '.join(values)})) AS (series, value)")
+        df.selectExpr(_WEIGHT, f"posexplode(array({', '.join(values)})) AS (series, value)")
         .where("abs(value) < double('Infinity')")
-        .selectExpr("series", "value", f"{bin_of} AS bin")
+        .withColumn("bin", F.expr(bin_of))
         .groupBy("series", "bin")
-        .agg(*map(F.expr, ("min(value)", "max(value)", "count(*)")))
+        .agg(*map(F.expr, ("min(value)", "max(value)", f"sum({_WEIGHT})")))
         .collect()
     )
     bins = defaultdict(list)

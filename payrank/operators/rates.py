@@ -17,9 +17,20 @@ def pay_rates(df: DataFrame, groups: Sequence[str]) -> DataFrame:
     return df.groupBy(*groups).agg(*outcome_counts()).withColumn("pay_rate", pay_rate())
 
 
+def summed_rates(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """`pay_rates` of a table that holds n_rows, labelled and payers for finer groups."""
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "labelled", "payers"))
+    return counts.groupBy(*groups).agg(*sums).withColumn("pay_rate", pay_rate())
+
+
 def category_rates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The payment rate of every non-null value of the text or date columns, ranked within each."""
     as_text = {name: F.col(name).cast("string") for name in columns}
     cells = melt(df.where(is_labelled()).withColumns(as_text), columns, keep=[LABEL])
-    rates = pay_rates(cells.where("category IS NOT NULL"), ["column_name", "category"]).drop("labelled")
-    return number_rows(materialize(rates), ["column_name"], [-F.col("pay_rate"), "category"], "rate_rank")
+    return rank_rates(pay_rates(cells.where("category IS NOT NULL"), ["column_name", "category"]))
+
+
+def rank_rates(rates: DataFrame) -> DataFrame:
+    """Number each column's categories from the highest payment rate down."""
+    stored = materialize(rates.drop("labelled"))
+    return number_rows(stored, ["column_name"], [-F.col("pay_rate"), "category"], "rate_rank")

@@ -5,25 +5,29 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from payrank.functions.dates import parse_day
 from payrank.operators import profiling
 from payrank.operators.cleaning import with_debt_age, with_month
 from payrank.operators.correlation import correlation_matrix
-from payrank.operators.rates import category_rates, pay_rates
+from payrank.operators.frequencies import Frequencies
+from payrank.operators.rates import category_rates, pay_rates, rank_rates, summed_rates
 from payrank.schema import (
     AMOUNTS,
+    CUSTOMER,
     DEBT_AGE,
     DEBT_START,
     LABEL,
     MEASURES,
     MONTH,
-    PANEL_COLUMNS,
     PANEL_TYPES,
+    ROW_ID,
     TEXT_COLUMNS,
     columns_of_kind,
     require_columns,
 )
-from payrank.session import concurrently, materialize
+from payrank.session import concurrently
 from payrank.settings import AS_OF
 from payrank.sources.outputs import Output
 
@@ -50,29 +54,30 @@ def rates_by_category(panel: DataFrame) -> DataFrame:
 
 
 def explore(panel: DataFrame, out: Output, as_of: date = AS_OF) -> DataFrame:
-    """Publish the tables behind every chart of the exploration, and an `overview` with a line per column."""
+    """Publish the tables behind every chart of the exploration, and an `overview` with a line per column.
+
+    Columns beyond the standard ones are profiled too. The panel is read twice: once to count every
+    value, and once for the correlations. All other tables are derived from the counts.
+    """
     require_columns(panel, PANEL_TYPES, "the panel")
-    raw = panel.selectExpr(*PANEL_COLUMNS)
+    raw = panel.drop(ROW_ID)
     aged = with_debt_age(raw.withColumn("_as_written", F.col(DEBT_START)), as_of)
     table = aged.withColumn(DEBT_START, F.col("_as_written")).drop("_as_written")
-    texts = columns_of_kind(raw, "text")
+    texts, numbers = columns_of_kind(table, "text"), columns_of_kind(table, "numeric", exclude=[CUSTOMER])
 
-    quartiles, counts = concurrently(
-        out.spark,
-        lambda: profiling.quartiles(table, NUMERIC_COLUMNS),
-        lambda: materialize(profiling.value_counts(raw.select(texts))),
-    )
+    frequencies = Frequencies.count(table, out / "frequencies")
+    quartiles = frequencies.quartiles(numbers)
     reports = {
-        "duplicates": lambda: profiling.duplicates(table),
-        "correlations": lambda: correlation_matrix(table, NUMERIC_COLUMNS),
-        "rate_by_category": lambda: rates_by_category(raw),
-        "rate_by_month": lambda: monthly_rates(raw),
-        "shape": lambda: profiling.shape(raw),
-        "nulls": lambda: profiling.nulls(table),
-        "numeric_summary": lambda: profiling.describe_numbers(table, quartiles),
-        "outliers": lambda: profiling.outliers(table, {name: quartiles[name] for name in OUTLIER_COLUMNS}),
-        "text_summary": lambda: profiling.describe_text(counts, texts),
-        "top_values": lambda: profiling.top_values(counts),
+        "correlations": lambda: correlation_matrix(table, numbers),
+        "rate_by_category": lambda: rank_rates(_category_outcomes(frequencies.outcomes([*texts, MONTH, DEBT_START]))),
+        "rate_by_month": lambda: _month_rates(frequencies.outcomes([MONTH]), table.schema[MONTH].dataType),
+        "numeric_summary": lambda: frequencies.describe_numbers(quartiles),
+        "duplicates": frequencies.duplicates,
+        "shape": lambda: frequencies.shape(raw.columns),
+        "nulls": frequencies.nulls,
+        "outliers": lambda: frequencies.outliers({name: quartiles[name] for name in OUTLIER_COLUMNS}),
+        "text_summary": lambda: profiling.describe_text(frequencies.value_counts(), frequencies.non_numeric),
+        "top_values": lambda: profiling.top_values(frequencies.value_counts()),
     }
 
     def publish(name: str) -> DataFrame:
@@ -82,6 +87,23 @@ def explore(panel: DataFrame, out: Output, as_of: date = AS_OF) -> DataFrame:
     return (out / "overview").write(_overview(dict(zip(reports, written, strict=True))))
 
 
+def _category_outcomes(outcomes: DataFrame) -> DataFrame:
+    """The outcome counts of raw values, regrouped as `rates_by_category` groups them."""
+    column, value = F.col("column_name"), F.col("category")
+    category = (
+        F.when(column == DEBT_START, parse_day("category").cast("string"))
+        .when(column == "genero", F.coalesce(value, F.lit(UNKNOWN_GENDER)))
+        .otherwise(value)
+    )
+    known = outcomes.withColumn("category", category).where("category IS NOT NULL AND labelled > 0")
+    return summed_rates(known.withColumn("n_rows", F.col("labelled")), ["column_name", "category"])
+
+
+def _month_rates(outcomes: DataFrame, month_type: DataType) -> DataFrame:
+    months = with_month(outcomes.withColumn(MONTH, F.col("category").try_cast(month_type)))
+    return summed_rates(months.where(F.isnotnull(MONTH)), [MONTH])
+
+
 def _overview(reports: dict[str, DataFrame]) -> DataFrame:
     with_label = reports["correlations"].where(f"column_b = '{LABEL}' AND column_a != '{LABEL}'")
     parts = [

@@ -49,18 +49,35 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, out):
 
 
 def test_upserts_overlay_each_other_and_are_compacted(spark, out):
-    table, expected = KeyedTable(out, ["id"], max_changes=2), {}
+    table, expected = KeyedTable(out, ["id"], max_layers=3), {}
     for step in range(6):
         table.upsert(spark.range(step, step + 3).selectExpr("id", f"{step} AS step"))
         expected |= dict.fromkeys(range(step, step + 3), step)
         assert sorted(tuples(table.read())) == sorted(expected.items())
-    assert (len(out.live_versions()), len(out.superseded())) == (2, 6)
+    assert (len(table.stacks()[0]), len(out.superseded())) == (2, 6)
 
 
-def test_appended_versions_are_never_superseded(spark, out):
+def test_a_log_keeps_every_row_in_a_bounded_number_of_layers(spark, out):
+    log = KeyedTable(out, max_layers=3)
     for _ in range(3):
-        out.append(spark.range(2))
-    assert out.read_all().count() == 6 and out.superseded() == []
+        log.upsert(spark.range(2))
+    assert log.read().count() == 6 and out.superseded() == []
+    log.upsert(spark.range(2))
+    assert log.read().count() == 8 and [layer.n_rows for layer in log.stacks()[0]] == [6, 2]
+
+
+def test_many_small_upserts_read_and_rewrite_only_what_they_touch(spark, out):
+    table = KeyedTable(out, ["id"], bucket_by="id", max_layers=8)
+    table.replace(spark.range(4000).selectExpr("id", "-1 AS step"))
+    seeded = table.stacks()
+    for step in range(40):
+        change = spark.range(7, 8, numPartitions=1).selectExpr("id", f"{step} AS step")
+        table.upsert(change)
+
+    (touched,) = (bucket for bucket, stack in table.stacks().items() if stack != seeded[bucket])
+    assert len(seeded) == 8 and len(table.stacks()[touched]) <= 8 and table.stacks()[touched][0] == seeded[touched][0]
+    assert {Path(path).parent.name for path in table.read(near=change).inputFiles()} == {f"bucket_no={touched}"}
+    assert table.read().count() == 4000 and tuples(table.read(near=change).where("step >= 0")) == [(7, 39)]
 
 
 def test_the_cleaned_table_is_stored_in_history_order(panel, out, many_files):
@@ -139,13 +156,23 @@ def test_deliveries_in_any_order_equal_a_full_rebuild_and_repeats_change_nothing
     assert touched.count() < stepwise.history.read().count()
 
     at_once.merge(feed)
-    assert at_once.panel.output.read().isEmpty()
+    assert at_once.panel.last_change().isEmpty()
     assert {row.problem for row in at_once.quarantine.read().collect()} == {"no_id", "bad_month"}
     assert_same_rows(tuples(at_once.quarantine.read()), tuples(stepwise.quarantine.read()))
 
 
-def test_the_exploration_publishes_every_table(panel, out):
-    exploration.explore(panel, out)
+def test_the_exploration_publishes_every_table_from_two_scans(spark, panel, out):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    exploration.explore(panel.mapInArrow(counted, panel.schema), out)
+    assert rows_read.value == 2 * len(samples.panel_rows())
+    assert_same_rows(tuples((out / "rate_by_category").read()), tuples(exploration.rates_by_category(panel)))
+    assert_same_rows(tuples((out / "rate_by_month").read()), tuples(exploration.monthly_rates(panel)))
     sizes = {"shape": 18, "numeric_summary": 11, "text_summary": 7, "correlations": 121, "rate_by_month": 8}
     assert {name: (out / name).read().count() for name in sizes} == sizes
     assert not (out / "top_values").read().isEmpty() and not (out / "rate_by_category").read().isEmpty()
