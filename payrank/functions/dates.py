@@ -1,16 +1,20 @@
 """Months, debt dates and ages. Text that is not exactly in a known form gives null."""
 
+import re
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payrank.functions.sql import quoted
+from payrank.functions.sql import quoted, text_literal
 
 # `\z` rather than `$`, which would let a trailing line end through. There is no year 0000.
 _MONTH = r"^(?!0000)[0-9]{4}-(?:0?[1-9]|1[0-2])\z"
 _COMPACT_MONTH = r"^(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])\z"
 _DAY = r"^(?!0000)[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_MONTH_KEY = r"^[0-9]{4}(?:-0?[1-9]|0[1-9]|-?1[0-2])\z"
+_TIME_OF_DAY = r"(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+_FIELDS = ("YYYY", "MM", "DD")
 
 
 def parse_month(column: str, compact: bool = False) -> Column:
@@ -30,6 +34,25 @@ def parse_day(column: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{_DAY}', {day}, NULL)")
 
 
+def parse_day_as(column: str, date_format: str) -> Column:
+    """A real date written exactly in a format of YYYY, MM, DD and separators; a time of day after it is ignored."""
+    pieces = re.split(f"({'|'.join(_FIELDS)})", date_format)
+    if sorted(pieces[1::2]) != sorted(_FIELDS):
+        raise ValueError(f"a date format has YYYY, MM and DD once each, got {date_format!r}")
+    shape = "".join(f"[0-9]{{{len(piece)}}}" if piece in _FIELDS else re.escape(piece) for piece in pieces)
+    text, pattern = quoted(column), text_literal(rf"^{shape}{_TIME_OF_DAY}\z")
+    year, month, day = (f"substr({text}, {date_format.index(field) + 1}, {len(field)})" for field in _FIELDS)
+    parsed = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
+    return F.expr(f"if({text} RLIKE {pattern} AND {year} != '0000', {parsed}, NULL)")
+
+
+def parse_month_key(column: str) -> Column:
+    """A month written YYYY-MM, YYYY-M or YYYYMM as the integer YYYYMM. It is no date, so any year will do."""
+    text = quoted(column)
+    key = f"int(substr({text}, 1, 4)) * 100 + abs(int(substr({text}, 5)))"
+    return F.expr(f"if({text} RLIKE r'{_MONTH_KEY}', {key}, NULL)")
+
+
 def age_in_days(column: str, as_of: date) -> Column:
     """Days from a date to `as_of`: 0 for a later date, null for none."""
     day = quoted(column)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrank.functions.dates import first_day_after, month_key
+from payrank.functions.dates import first_day_after, month_key, parse_month_key
 from payrank.functions.outcomes import outcome_counts, pay_rate
 from payrank.operators.reshaping import summary_lines
-from payrank.schema import CUSTOMER, MONTH, SPLIT
+from payrank.schema import CUSTOMER, MONTH, SPLIT, columns_of_kind
 from payrank.settings import Cutoffs
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
@@ -43,9 +43,10 @@ def part(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(f"{SPLIT} = '{split}'")
 
 
-def with_period_keys(dated: DataFrame) -> DataFrame:
-    """Add the month as YYYYMM, as a number and as text, dropping the rows that have no month."""
-    keyed = dated.where(F.isnotnull(MONTH)).withColumn("mes_int", month_key(MONTH))
+def with_period_keys(rows: DataFrame) -> DataFrame:
+    """Add the month, a date or text, as the number and the text YYYYMM, dropping the rows that have no month."""
+    key = parse_month_key(MONTH) if MONTH in columns_of_kind(rows, "text") else month_key(MONTH)
+    keyed = rows.withColumn("mes_int", key).where("mes_int IS NOT NULL")
     return keyed.withColumn("mes_str", F.expr("lpad(string(mes_int), 6, '0')"))
 
 

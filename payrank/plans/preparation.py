@@ -1,11 +1,13 @@
 """Storing the cleaned panel, its features and its time splits."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrank.operators.cleaning import clean, with_month
+from payrank.operators.debt_dates import infer_debt_dates
 from payrank.operators.features import build_features
 from payrank.operators.splitting import with_period_keys, with_split
 from payrank.schema import CUSTOMER, MONTH, ROW_ID, SPLIT, TABLE_TYPES, require_columns
@@ -13,12 +15,15 @@ from payrank.settings import AS_OF, Cutoffs
 from payrank.sources.outputs import Output
 
 
-def store_cleaned(panel: DataFrame, out: Output, as_of: date = AS_OF) -> DataFrame:
+def store_cleaned(panel: DataFrame, out: Output, as_of: date = AS_OF, date_formats: Sequence[str] = ()) -> DataFrame:
     """Publish `cleaned`, with each customer's rows in history order across files in name order.
 
     The shuffle is by range rather than by customer, so a huge customer spans several tasks.
+    With `date_formats`, debt dates are read in those, and stored with their text and format.
     """
     require_columns(panel, TABLE_TYPES["debt_panel"], "the panel")
+    if date_formats:
+        panel = infer_debt_dates(panel, date_formats)
     # Only the month is parsed ahead of the sort, because a range shuffle reads its input twice.
     ordered = with_month(panel).orderBy(CUSTOMER, F.asc_nulls_last(MONTH), ROW_ID)
     return (out / "cleaned").write(clean(ordered, as_of))

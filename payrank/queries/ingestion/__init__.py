@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payrank.operators import cleaning
-from payrank.operators.features import with_calendar
 from payrank.operators.keys import PANEL_KEY, audit_keys
 from payrank.operators.splitting import with_period_keys
 from payrank.plans.ingestion import land_text_export, land_workbooks
@@ -46,8 +45,9 @@ def narrow_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sortable month keys for the export's lines that have a month in any known spelling."""
-    dated = cleaning.with_month(load(spark, data_dir, "panel_text"), compact=True)
-    return with_calendar(with_period_keys(dated)).select("line_id", "mes_int", "mes_str", "mes_numero", "trimestre")
+    return with_period_keys(load(spark, data_dir, "panel_text")).selectExpr(
+        "line_id", "mes_int", "mes_str", "mes_int % 100 AS mes_numero", "int((mes_numero + 2) DIV 3) AS trimestre"
+    )
 
 
 def panel_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

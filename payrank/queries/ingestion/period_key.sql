@@ -5,4 +5,4 @@ SELECT
     mes_int % 100 AS mes_numero,
     (mes_numero + 2) // 3 AS trimestre
 FROM panel_text
-WHERE regexp_full_match(mes, '[0-9]{4}(-0?[1-9]|0[1-9]|-?1[0-2])') AND mes[1:4] != '0000'
+WHERE regexp_full_match(mes, '[0-9]{4}(-0?[1-9]|0[1-9]|-?1[0-2])')

@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrank.functions.bands import ARREARS_BANDS, BALANCE_BANDS, DEBT_AGE_BANDS
+from payrank.functions.dates import parse_day_as
 from payrank.functions.numbers import parse_double, parse_integer
 from payrank.functions.sql import text_literal
 from payrank.operators.cleaning import clean, narrow_flags, with_month
+from payrank.operators.debt_dates import infer_debt_dates
 from payrank.operators.features import build_features, with_business_features, with_missing_flags
+from payrank.operators.splitting import with_period_keys
 from payrank.schema import SchemaError, columns_of_kind
 from payrank.session import small_table
 from payrank.settings import Cutoffs
-from tests.support import column, panel_of
+from tests.support import column, panel_of, tuples
 
 
 def applied(spark, expression, cases: dict, kind: str = "string", name: str = "cell") -> dict:
@@ -134,3 +137,26 @@ def test_every_schema_problem_is_named_at_once(spark):
 def test_impossible_cutoffs_are_refused(months):
     with pytest.raises(ValueError):
         Cutoffs(*months)
+
+
+def test_a_period_key_may_have_any_year(spark):
+    keyed = with_period_keys(small_table(spark, [("0000-01",), ("000012",), ("2025-7",), ("20257",)], "mes string"))
+    assert tuples(keyed.drop("mes")) == [(1, "000001"), (12, "000012"), (202507, "202507")]
+
+
+def test_a_date_format_reads_only_real_dates_written_exactly_so(spark):
+    cases = {"29.02.2024": date(2024, 2, 29), "01.01.0001 23:59:59": date(1, 1, 1)}
+    cases |= dict.fromkeys(["29.02.2025", "01.01.0000", "1.02.2024", "01x02x2024", "01.02.2024\n", "", None])
+    assert applied(spark, parse_day_as("cell", "DD.MM.YYYY"), cases) == cases
+    with pytest.raises(ValueError, match="YYYY, MM and DD once each"):
+        parse_day_as("cell", "DD/MM/YY")
+
+
+def test_each_lenders_other_dates_decide_an_ambiguous_one(spark, at_scale):
+    written = [("A", "03/04/2025"), ("A", "25/04/2025"), ("A", "25/04/2025"), ("A", "04/26/2025")]
+    written += [(None, "03/04/2025"), ("B", "x")]
+    panel = panel_of(spark, [{"banco": lender, "antiguedad_deuda": text} for lender, text in written])
+    read = infer_debt_dates(panel, ["MM/DD/YYYY", "DD/MM/YYYY"])
+    days = [(4, 3), (4, 25), (4, 25), (4, 26), (3, 4)]
+    assert column(read, "antiguedad_deuda") == [*(date(2025, *day) for day in days), None]
+    assert column(read, "date_format") == ["DD/MM/YYYY"] * 3 + ["MM/DD/YYYY"] * 2 + [None]
