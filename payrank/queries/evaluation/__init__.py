@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrank.functions.numbers import is_finite
+from payrank.models.calibration import Calibration
 from payrank.operators import curves, ranking, thresholds
 from payrank.operators.cleaning import fill_categories, with_month
 from payrank.operators.encoding import TARGET_COLUMNS
@@ -87,3 +89,11 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_threshold_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the threshold tuned on validation does better on test than flagging the top tenth."""
     return compare_rules(score_log(spark, data_dir, VALIDATION), score_log(spark, data_dir, TEST), MAIN_SCORE)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test months' main scores as real probabilities, by a saved mapping learned on the validation month."""
+    output = fresh_output(spark) / "calibration"
+    Calibration.fit(score_log(spark, data_dir, VALIDATION), MAIN_SCORE).publish(output)
+    test = score_log(spark, data_dir, TEST).where(is_finite(MAIN_SCORE)).drop(BASE_SCORE)
+    return Calibration.load(output).apply(test, MAIN_SCORE)
