@@ -1,35 +1,39 @@
-"""MLlib's gradient-boosted trees, stopped early on validation AUC.
+"""Gradient boosting with MLlib's trees, stopped early on validation AUC.
 
-MLlib can only stop at the first tree that fails to lower the validation loss. Waiting a number of
-trees for a better AUC is therefore decided after the fit: growing prefixes of the ensemble are
-measured until the wait runs out, and the model is cut at the best one.
+MLlib's own boosting can neither wait for a better AUC nor resume a fit. So each round asks MLlib for one
+regression tree, fitted to the Newton step of the logistic loss (Friedman, Hastie and Tibshirani, 2000),
+and the kept trees are put together as an MLlib model. No tree is fitted twice, or after the stop.
 """
 
 import logging
 import math
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.functions.outcomes import is_labelled
-from payrank.models.examples import lay_out, require_both_classes, weighted, with_vector
+from payrank.models.examples import TARGET, VECTOR, WEIGHT, lay_out, require_both_classes, weighted, with_vector
 from payrank.operators.curves import roc_auc
+from payrank.operators.oversampling import ClassCounts
 from payrank.schema import LABEL, PROBABILITY
-from payrank.session import materialize, small_table
+from payrank.session import cached, materialize, small_table
 from payrank.settings import Boosting
 from payrank.sources import files
 
 log = logging.getLogger(__name__)
 
-_PREFIXES_PER_PASS = 75
+Tree = DecisionTreeRegressionModel
+
+# A floor under the loss's curvature keeps the step for a row that is confidently wrong within bounds.
+_MIN_CURVATURE = 0.01
 _TRACE = "round_no int, validation_rows bigint, validation_auc double, rounds_since_best int, is_best boolean"
 
 
@@ -52,30 +56,36 @@ class BoostedModel:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, validation: DataFrame, columns: Sequence[str], settings: Boosting = Boosting()
+        cls,
+        train: DataFrame,
+        validation: DataFrame,
+        columns: Sequence[str],
+        settings: Boosting = Boosting(),
+        counts: ClassCounts | None = None,
     ) -> "BoostedModel":
-        """Fit on unscaled features, with payers weighing as much in total as non-payers."""
-        n_held_out = sum(require_both_classes(validation, "early stopping on the validation set"))
-        counts = require_both_classes(train, "the train set")
+        """Fit on unscaled features, with payers weighing as much in total as non-payers.
+
+        `counts` are the class counts of `train`, if they are known already.
+        """
+        n_held_out = sum(require_both_classes(ClassCounts.of(validation), "early stopping on the validation set"))
+        counts = require_both_classes(counts or ClassCounts.of(train), "the train set")
         examples = lay_out(weighted(train, (1.0, counts.non_payers / counts.payers)), sum(counts))
-        rows = materialize(with_vector(examples, columns).select("features", "label", "weight"))
-        held_out = with_vector(lay_out(validation.where(is_labelled()), n_held_out), columns).select(LABEL, "features")
-        learner = GBTClassifier(
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            weightCol="weight",
-            seed=settings.seed,
-        )
-        for n_trees in _tree_budgets(sum(counts), settings):
-            ensemble = learner.setMaxIter(n_trees).fit(rows)
-            trace = stop_early(_auc_per_prefix(ensemble, held_out), settings.patience)
-            if trace[-1].rounds_since_best == settings.patience:
-                break
+        rows = materialize(with_vector(examples, columns).select(VECTOR, TARGET, WEIGHT))
+        labelled = lay_out(validation.where(is_labelled()), n_held_out)
+        held_out = materialize(with_vector(labelled, columns).select(VECTOR, LABEL))
+
+        trees, curve, trace = [], [], []
+        # However they turn out, the trees until the wait could run out are needed, so one pass measures them all.
+        while n_due := _trees_due(trace, settings):
+            grown = _grow(rows, trees, n_due, settings, total_weight=2 * counts.non_payers)
+            curve += _auc_after_each(held_out, trees, grown, settings.learning_rate)
+            trees, trace = trees + grown, stop_early(curve, settings.patience)
+
         best = _best(trace)
-        log.info("keeping %d trees, with validation AUC %.4f", best.round_no, best.validation_auc)
-        return cls(_first_trees(train.sparkSession, ensemble, best.round_no), list(columns), trace)
+        log.info("keeping %d of %d trees, with validation AUC %.4f", best.round_no, len(trees), best.validation_auc)
+        # MLlib's classifier takes its trees' sum for half the log-odds.
+        kept = _assemble("classification.GBTClassificationModel", trees[: best.round_no], settings.learning_rate / 2)
+        return cls(GBTClassificationModel(kept), list(columns), trace)
 
     @property
     def best(self) -> Step:
@@ -84,10 +94,9 @@ class BoostedModel:
 
     def score(self, matrix: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add each row's probability of payment."""
-        scored = self.ensemble.transform(with_vector(matrix, self.columns))
-        return scored.withColumn(output, vector_to_array("probability")[1]).drop(
-            "features", "rawPrediction", "probability", "prediction"
-        )
+        model = self.ensemble.setFeaturesCol(VECTOR).setProbabilityCol("_chances")
+        scored = model.setRawPredictionCol("").setPredictionCol("").transform(with_vector(matrix, self.columns))
+        return scored.withColumn(output, vector_to_array("_chances")[1]).drop(VECTOR, "_chances")
 
     def trace_table(self, spark: SparkSession) -> DataFrame:
         """Validation AUC tree by tree, up to the stop."""
@@ -127,42 +136,71 @@ def _best(trace: Sequence[Step]) -> Step:
     return trace[-1 - trace[-1].rounds_since_best]
 
 
-def _tree_budgets(n_rows: int, settings: Boosting) -> list[int]:
-    """Growing numbers of trees to try. A longer fit repeats a shorter one, so this only saves time.
-
-    The more rows, the later a model overfits: roughly with their square root. MLlib cannot resume
-    a fit, so large train sets, where a second attempt would hurt, go straight to the maximum.
-    """
-    likely_enough = math.isqrt(n_rows // 5)
-    shorter = sorted({max(likely_enough, waits * settings.patience) for waits in (3, 7)})
-    return [*(n_trees for n_trees in shorter if n_trees <= 0.75 * settings.max_trees), settings.max_trees]
-
-
-def _auc_per_prefix(ensemble: GBTClassificationModel, held_out: DataFrame) -> Iterator[tuple[int, float]]:
-    """The row count and exact AUC of the first tree, the first two, and so on, for as long as is asked."""
-    # A tree's description is the only place where MLlib's Python API lists its leaves, in index order.
-    leaf_values = [
-        weight * np.array(re.findall(r"Predict: (\S+)", tree.toDebugString), dtype=float)
-        for tree, weight in zip(ensemble.trees, ensemble.treeWeights, strict=True)
-    ]
-    starts = np.cumsum([0, *map(len, leaf_values[:-1])])
-    values = np.concatenate(leaf_values)
-
-    @F.arrow_udf("array<double>")
-    def margins(leaves: pa.Array) -> pa.Array:
-        reached = np.asarray(leaves.flatten()).astype(int).reshape(-1, len(starts))
-        totals = values[starts + reached].cumsum(axis=1)
-        return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, len(starts)), totals.ravel())
-
-    placed = ensemble.transform(held_out, {ensemble.leafCol: "leaves"})
-    staged = materialize(placed.select(LABEL, margins(vector_to_array("leaves")).alias("margins")))
-    for first in range(1, len(starts) + 1, _PREFIXES_PER_PASS):
-        some = staged.selectExpr(LABEL, f"posexplode(slice(margins, {first}, {_PREFIXES_PER_PASS})) AS (tree, margin)")
-        yield from ((line.n_rows, line.auc) for line in sorted(roc_auc(some, "margin", ["tree"]).collect()))
-
-
-def _first_trees(spark: SparkSession, ensemble: GBTClassificationModel, n_trees: int) -> GBTClassificationModel:
-    """An MLlib model of the leading trees, built with the JVM class's public constructor."""
-    whole = ensemble._java_obj
-    model_class = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(model_class(whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
+def _trees_due(trace: Sequence[Step], settings: Boosting) -> int:
+    waited = trace[-1].rounds_since_best if trace else 0
+    return min(settings.patience - waited, settings.max_trees - len(trace))
+
+
+def _grow(rows: DataFrame, earlier: list[Tree], n_trees: int, settings: Boosting, total_weight: float) -> list[Tree]:
+    """The next trees. The earlier ones' log-odds are cached beside the rows, and the new ones' added on the fly."""
+    # A forest of one is the MLlib tree that can sample features. A leaf holds at least four rows' weight.
+    learner = RandomForestRegressor(
+        numTrees=1,
+        bootstrap=False,
+        maxDepth=settings.max_depth,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minWeightFractionPerNode=min(0.25, 4 / total_weight),
+        featuresCol=VECTOR,
+        labelCol="step",
+        weightCol="certainty",
+    )
+    curvature = f"greatest(chance * (1 - chance), {_MIN_CURVATURE}D)"
+    grown: list[Tree] = []
+    with cached(_advance(rows.withColumn("log_odds", F.lit(0.0)), earlier, settings.learning_rate)) as start:
+        for round_no in range(len(earlier), len(earlier) + n_trees):
+            seed = _round_seed(settings.seed, round_no)
+            steps = _advance(start.sample(float(settings.row_share), seed), grown, settings.learning_rate).selectExpr(
+                VECTOR,
+                "1 / (1 + exp(-log_odds)) AS chance",
+                f"({TARGET} - chance) / {curvature} AS step",
+                f"{WEIGHT} * {curvature} AS certainty",
+            )
+            grown += learner.setSeed(seed).fit(steps).trees
+    return grown
+
+
+def _round_seed(seed: int, round_no: int) -> int:
+    """Spark adds the partition number to a seed, so consecutive seeds would repeat each other's samples."""
+    return seed + (round_no << 32)
+
+
+def _advance(rows: DataFrame, trees: list[Tree], rate: float) -> DataFrame:
+    if not trees:
+        return rows
+    ensemble = _assemble("regression.GBTRegressionModel", trees, rate).setFeaturesCol(VECTOR)
+    summed = DataFrame(ensemble.transform(rows._jdf), rows.sparkSession)
+    return summed.selectExpr("* EXCEPT (log_odds, prediction)", "log_odds + prediction AS log_odds")
+
+
+def _auc_after_each(
+    held_out: DataFrame, earlier: list[Tree], grown: list[Tree], rate: float
+) -> list[tuple[int, float]]:
+    """The row count and exact AUC as each of the `grown` trees joins the `earlier` ones."""
+    rows = _advance(held_out.withColumn("log_odds", F.lit(0.0)), earlier, rate)
+    for number, tree in enumerate(grown):
+        rows = tree.setFeaturesCol(VECTOR).setPredictionCol(f"tree{number}").transform(rows)
+    _, *totals = accumulate((f" + {rate!r}D * tree{number}" for number in range(len(grown))), initial="log_odds")
+    stored = materialize(rows.drop(VECTOR))
+    staged = stored.selectExpr(LABEL, f"posexplode(array({', '.join(totals)})) AS (tree, total)")
+    return [(line.n_rows, line.auc) for line in sorted(roc_auc(staged, "total", ["tree"]).collect())]
+
+
+def _assemble(model_class: str, trees: list[Tree], weight: float) -> JavaObject:
+    """An MLlib ensemble of equally weighted trees. Only its JVM class has a public constructor for that."""
+    spark = SparkSession.active()
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    members = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(jvm.double, len(trees))
+    for number, tree in enumerate(trees):
+        members[number], weights[number] = tree._java_obj, float(weight)
+    return getattr(jvm, f"org.apache.spark.ml.{model_class}")("boosted", members, weights)

@@ -12,14 +12,16 @@ from payrank.functions.sql import double_literal, doubles
 from payrank.operators.oversampling import SAMPLE_NO, ClassCounts
 from payrank.schema import LABEL, ROW_ID
 
+# The columns that MLlib reads, named so as not to clash with a feature.
+VECTOR, TARGET, WEIGHT = "_features", "_label", "_weight"
+
 _MIN_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 250_000
 _PARTITION_STEP = 8
 
 
-def require_both_classes(rows: DataFrame, what: str, label: str = LABEL) -> ClassCounts:
-    """The class counts of `rows`, or a clear error if a class is absent."""
-    counts = ClassCounts.of(rows, label)
+def require_both_classes(counts: ClassCounts, what: str) -> ClassCounts:
+    """The counts, or a clear error if a class is absent."""
     if 0 in counts:
         raise ValueError(
             f"{what} needs both classes, but has {counts.payers} payers and {counts.non_payers} non-payers"
@@ -28,9 +30,9 @@ def require_both_classes(rows: DataFrame, what: str, label: str = LABEL) -> Clas
 
 
 def weighted(train: DataFrame, weights: tuple[float, float], label: str = LABEL) -> DataFrame:
-    """The labelled rows with MLlib's `label` and a `weight`, given the weights of classes 0 and 1."""
+    """The labelled rows with a TARGET and a WEIGHT, given the weights of classes 0 and 1."""
     unpaid, paid = map(double_literal, weights)
-    added = {"label": F.expr(f"double({label})"), "weight": F.expr(f"if({label} = 0, {unpaid}, {paid})")}
+    added = {TARGET: F.expr(f"double({label})"), WEIGHT: F.expr(f"if({label} = 0, {unpaid}, {paid})")}
     return train.where(is_labelled(label)).withColumns(added)
 
 
@@ -47,5 +49,5 @@ def lay_out(train: DataFrame, n_rows: int) -> DataFrame:
 
 
 def with_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `columns` as the MLlib vector `features`."""
-    return rows.withColumn("features", array_to_vector(doubles(columns)))
+    """Add `columns` as the MLlib vector VECTOR."""
+    return rows.withColumn(VECTOR, array_to_vector(doubles(columns)))

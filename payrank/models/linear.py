@@ -1,4 +1,4 @@
-"""Logistic models as a table of terms, scored by one SQL expression in batch or on a stream."""
+"""Logistic models as a table of terms, scored by SQL expressions and small joins, in batch or on a stream."""
 
 import math
 from collections import defaultdict
@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from payrank.functions.sql import double_literal, quoted, text_literal
 from payrank.models.examples import require_both_classes, weighted
 from payrank.models.logistic import fit_coefficients
+from payrank.operators.oversampling import ClassCounts
 from payrank.operators.scaling import Scaler
 from payrank.schema import LABEL, PROBABILITY, columns_of_kind
-from payrank.session import small_table
+from payrank.session import option, small_table
 from payrank.settings import Logistic
 from payrank.sources import files
 
 INTERCEPT = "intercept"
 
-# A model becomes part of the query plan, so its size is checked before it is collected.
-MAX_TERMS = 100_000
+_TERM_BYTES = 32
 
 
 class Term(NamedTuple):
@@ -41,61 +41,81 @@ class Term(NamedTuple):
         """What the term adds for a given x. A spread of 0 counts as 1."""
         return self.coefficient * (x - self.center) / (self.spread or 1.0)
 
+    def sql(self, x: str) -> str:
+        """`at` for an x that is given in SQL."""
+        center, spread, coefficient = map(double_literal, (self.center, self.spread or 1.0, self.coefficient))
+        return f"{coefficient} * ({x} - {center}) / {spread}"
+
 
 @dataclass(frozen=True)
 class LinearModel:
     """A logistic model together with the scaling of its features."""
 
     terms: list[Term]
+    converged: bool = True
 
     @classmethod
     def fit(
-        cls, train: DataFrame, columns: Sequence[str], settings: Logistic = Logistic(), label: str = LABEL
+        cls,
+        train: DataFrame,
+        columns: Sequence[str],
+        settings: Logistic = Logistic(),
+        label: str = LABEL,
+        counts: ClassCounts | None = None,
     ) -> "LinearModel":
-        """Fit on standardised features, with both classes weighing the same and an L2 penalty."""
-        counts = require_both_classes(train, "the train set", label)
+        """Fit on standardised features, with both classes weighing the same and an L2 penalty.
+
+        `counts` are the class counts of `train`, if they are known already.
+        """
+        counts = require_both_classes(counts or ClassCounts.of(train, label), "the train set")
         n_rows = sum(counts)
         weights = (n_rows / (2 * counts.non_payers), n_rows / (2 * counts.payers))
         rows = weighted(train, weights, label)
         scaler = Scaler.fit(rows, columns)
-        intercept, *slopes = fit_coefficients(scaler.apply(rows), columns, n_rows, settings)
+        (intercept, *slopes), converged = fit_coefficients(scaler.apply(rows), columns, n_rows, settings)
         terms = [
             Term(scale.column, None, scale.center, scale.spread, slope)
             for scale, slope in zip(scaler.scales, slopes, strict=True)
         ]
-        return cls([Term(INTERCEPT, None, 0.0, 1.0, intercept), *terms])
+        return cls([Term(INTERCEPT, None, 0.0, 1.0, intercept), *terms], converged)
 
     @classmethod
     def from_table(cls, model_terms: DataFrame, model_name: str) -> "LinearModel":
         """One model of a table of terms. Terms that hold a non-finite number are skipped."""
-        chosen = model_terms.where(F.col("model_name") == model_name)
-        rows = chosen.orderBy("term_id").limit(MAX_TERMS + 1).select(*Term._fields).collect()
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"model {model_name!r} has more than {MAX_TERMS} terms")
-        return cls([Term(*row) for row in rows if all(map(math.isfinite, row[2:]))])
+        rows = model_terms.where(F.col("model_name") == model_name).select("term_id", *Term._fields).collect()
+        return cls([Term(*row[1:]) for row in sorted(rows) if all(map(math.isfinite, row[3:]))])
 
     def score(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add each row's probability of payment."""
-        return rows.withColumn(output, F.expr(f"1 / (1 + exp(-nanvl({self._log_odds(rows)}, 0D)))"))
-
-    def _log_odds(self, rows: DataFrame) -> str:
+        joined, parts = self._contributions(rows)
+        log_odds = _balanced_sum(["0D", *parts.values()])
+        scored = joined.withColumn(output, F.expr(f"1 / (1 + exp(-nanvl({log_odds}, 0D)))"))
+        return scored.drop(*joined.columns[len(rows.columns) :])
+
+    def explain(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add what each feature other than the intercept adds to the log-odds: an array of feature and contribution."""
+        joined, parts = self._contributions(rows)
+        pairs = ", ".join(f"struct({text_literal(name)}, {sql})" for name, sql in parts.items() if name != INTERCEPT)
+        listed = F.expr(f"CAST(array({pairs}) AS array<struct<feature: string, contribution: double>>)")
+        return joined.withColumn(output, listed).drop(*joined.columns[len(rows.columns) :])
+
+    def _contributions(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The SQL for the sum of each feature's terms, and the rows joined to the category terms that it reads."""
         numeric, text = set(columns_of_kind(rows, "numeric")), set(columns_of_kind(rows, "text"))
-        constant, parts = 0.0, []
-        bonuses = defaultdict(lambda: defaultdict(float))
+        by_feature, parts = defaultdict(list), {}
         for term in self.terms:
-            if term.feature == INTERCEPT:
-                constant += term.at(1)
-            elif term.category is None and term.feature in numeric:
-                x = f"coalesce(double({quoted(term.feature)}), 0D) - {double_literal(term.center)}"
-                parts.append(f"{double_literal(term.coefficient / (term.spread or 1.0))} * ({x})")
-            else:
-                constant += term.at(0)
-                if term.category is not None and term.feature in text:
-                    bonuses[term.feature][term.category] += term.at(1) - term.at(0)
-        for feature, by_category in bonuses.items():
-            entries = ", ".join(f"{text_literal(c)}, {double_literal(b)}" for c, b in by_category.items())
-            parts.append(f"coalesce(try_element_at(map({entries}), {quoted(feature)}), 0D)")
-        return _balanced_sum([double_literal(constant), *parts])
+            by_feature[term.feature].append(term)
+        for number, (feature, terms) in enumerate(by_feature.items()):
+            if feature != INTERCEPT and feature in numeric:
+                x = f"coalesce(double({quoted(feature)}), 0D)"
+                parts[feature] = _balanced_sum([term.sql(x if term.category is None else "0D") for term in terms])
+                continue
+            unmatched = math.fsum(term.at(feature == INTERCEPT) for term in terms)
+            parts[feature] = double_literal(unmatched)
+            if feature != INTERCEPT and feature in text:
+                rows = _join_categories(rows, terms, unmatched, f"_term{number}")
+                parts[feature] = f"coalesce(_term{number}, {parts[feature]})"
+        return rows, parts
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """Each feature's coefficient on the standardised scale, and its odds ratio."""
@@ -104,11 +124,26 @@ class LinearModel:
         return table.withColumn("odds_ratio", F.exp("coefficient"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        files.write_json(spark, f"{folder}/terms.json", {"terms": [term._asdict() for term in self.terms]})
+        described = {"converged": self.converged, "terms": [term._asdict() for term in self.terms]}
+        files.write_json(spark, f"{folder}/terms.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
-        return cls([Term(**term) for term in files.read_json(spark, f"{folder}/terms.json")["terms"]])
+        saved = files.read_json(spark, f"{folder}/terms.json")
+        return cls([Term(**term) for term in saved["terms"]], saved["converged"])
+
+
+def _join_categories(rows: DataFrame, terms: Sequence[Term], unmatched: float, name: str) -> DataFrame:
+    """Add as `name` the sum of one text feature's terms, where some term is for the row's value."""
+    sums = defaultdict(lambda: unmatched)
+    for term in terms:
+        if term.category is not None:
+            sums[term.category] = math.fsum([sums[term.category], term.at(1), -term.at(0)])
+    spark, category = rows.sparkSession, f"{name}_category"
+    table = small_table(spark, sums.items(), f"{category} string, {name} double")
+    is_small = sum(_TERM_BYTES + len(value.encode()) for value in sums) <= option(spark, "broadcastBytes")
+    same_value = F.expr(f"{quoted(terms[0].feature)} = {category}")
+    return rows.join(F.broadcast(table) if is_small else table, same_value, "left")
 
 
 def _balanced_sum(parts: Sequence[str]) -> str:

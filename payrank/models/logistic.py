@@ -2,9 +2,11 @@
 
 Lags and means make the features nearly collinear, so L-BFGS needs hundreds of passes over the rows
 where Newton's method, which MLlib offers as a generalised linear model, needs about ten. Both find
-the same optimum. L-BFGS takes over where Newton's method does not apply or does not settle.
+the same optimum. A Newton step costs the square of the number of features per row, though, and MLlib
+takes it for at most 4,095 of them: name L-BFGS alone in the settings for thousands of features.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,30 +15,42 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrank.models.examples import with_vector
+from payrank.models.examples import TARGET, VECTOR, WEIGHT, with_vector
 from payrank.session import materialize
 from payrank.settings import Logistic
 
-# A Newton step costs the square of the number of features per row.
-_NEWTON_MAX_FEATURES = 1_000
-_NEWTON_MAX_STEPS = 30
+log = logging.getLogger(__name__)
+
 _PRIOR_SCALE = 1e-3
+_COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET, "weightCol": WEIGHT}
+
 
+def fit_coefficients(
+    rows: DataFrame, columns: Sequence[str], total_weight: float, settings: Logistic
+) -> tuple[list[float], bool]:
+    """The intercept, then a slope per column, that minimise the weighted loss plus `|slopes|^2 / 2c`.
 
-def fit_coefficients(rows: DataFrame, columns: Sequence[str], total_weight: float, settings: Logistic) -> list[float]:
-    """The intercept, then a slope per column, that minimise the weighted loss plus `|slopes|^2 / 2c`."""
-    found = _newton(rows, columns, settings) if len(columns) <= _NEWTON_MAX_FEATURES else None
-    return found or _quasi_newton(rows, columns, total_weight, settings)
+    Also says whether a solver converged. If none did, these are the last one's last coefficients.
+    """
+    for solver in settings.solvers:
+        if solver == "newton":
+            coefficients, converged = _newton(rows, columns, settings)
+        else:
+            coefficients, converged = _quasi_newton(rows, columns, total_weight, settings)
+        if converged:
+            break
+        log.warning("the logistic solver %r did not converge", solver)
+    return coefficients, converged
 
 
-def _newton(rows: DataFrame, columns: Sequence[str], settings: Logistic) -> list[float] | None:
+def _newton(rows: DataFrame, columns: Sequence[str], settings: Logistic) -> tuple[list[float], bool]:
     observed = with_vector(rows.withColumn("_one", F.lit(1.0)), ["_one", *columns])
     prior = _prior_rows(rows.sparkSession, len(columns), settings.c)
-    steps = min(_NEWTON_MAX_STEPS, settings.max_iterations)
-    model = GeneralizedLinearRegression(family="binomial", fitIntercept=False, weightCol="weight", maxIter=steps).fit(
+    steps = min(settings.newton_steps, settings.max_iterations)
+    model = GeneralizedLinearRegression(family="binomial", fitIntercept=False, maxIter=steps, **_COLUMNS).fit(
         materialize(observed.select(prior.columns).unionByName(prior))
     )
-    return model.coefficients.toArray().tolist() if model.summary.numIterations < steps else None
+    return model.coefficients.toArray().tolist(), model.summary.numIterations < steps
 
 
 def _prior_rows(spark: SparkSession, n_slopes: int, c: float) -> DataFrame:
@@ -46,22 +60,24 @@ def _prior_rows(spark: SparkSession, n_slopes: int, c: float) -> DataFrame:
     express a fixed penalty. A row with outcome one half, weight w and a single small feature value s
     adds `w * (s * slope)^2 / 8` to the loss, up to a constant and a negligible higher power of s.
     """
+    values = F.expr(f"transform(sequence(0, {n_slopes}), i -> if(i = id, {_PRIOR_SCALE}D, 0D))")
     return spark.range(1, n_slopes + 1, numPartitions=1).select(
-        array_to_vector(F.expr(f"transform(sequence(0, {n_slopes}), i -> if(i = id, {_PRIOR_SCALE}D, 0D))")).alias(
-            "features"
-        ),
-        F.lit(0.5).alias("label"),
-        F.lit(4 / (c * _PRIOR_SCALE**2)).alias("weight"),
+        array_to_vector(values).alias(VECTOR),
+        F.lit(0.5).alias(TARGET),
+        F.lit(4 / (c * _PRIOR_SCALE**2)).alias(WEIGHT),
     )
 
 
-def _quasi_newton(rows: DataFrame, columns: Sequence[str], total_weight: float, settings: Logistic) -> list[float]:
+def _quasi_newton(
+    rows: DataFrame, columns: Sequence[str], total_weight: float, settings: Logistic
+) -> tuple[list[float], bool]:
     # This estimator averages the loss over the weights, so the penalty is averaged too.
     model = LogisticRegression(
         regParam=1 / (settings.c * total_weight),
         standardization=False,
-        weightCol="weight",
         maxIter=settings.max_iterations,
         tol=1e-10,
+        **_COLUMNS,
     ).fit(with_vector(rows, columns))
-    return [model.intercept, *model.coefficients.toArray().tolist()]
+    coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
+    return coefficients, model.summary.totalIterations < settings.max_iterations

@@ -10,22 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.functions.bands import ALL_BANDS
-from payrank.functions.numbers import finite
+from payrank.functions.numbers import finite, parse_double
 from payrank.functions.outcomes import is_labelled
-from payrank.functions.sql import text_literal
-from payrank.operators.features import NUMERIC_FEATURES
-from payrank.operators.lookup import fits_broadcast, look_up
+from payrank.functions.sql import quoted, text_literal
+from payrank.operators.features import FEATURE_TABLE_COLUMNS, NUMERIC_FEATURES
 from payrank.operators.reshaping import melt
 from payrank.operators.splitting import SPLITS, TEST, TRAIN, VALIDATION
-from payrank.schema import LABEL, ROW_ID, SPLIT
-from payrank.session import concurrently, materialize
+from payrank.schema import LABEL, SPLIT
+from payrank.session import concurrently, materialize, option
+from payrank.settings import Roles
 from payrank.sources import files
+from payrank.sources.outputs import Output
 
-ONE_HOT_COLUMNS = ("genero", "rango_edad_probable")
-TARGET_COLUMNS = ("departamento", "banco", "tipo_documento")
+ONE_HOT_COLUMNS = Roles.one_hot
+TARGET_COLUMNS = Roles.target_encoded
 
-# Each level becomes a column, so a column with more levels than this must be target-encoded.
-MAX_ONE_HOT_LEVELS = 10_000
+_ENTRY_BYTES = "32 + octet_length(category)"
 
 
 class Dummy(NamedTuple):
@@ -45,20 +45,21 @@ class OneHotEncoder:
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str] = ONE_HOT_COLUMNS) -> "OneHotEncoder":
-        """Take the sorted train values of `columns`, followed by all labels of the business bands."""
-        seen = melt(train, columns).dropna().distinct().limit(MAX_ONE_HOT_LEVELS + 1).collect()
-        if len(seen) > MAX_ONE_HOT_LEVELS:
-            raise ValueError(f"{list(columns)} have over {MAX_ONE_HOT_LEVELS} levels; target-encode them")
+        """Take the sorted train values of `columns`, followed by all labels of the business bands.
+
+        Every level becomes the name of a column, so all of them are collected, however many there are.
+        """
+        seen = _category_cells(train, columns).dropna().distinct().collect()
         levels = {name: sorted(level for source, level in seen if source == name) for name in columns}
         return cls(levels | {bands.name: list(bands.labels) for bands in ALL_BANDS})
 
     @cached_property
     def dummies(self) -> list[Dummy]:
-        """The dummies in feature order, each stored under its name `<column>_<level>`.
+        """The dummies in feature order, each named `<column>_<level>`.
 
-        Feature names are exact, but a column name cannot always be. Characters with a meaning in
-        Spark's names become underscores, and since Spark ignores case, the later of two levels
-        that would then collide gets a trailing underscore.
+        Feature names are exact, and `store` publishes them so. While a job works on a dummy, characters
+        with a meaning in Spark's names become underscores, and since Spark ignores case, the later of
+        two levels that would then collide gets a trailing underscore.
         """
         taken, dummies = set(), []
         for source, levels in self.levels.items():
@@ -73,8 +74,18 @@ class OneHotEncoder:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace the columns with their dummies. A null, baseline or unseen level gives all zeros."""
-        flags = {d.column: F.expr(f"int({d.source} <=> {text_literal(d.level)})") for d in self.dummies}
-        return rows.withColumns(flags).drop(*self.levels)
+        flags = (
+            f"int(string({quoted(d.source)}) <=> {text_literal(d.level)}) AS {quoted(d.column)}" for d in self.dummies
+        )
+        return rows.selectExpr(*(quoted(name) for name in rows.columns if name not in self.levels), *flags)
+
+    def store(self, rows: DataFrame, output: Output) -> DataFrame:
+        """Publish `apply` with every dummy under its exact name, and return it under the working names.
+
+        Levels may differ in case alone, so `rows`, and whoever reads the table, need a case-sensitive session.
+        """
+        encoded, exact = self.apply(rows), {dummy.column: dummy.feature for dummy in self.dummies}
+        return output.write(encoded.toDF(*(exact.get(name, name) for name in encoded.columns))).toDF(*encoded.columns)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         files.write_json(spark, f"{folder}/one_hot_levels.json", self.levels)
@@ -106,7 +117,7 @@ class TargetEncoder:
     ) -> "TargetEncoder":
         """Blend each value's rate with the prior; a value with `half_trust_rows` rows gets half of each."""
         counts = materialize(
-            melt(train.where(is_labelled(label)), columns, keep=[label])
+            _category_cells(train.where(is_labelled(label)), columns, keep=[label])
             .groupBy("column_name", "category")
             .agg(F.count("*").alias("n_rows"), F.sum(label).alias("payers"))
         )
@@ -120,20 +131,36 @@ class TargetEncoder:
         return cls(tuple(columns), mapping, prior)
 
     @cached_property
-    def _is_small(self) -> bool:
-        return fits_broadcast(self.mapping)
+    def _sizes(self) -> dict[str, tuple[int, int]]:
+        """For each column, the bytes of its mapping and the train rows behind it."""
+        sizes = self.mapping.groupBy("column_name").agg(F.expr(f"coalesce(sum({_ENTRY_BYTES}), 0)"), F.sum("n_rows"))
+        return dict.fromkeys(self.columns, (0, 0)) | {name: (size, n_rows) for name, size, n_rows in sizes.collect()}
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Replace each column with its encoded rate."""
-        tables = {
-            name: self.mapping.where(f"column_name = '{name}'").selectExpr(
-                f"category AS {name}", f"encoded AS _{name}_rate"
-            )
-            for name in self.columns
-        }
-        rates = {name: F.coalesce(f"_{name}_rate", F.lit(self.prior)) for name in self.columns}
-        joined = look_up(rows, tables, spread_by=ROW_ID, small=self._is_small)
-        return joined.withColumns(rates).drop(*(f"_{name}_rate" for name in self.columns))
+        """Replace each column with its encoded rate.
+
+        A column's mapping is broadcast if it is within `spark.payrank.broadcastBytes`. Of a larger one, only
+        the values whose share of the train rows reaches their share of that limit are, so these fit it too.
+        The rows with any other value are then the only ones to be shuffled.
+        """
+        limit = option(rows.sparkSession, "broadcastBytes")
+        rate_of = {name: f"_rate{number}" for number, name in enumerate(self.columns)}
+        rated, rare = rows.withColumns(dict.fromkeys(rate_of.values(), F.lit(None).cast("double"))), {}
+        for name, (size, n_rows) in self._sizes.items():
+            values = self.mapping.where(F.col("column_name") == name)
+            if size > limit:
+                is_frequent = F.expr(f"n_rows / {n_rows} * {limit} >= {_ENTRY_BYTES}")
+                values, rare[name] = values.where(is_frequent), values.where(~is_frequent)
+            rated = _fill_rate(rated, name, rate_of[name], values, "broadcast")
+
+        if rare:
+            is_open = F.expr(" OR ".join(f"{rate_of[name]} IS NULL" for name in rare))
+            open_rows = rated.where(is_open)
+            for name, values in rare.items():
+                open_rows = _fill_rate(open_rows, name, rate_of[name], values, "merge")
+            rated = rated.where(~is_open).union(open_rows)
+        rates = {name: F.coalesce(rate, F.lit(self.prior)) for name, rate in rate_of.items()}
+        return rated.withColumns(rates).drop(*rate_of.values())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.mapping.write.parquet(f"{folder}/target_rates")
@@ -145,23 +172,42 @@ class TargetEncoder:
         return cls(tuple(saved["columns"]), spark.read.parquet(f"{folder}/target_rates"), saved["prior"])
 
 
+def _fill_rate(rows: DataFrame, column: str, rate: str, values: DataFrame, strategy: str) -> DataFrame:
+    table = values.selectExpr("category AS _category", "encoded AS _encoded").hint(strategy)
+    joined = rows.join(table, F.expr(f"string({quoted(column)}) = _category"), "left")
+    return joined.withColumn(rate, F.coalesce(rate, "_encoded")).drop("_category", "_encoded")
+
+
 @dataclass(frozen=True)
 class Encoders:
-    """Both encoders: the step from the feature table to the all-numeric matrix."""
+    """The step from the feature table to the all-numeric matrix: both encoders, and the panel's extra numbers."""
 
     one_hot: OneHotEncoder
     target: TargetEncoder
+    extra_numbers: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, train: DataFrame, label: str = LABEL) -> "Encoders":
+    def fit(
+        cls, train: DataFrame, label: str = LABEL, roles: Roles = Roles(), extra: Sequence[str] = ()
+    ) -> "Encoders":
         """Learn both from cleaned train rows. They need no history, only the categories and the label."""
-        fits = (lambda: OneHotEncoder.fit(train), lambda: TargetEncoder.fit(train, label=label))
-        return cls(*concurrently(train.sparkSession, *fits))
+        one_hot, target = concurrently(
+            train.sparkSession,
+            lambda: OneHotEncoder.fit(train, roles.one_hot),
+            lambda: TargetEncoder.fit(train, roles.target_encoded, label),
+        )
+        return cls(one_hot, target, tuple(name for name in extra if name not in roles.one_hot + roles.target_encoded))
+
+    @property
+    def extra_columns(self) -> list[str]:
+        """The columns beyond the standard ones that a panel needs to be encoded."""
+        read = (*self.one_hot.levels, *self.target.columns, *self.extra_numbers)
+        return [name for name in read if name not in FEATURE_TABLE_COLUMNS]
 
     @property
     def continuous(self) -> list[str]:
         """The features other than the dummies."""
-        return [*self.target.columns, *NUMERIC_FEATURES]
+        return [*self.target.columns, *NUMERIC_FEATURES, *self.extra_numbers]
 
     @property
     def features(self) -> list[str]:
@@ -173,19 +219,38 @@ class Encoders:
         """The matrix column of each of `features`."""
         return [*self.continuous, *(dummy.column for dummy in self.one_hot.dummies)]
 
+    @property
+    def sources(self) -> list[str]:
+        """The column of the feature table that each of `features` comes from."""
+        return [*self.continuous, *(dummy.source for dummy in self.one_hot.dummies)]
+
     def apply(self, features: DataFrame) -> DataFrame:
-        """Make every feature a finite number, with 0 for a missing one. Other columns stay."""
-        encoded = self.one_hot.apply(self.target.apply(features))
-        return encoded.withColumns({name: finite(name, 0.0) for name in self.continuous})
+        """Make every feature a finite number, with 0 for one that is missing or unreadable. Other columns stay."""
+        types = dict(features.dtypes)
+        numbers = {
+            name: parse_double(name) if types[name] == "string" else F.expr(f"double({quoted(name)})")
+            for name in self.extra_numbers
+        }
+        encoded = self.target.apply(features.withColumns(numbers))
+        return self.one_hot.apply(encoded.withColumns({name: finite(name, 0.0) for name in self.continuous}))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.one_hot.save(spark, folder)
         self.target.save(spark, folder)
-        files.write_json(spark, f"{folder}/features.json", {"features": self.features, "columns": self.columns})
+        names = {"features": self.features, "columns": self.columns, "extra_numbers": self.extra_numbers}
+        files.write_json(spark, f"{folder}/features.json", names)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encoders":
-        return cls(OneHotEncoder.load(spark, folder), TargetEncoder.load(spark, folder))
+        extra_numbers = files.read_json(spark, f"{folder}/features.json")["extra_numbers"]
+        return cls(OneHotEncoder.load(spark, folder), TargetEncoder.load(spark, folder), tuple(extra_numbers))
+
+
+def _category_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """`melt` with the values as text, for any number of columns."""
+    if not columns:
+        return rows.limit(0).selectExpr(*keep, "'' AS column_name", "'' AS category")
+    return melt(rows.withColumns({name: F.expr(f"string({quoted(name)})") for name in columns}), columns, keep)
 
 
 def unseen_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Features that come from a row alone, and the feature table that joins them with history."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from payrank.functions.bands import ALL_BANDS
 from payrank.functions.numbers import finite
+from payrank.functions.sql import quoted
 from payrank.operators.cleaning import clean_categories, null_non_finite, with_debt_age, with_month
 from payrank.operators.history import HISTORY_COLUMNS, with_history
 from payrank.schema import (
@@ -19,9 +21,11 @@ from payrank.schema import (
     MONTHS_SINCE_PAYMENT,
     PANEL_TYPES,
     ROW_ID,
+    SchemaError,
+    columns_of_kind,
     require_columns,
 )
-from payrank.settings import AS_OF
+from payrank.settings import AS_OF, Roles
 
 # Stands for "no payment is known" in the months since the last payment.
 NEVER_PAID = -1.0
@@ -101,8 +105,19 @@ def filled_measures(panel: DataFrame) -> DataFrame:
     return fill_never_paid(panel).withColumns({name: finite(name, 0.0) for name in MEASURES})
 
 
-def build_features(panel: DataFrame, as_of: date = AS_OF) -> DataFrame:
-    """Every row and history feature of the raw panel's rows that have a valid month.
+def extra_columns(panel: DataFrame, roles: Roles, reserved: Sequence[str] = ()) -> list[str]:
+    """The panel's further columns that a model can use: numbers, flags and text, unless they are ignored."""
+    usable = {*columns_of_kind(panel, "numeric", "text"), *(name for name, kind in panel.dtypes if kind == "boolean")}
+    extra = [name for name in panel.columns if name in usable - {ROW_ID, *PANEL_TYPES, *roles.ignored}]
+    if unknown := set(roles.one_hot + roles.target_encoded) - {*CATEGORIES, *extra}:
+        raise SchemaError(f"the panel has no category columns named {sorted(unknown)}")
+    if taken := [name for name in extra if name.lower() in (*FEATURE_TABLE_COLUMNS, *reserved) or name.startswith("_")]:
+        raise SchemaError(f"the panel's columns {taken} are named like derived ones; rename or ignore them")
+    return extra
+
+
+def build_features(panel: DataFrame, as_of: date = AS_OF, extra: Sequence[str] = ()) -> DataFrame:
+    """Every row and history feature of the raw panel's rows that have a valid month, and its `extra` columns.
 
     `row_id` may be of any orderable type. Rows without a month come last in a customer's history,
     so leaving them out before the shuffle changes no other row.
@@ -118,5 +133,5 @@ def build_features(panel: DataFrame, as_of: date = AS_OF) -> DataFrame:
         .transform(with_business_features)
         .transform(with_bands)
         .transform(with_calendar)
-        .selectExpr(*FEATURE_TABLE_COLUMNS)
+        .selectExpr(*FEATURE_TABLE_COLUMNS, *map(quoted, extra))
     )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrank.functions.sql import quoted
-from payrank.session import option, parallelism
+from payrank.session import materialize, option, parallelism
 
 _SALT = "_salt"
 _FIELD_BYTES = 16
+_BLOOM_BITS = 3
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,6 +25,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= option(table.sparkSession, "broadcastBytes")
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted`, and a few more, without shuffling them.
+
+    This is a Bloom filter held as a table of 64-bit words, whose number `spark.payrank.broadcastBytes`
+    fixes. More keys than it has room for let more rows through; no wanted row is ever lost.
+    """
+    n_words = max(1, option(rows.sparkSession, "broadcastBytes") // (2 * _FIELD_BYTES))
+    word = F.expr(f"pmod(xxhash64({key}), {n_words})")
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({key}, {draw}) & 63))" for draw in range(_BLOOM_BITS))
+    words = materialize(wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & F.expr(f"(_bits | {bits}) = _bits"), "left_semi")
+
+
 def look_up(rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: str, small: bool) -> DataFrame:
     """Left-join each table on the key column that it is listed under; it has one row per key.
 

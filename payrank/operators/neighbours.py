@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from payrank.operators.lookup import fits_broadcast, look_up
 from payrank.operators.reshaping import first_rows
 from payrank.operators.space import Cells, Residents
-from payrank.session import materialize, option, parallelism, tasks_for
+from payrank.session import materialize, option, tasks_for
 
 # The task code travels with the job, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -92,11 +92,12 @@ def _search(points: DataFrame, n_points: int, k: int, slack: float) -> DataFrame
 
 
 def _divide_space(points: DataFrame, n_points: int) -> tuple[Cells, int]:
-    """Cells from a sample, and how many shards each needs for a shard to fit a task."""
-    spark = points.sparkSession
-    task_points = option(spark, "neighbourTaskPoints")
-    wanted = max(4 * parallelism(spark), math.ceil(n_points / task_points))
-    n_cells = max(1, min(wanted, n_points // _MIN_CELL_POINTS, _MAX_CELLS))
+    """Cells from a sample, and how many shards each needs for a shard to fit a task.
+
+    The cells depend on the points alone, so a search with slack finds the same neighbours on any cluster.
+    """
+    task_points = option(points.sparkSession, "neighbourTaskPoints")
+    n_cells = max(1, min(math.isqrt(n_points) // 2, n_points // _MIN_CELL_POINTS, _MAX_CELLS))
     stride = max(1, n_points // (n_cells * _SAMPLES_PER_CELL))
     sample = points.where(f"pmod(xxhash64(id, 'sample'), {stride}) = 0").toArrow().sort_by("id")
     cells = Cells(_vectors(sample), math.ceil(len(sample) / n_cells))

@@ -34,6 +34,10 @@ class ClassCounts(NamedTuple):
         """How many payers it takes to reach `ratio` times the non-payers, rounded down exactly."""
         return max(0, math.floor(Fraction(str(ratio)) * self.non_payers) - self.payers)
 
+    def oversampled(self, ratio: float) -> "ClassCounts":
+        """The counts once the missing payers are added."""
+        return self._replace(payers=self.payers + self.missing_payers(ratio))
+
 
 def class_balance(train: DataFrame, settings: Oversampling = Oversampling()) -> DataFrame:
     """Class counts before and after oversampling, with the weight that each model gives a row."""
@@ -72,13 +76,15 @@ def with_synthetic(train: DataFrame, synthetic: DataFrame) -> DataFrame:
     return real.unionByName(synthetic, allowMissingColumns=True)
 
 
-def synthetic_payers(train: DataFrame, columns: Sequence[str], settings: Oversampling = Oversampling()) -> DataFrame:
+def synthetic_payers(
+    train: DataFrame, columns: Sequence[str], settings: Oversampling = Oversampling(), counts: ClassCounts | None = None
+) -> DataFrame:
     """The payers that a train matrix lacks, each with ORIGIN_COLUMNS instead of a `row_id`.
 
     A synthetic payer lies on the line from a real one to one of its nearest others. Every draw is a
     hash of the seed and the sample number, so the rows are the same on any cluster and after any retry.
     """
-    spark, counts = train.sparkSession, ClassCounts.of(train)
+    spark, counts = train.sparkSession, counts or ClassCounts.of(train)
     if counts.payers <= settings.neighbours:
         raise ValueError(f"oversampling needs more than {settings.neighbours} payers in train, found {counts.payers}")
     n_samples = counts.missing_payers(settings.ratio)

@@ -9,7 +9,7 @@ from payrank.functions.numbers import is_finite
 from payrank.functions.outcomes import is_labelled
 from payrank.functions.sql import double_literal, text_literal
 from payrank.operators.cleaning import null_non_finite
-from payrank.operators.lookup import fits_broadcast, look_up
+from payrank.operators.lookup import fits_broadcast, look_up, prefilter
 from payrank.operators.ordering import number_rows
 from payrank.operators.quantiles import percentile, percentiles
 from payrank.operators.reshaping import summary_lines
@@ -19,6 +19,13 @@ from payrank.settings import TOP_PERCENT
 
 POSITION = "list_position"
 LIFT_PERCENTS = (1, 5, 10, 20, 30, 50, 100)
+SEGMENT_FIGURES = {
+    "cutoff": "double",
+    "test_rows": "bigint",
+    "segment_rows": "bigint",
+    "segment_rate": "double",
+    "base_rate": "double",
+}
 
 # The rank sketch is off by at most one row in this many.
 _RANK_ACCURACY = 5_000
@@ -55,6 +62,17 @@ def top_rows(scored: DataFrame, score: str, top_percent: float = TOP_PERCENT) ->
     return scored.where(is_finite(score) & (F.col(score) >= cutoff)).withColumn("cutoff", cutoff)
 
 
+def describe_top(scored: DataFrame, details: DataFrame, top_percent: float = TOP_PERCENT) -> DataFrame:
+    """The `details` of the best-scored share of stored scores, each with its probability and the SEGMENT_FIGURES."""
+    cutoff = double_literal(top_cutoff(scored, PROBABILITY, top_percent))
+    is_top, outcome = f"{PROBABILITY} >= {cutoff}", f"if({LABEL} IN (0, 1), {LABEL}, NULL)"
+    sums = (cutoff, "count(*)", f"count_if({is_top})", f"avg({outcome}) FILTER (WHERE {is_top})", f"avg({outcome})")
+    figures = zip(SEGMENT_FIGURES.items(), scored.selectExpr(*sums).first(), strict=True)
+    top = scored.where(is_top).select(ROW_ID, PROBABILITY)
+    described = prefilter(details, top, ROW_ID).join(top, ROW_ID)
+    return described.withColumns({name: F.lit(value).cast(kind) for (name, kind), value in figures})
+
+
 def approx_top_rows(scored: DataFrame, score: str, group: str, top_percent: float = TOP_PERCENT) -> DataFrame:
     """`top_rows` within each group, with cut-offs from a rank sketch. The rows are not shuffled."""
     rows = scored.where(is_finite(score) & F.isnotnull(group))

@@ -11,17 +11,20 @@ from payrank.functions.outcomes import is_labelled
 from payrank.functions.sql import quoted
 from payrank.models.boosting import BoostedModel
 from payrank.models.bundle import ModelBundle
-from payrank.models.linear import LinearModel
+from payrank.models.linear import INTERCEPT, LinearModel
 from payrank.operators.cleaning import clean_categories, with_month
-from payrank.operators.curves import auc_by_model
+from payrank.operators.curves import auc_by_model, roc_auc
+from payrank.operators.debt_dates import read_debt_dates
+from payrank.operators.drift import stability_by_month
 from payrank.operators.encoding import Encoders
-from payrank.operators.features import build_features
-from payrank.operators.oversampling import ClassCounts, synthetic_payers, with_synthetic
-from payrank.operators.ranking import LIFT_PERCENTS, POSITION, lift_table, rank_worklist
+from payrank.operators.features import build_features, extra_columns
+from payrank.operators.oversampling import ORIGIN_COLUMNS, ClassCounts, synthetic_payers, with_synthetic
+from payrank.operators.ranking import LIFT_PERCENTS, POSITION, SEGMENT_FIGURES, describe_top, lift_table, rank_worklist
 from payrank.operators.scaling import Scaler
 from payrank.operators.splitting import TEST, TRAIN, VALIDATION, in_split, part, with_split
 from payrank.operators.thresholds import tune
 from payrank.plans.evaluation import evaluate
+from payrank.plans.exploration import explore
 from payrank.plans.ingestion import land_workbooks
 from payrank.schema import CUSTOMER, LABEL, MONTH, PANEL_TYPES, PROBABILITY, ROW_ID, SPLIT, ddl, require_columns
 from payrank.session import concurrently, small_table
@@ -31,6 +34,7 @@ from payrank.sources.outputs import Output
 
 BASELINE_PROBABILITY = "probabilidad_base"
 _ROW_COLUMNS = (ROW_ID, CUSTOMER, MONTH, LABEL)
+_DERIVED_NAMES = (SPLIT, PROBABILITY, BASELINE_PROBABILITY, INTERCEPT, *ORIGIN_COLUMNS, *SEGMENT_FIGURES)
 
 
 class TrainingRun:
@@ -44,6 +48,7 @@ class TrainingRun:
     def __init__(self, panel: DataFrame, out: Output, settings: Settings = Settings(), input_token: str | None = None):
         require_columns(panel, PANEL_TYPES, "the panel")
         self.panel, self.out, self.settings = panel, out, settings
+        self.extra = extra_columns(panel, settings.roles, _DERIVED_NAMES)
         identity = {"input": input_token, "settings": repr(settings)}
         if input_token is None or not (out / "run").was_published_with(**identity):
             (out / "run").record(stamp=uuid.uuid4().hex, **identity)
@@ -62,15 +67,20 @@ class TrainingRun:
             return ModelBundle.load(self.out / stage).model
         return ModelBundle(self.encoders, fit()).publish(self.out / stage, stamp=self.stamp).model
 
-    @property
-    def _train_panel(self) -> DataFrame:
-        return with_month(self.panel).where(in_split(TRAIN, self.settings.cutoffs))
+    @cached_property
+    def _dated_panel(self) -> DataFrame:
+        return read_debt_dates(self.panel, self.settings.date_formats)
+
+    def _train_part(self, panel: DataFrame) -> DataFrame:
+        return with_month(panel).where(in_split(TRAIN, self.settings.cutoffs))
+
+    def _build_features(self) -> DataFrame:
+        return with_split(build_features(self._dated_panel, self.settings.as_of, self.extra), self.settings.cutoffs)
 
     @cached_property
     def features(self) -> DataFrame:
         """The feature table with its splits. History is built before the split, over all months."""
-        as_of, cutoffs = self.settings.as_of, self.settings.cutoffs
-        return self._table("features", lambda: with_split(build_features(self.panel, as_of), cutoffs), [SPLIT])
+        return self._table("features", self._build_features, [SPLIT])
 
     @cached_property
     def encoders(self) -> Encoders:
@@ -78,52 +88,80 @@ class TrainingRun:
         output = self.out / "encoders"
         if self._is_done("encoders"):
             return Encoders.load(output.spark, output.current().path)
-        encoders = Encoders.fit(clean_categories(self._train_panel))
+        train = clean_categories(self._train_part(self.panel))
+        encoders = Encoders.fit(train, roles=self.settings.roles, extra=self.extra)
         with output.publishing(stamp=self.stamp) as version:
             encoders.save(output.spark, version.path)
         return encoders
 
-    @cached_property
-    def encoded(self) -> DataFrame:
-        """The all-numeric features of every split. Encoding is cheap, so later stages do it on the fly."""
-        features, encoders = concurrently(self.out.spark, lambda: self.features, lambda: self.encoders)
-        return encoders.apply(features).selectExpr(*_ROW_COLUMNS, *map(quoted, encoders.columns), SPLIT)
-
     def unstored_train(self) -> DataFrame:
         """The encoded train rows with nothing stored, for a job that reads them only once.
 
         No feature depends on later months, so those are left out before history is built.
         """
         features, encoders = concurrently(
-            self.out.spark, lambda: build_features(self._train_panel, self.settings.as_of), lambda: self.encoders
+            self.out.spark,
+            lambda: build_features(self._train_part(self._dated_panel), self.settings.as_of, self.extra),
+            lambda: self.encoders,
         )
         return encoders.apply(features)
 
     @cached_property
     def matrix(self) -> DataFrame:
-        """`encoded`, stored with a folder per split for use by other tools."""
-        return self._table("matrix", lambda: self.encoded, [SPLIT])
+        """The all-numeric features, with a folder per split. The feature table is read only if it is stored already."""
+
+        def encode() -> DataFrame:
+            features, encoders = concurrently(
+                self.out.spark,
+                lambda: self.features if self._is_done("features") else self._build_features(),
+                lambda: self.encoders,
+            )
+            return encoders.apply(features).selectExpr(*_ROW_COLUMNS, *map(quoted, encoders.columns), SPLIT)
+
+        return self._table("matrix", encode, [SPLIT])
+
+    @cached_property
+    def train_counts(self) -> ClassCounts:
+        """The real train rows of each class."""
+        return ClassCounts.of(part(self.matrix, TRAIN))
+
+    @property
+    def balanced_counts(self) -> ClassCounts:
+        """The train rows of each class after oversampling."""
+        return self.train_counts.oversampled(self.settings.oversampling.ratio)
 
     @cached_property
     def scaler(self) -> DataFrame:
         """The centre and spread of every feature over the labelled train rows, before oversampling."""
 
         def fit() -> DataFrame:
-            scaler = Scaler.fit(self.unstored_train().where(is_labelled()), self.encoders.columns)
+            train = part(self.matrix, TRAIN) if self._is_done("matrix") else self.unstored_train()
+            scaler = Scaler.fit(train.where(is_labelled()), self.encoders.columns)
             return scaler.table(self.out.spark, self.encoders.features)
 
         return self._table("scaler", fit)
 
+    @cached_property
+    def drift(self) -> DataFrame:
+        """How far each feature's distribution in every later month has moved from that of the train months."""
+        return self._table(
+            "drift", lambda: stability_by_month(self.matrix, self.encoders.columns, self.encoders.features)
+        )
+
     @cached_property
     def synthetic(self) -> DataFrame:
         """The synthetic payers, with every feature."""
-        train, settings = part(self.encoded, TRAIN), self.settings.oversampling
-        return self._table("synthetic", lambda: synthetic_payers(train, self.encoders.columns, settings))
+
+        def draw() -> DataFrame:
+            train, settings = part(self.matrix, TRAIN), self.settings.oversampling
+            return synthetic_payers(train, self.encoders.columns, settings, self.train_counts)
+
+        return self._table("synthetic", draw)
 
     @cached_property
     def balanced(self) -> DataFrame:
         """The labelled train rows and the synthetic payers. Both models learn from these."""
-        return with_synthetic(part(self.encoded, TRAIN), self.synthetic)
+        return with_synthetic(part(self.matrix, TRAIN), self.synthetic)
 
     @cached_property
     def balanced_matrix(self) -> DataFrame:
@@ -133,17 +171,20 @@ class TrainingRun:
     @cached_property
     def logistic(self) -> LinearModel:
         """The baseline model, saved with its encoders and scaling."""
-        return self._model(
-            "logistic", lambda: LinearModel.fit(self.balanced, self.encoders.columns, self.settings.logistic)
-        )
+
+        def fit() -> LinearModel:
+            train, columns = self.balanced, self.encoders.columns
+            return LinearModel.fit(train, columns, self.settings.logistic, counts=self.balanced_counts)
+
+        return self._model("logistic", fit)
 
     @cached_property
     def boosted(self) -> BoostedModel:
         """The final model, saved with its encoders and the validation trace that chose its size."""
 
         def fit() -> BoostedModel:
-            validation = part(self.encoded, VALIDATION)
-            return BoostedModel.fit(self.balanced, validation, self.encoders.columns, self.settings.boosting)
+            validation, columns = part(self.matrix, VALIDATION), self.encoders.columns
+            return BoostedModel.fit(self.balanced, validation, columns, self.settings.boosting, self.balanced_counts)
 
         return self._model("boosted", fit)
 
@@ -162,12 +203,45 @@ class TrainingRun:
         """Both models' probabilities for every validation and test row."""
 
         def score() -> DataFrame:
-            held_out = self.encoded.where(F.col(SPLIT) != TRAIN)
-            scored = self.logistic.score(self.boosted.score(held_out), BASELINE_PROBABILITY)
+            # What both fits read is stored first. Then they run side by side, each filling the other's pauses.
+            held_out, _ = self.matrix.where(F.col(SPLIT) != TRAIN), self.balanced
+            logistic, boosted = concurrently(self.out.spark, lambda: self.logistic, lambda: self.boosted)
+            scored = logistic.score(boosted.score(held_out), BASELINE_PROBABILITY)
             return scored.select(*_ROW_COLUMNS, BASELINE_PROBABILITY, PROBABILITY, SPLIT)
 
         return self._table("scores", score, [SPLIT])
 
+    @cached_property
+    def test_scores(self) -> DataFrame:
+        """The final model's probability for every test row. Unlike `scores`, this needs no baseline."""
+        if self._is_done("scores"):
+            return part(self.scores, TEST).select(*_ROW_COLUMNS, PROBABILITY)
+        return self._table(
+            "test_scores", lambda: self.boosted.score(part(self.matrix, TEST)).select(*_ROW_COLUMNS, PROBABILITY)
+        )
+
+    @cached_property
+    def top_segment(self) -> DataFrame:
+        """The best-scored share of the test rows with all their features, its size and its payment rate."""
+        details = part(self.features, TEST).drop(SPLIT)
+        return self._table("top_segment", lambda: describe_top(self.test_scores, details, self.settings.top_percent))
+
+    @cached_property
+    def feature_report(self) -> DataFrame:
+        """Per feature: whether it comes from an extra column, its train mean and importance, and the test AUC."""
+
+        def describe() -> DataFrame:
+            auc = roc_auc(self.test_scores, PROBABILITY).first().auc
+            origins = zip(self.encoders.features, (name in self.extra for name in self.encoders.sources), strict=True)
+            return (
+                small_table(self.out.spark, origins, "feature string, is_extra boolean")
+                .join(self.scaler.selectExpr("feature", "center AS train_mean"), "feature")
+                .join(self.importance.drop("in_top"), "feature")
+                .withColumn("test_auc", F.lit(auc).cast("double"))
+            )
+
+        return self._table("feature_report", describe)
+
     @cached_property
     def report(self) -> DataFrame:
         """One row of results. The detailed test tables are published beside it, under `test`."""
@@ -176,8 +250,7 @@ class TrainingRun:
     @cached_property
     def worklist(self) -> DataFrame:
         """The test rows ranked by the final model, also exported as the CSV `worklist`."""
-        test = part(self.scores, TEST).select(*_ROW_COLUMNS, PROBABILITY)
-        ranked = self._table("ranked", lambda: rank_worklist(test, self.settings.top_percent))
+        ranked = self._table("ranked", lambda: rank_worklist(self.test_scores, self.settings.top_percent))
         if not self._is_done("worklist"):
             worklist_csv.export(ranked, self.out / "worklist", [POSITION], stamp=self.stamp)
         return ranked
@@ -185,18 +258,19 @@ class TrainingRun:
     def finish(self) -> dict[str, DataFrame]:
         """Run every stage that is not done yet. The worklist comes last, once all reports are there."""
         return {
+            "features": self.features,
             "report": self.report,
             "boosting_trace": self.boosting_trace,
             "importance": self.importance,
+            "top_segment": self.top_segment,
             "worklist": self.worklist,
         }
 
     def _measure(self) -> DataFrame:
-        train, validation, test = part(self.features, TRAIN), part(self.scores, VALIDATION), part(self.scores, TEST)
-        top = self.settings.top_percent
-        counts, aucs, (tuned_threshold, tuned_f1), metrics, _ = concurrently(
+        validation, test = part(self.scores, VALIDATION), part(self.scores, TEST)
+        counts, top = self.train_counts, self.settings.top_percent
+        aucs, (tuned_threshold, tuned_f1), metrics, _ = concurrently(
             self.out.spark,
-            lambda: ClassCounts.of(train),
             lambda: auc_by_model(validation, [BASELINE_PROBABILITY, PROBABILITY]).collect(),
             lambda: tune(validation, PROBABILITY),
             lambda: evaluate(test, PROBABILITY, self.out / "test", top_percent=top).first(),
@@ -209,7 +283,7 @@ class TrainingRun:
             "test_rows": metrics.n_rows,
             "train_payers": counts.payers,
             "test_payers": metrics.tp + metrics.fn,
-            "balanced_payers": counts.payers + counts.missing_payers(self.settings.oversampling.ratio),
+            "balanced_payers": self.balanced_counts.payers,
             "logistic_auc": auc_of[BASELINE_PROBABILITY],
             "boosted_auc": auc_of[PROBABILITY],
             "tuned_threshold": tuned_threshold,
@@ -225,11 +299,18 @@ class TrainingRun:
 
 def panel_to_worklist(spark: SparkSession, panel_path: str, out_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Train on a Parquet panel, publish models, reports and the worklist, and return the ranked rows."""
-    panel = tables.read_checked(spark, panel_path, "debt_panel")
+    panel = tables.read_checked(spark, panel_path, "debt_panel", wide=True)
     run = TrainingRun(panel, Output(spark, out_dir), settings, tables.fingerprint(spark, panel_path))
     return run.finish()["worklist"]
 
 
+def assess_columns(panel: DataFrame, out: Output, settings: Settings = Settings()) -> DataFrame:
+    """Profile a panel with any further columns under `profile`, train on it, and say what each feature adds."""
+    run = TrainingRun(panel, out, settings)
+    concurrently(out.spark, lambda: run.boosted, lambda: explore(panel, out / "profile", settings.as_of))
+    return run.feature_report
+
+
 def workbooks_to_worklist(
     files: DataFrame, out_dir: str, settings: Settings = Settings(), input_token: str | None = None
 ) -> DataFrame:
@@ -237,6 +318,6 @@ def workbooks_to_worklist(
     out, token = Output(files.sparkSession, out_dir), input_token or str(uuid.uuid4())
     if not (out / "landed").was_published_with(stamp=token):
         land_workbooks(files, out, stamp=token)
-    panel = (out / "landed").read().withColumn(ROW_ID, F.struct(*workbooks.ROW_KEY))
+    panel = (out / "landed").read().withColumn(ROW_ID, F.struct(*workbooks.ROW_KEY)).drop(*workbooks.ROW_KEY)
     ranked = TrainingRun(panel, out, settings, token).finish()["worklist"]
     return ranked.selectExpr(f"{ROW_ID}.*", f"* EXCEPT ({ROW_ID})")

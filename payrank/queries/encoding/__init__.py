@@ -7,13 +7,14 @@ from payrank.functions.outcomes import is_labelled
 from payrank.functions.sql import quoted
 from payrank.operators import correlation, encoding, oversampling
 from payrank.operators.cleaning import clean, fill_categories, with_month
-from payrank.operators.encoding import TARGET_COLUMNS, OneHotEncoder, TargetEncoder
-from payrank.operators.features import filled_measures, with_bands
+from payrank.operators.encoding import TARGET_COLUMNS, Encoders, OneHotEncoder, TargetEncoder
+from payrank.operators.features import build_features, filled_measures, with_bands
 from payrank.operators.redundancy import FeatureMerger
 from payrank.operators.scaling import Scaler
 from payrank.operators.splitting import TRAIN, in_split, part, with_split
 from payrank.queries.inputs import fresh_output, fresh_run, panel
 from payrank.schema import ARREARS, BALANCE, LABEL, MEASURES, ROW_ID, SPLIT
+from payrank.session import case_sensitive
 
 # An approximate neighbour is never more than twice as far as the true one, and is usually that one.
 NEIGHBOUR_SLACK = 1.0
@@ -29,12 +30,13 @@ def _digits(encoder: OneHotEncoder) -> Column:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender, age band and the business bands as stored 0/1 columns, shown as one string of digits."""
+    spark = case_sensitive(spark)
     rows, out = with_bands(clean(panel(spark, data_dir))), fresh_output(spark)
     encoder = OneHotEncoder.fit(rows.where(in_split(TRAIN)))
     with (out / "levels").publishing() as version:
         encoder.save(spark, version.path)
-    encoded = encoder.apply(with_split(rows).select(ROW_ID, SPLIT, *encoder.levels))
-    return (out / "one_hot").write(encoded).select(ROW_ID, SPLIT, _digits(encoder))
+    stored = encoder.store(with_split(rows).select(ROW_ID, SPLIT, *encoder.levels), out / "one_hot")
+    return stored.select(ROW_ID, SPLIT, _digits(encoder))
 
 
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +78,22 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of model features so strongly correlated in train that one is redundant."""
-    run = fresh_run(spark, data_dir)
-    return correlation.collinear_pairs(run.unstored_train(), run.encoders.continuous)
+    train = _categories(spark, data_dir).where(in_split(TRAIN))
+    encoders = Encoders(OneHotEncoder({}), TargetEncoder.fit(train))
+    return correlation.collinear_pairs(encoders.apply(build_features(train)), encoders.continuous)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in every later month has moved from that of the train months."""
+    return fresh_run(spark, data_dir).drift
 
 
 def redundant_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row, the value of every feature merged from correlated contact or money features."""
     run = fresh_run(spark, data_dir)
-    merger = FeatureMerger.fit(part(run.encoded, TRAIN))
+    merger = FeatureMerger.fit(part(run.matrix, TRAIN))
     (run.out / "merge_recipe").write(merger.recipe(spark))
-    reduced = (run.out / "reduced_matrix").write(merger.apply(run.encoded), partition_by=[SPLIT])
+    reduced = (run.out / "reduced_matrix").write(merger.apply(run.matrix), partition_by=[SPLIT])
     return merger.merged_values(reduced, keep=[ROW_ID, SPLIT, LABEL])
 
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -40,6 +41,15 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, except that column names may differ in case alone."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def option(spark: SparkSession, name: str) -> int:
     """The session's value of `spark.payrank.<name>`."""
     return int(spark.conf.get(f"spark.payrank.{name}", str(OPTIONS[name])))
@@ -77,6 +87,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep `df` on the executors for the length of a block. What a lost one held is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few known rows. Going through Arrow spares it a Python task."""
     struct = T.StructType.fromDDL(schema)

@@ -35,12 +35,40 @@ class Oversampling:
             raise ValueError(f"the oversampling ratio must lie between 0 and 1, got {self.ratio}")
 
 
+@dataclass(frozen=True)
+class Roles:
+    """What a model does with the panel's columns.
+
+    Categories are `one_hot` or `target_encoded`; choose the latter for one with very many values. Any column
+    beyond the standard ones that is not named here becomes a numeric feature, if it holds numbers or text.
+    """
+
+    one_hot: tuple[str, ...] = ("genero", "rango_edad_probable")
+    target_encoded: tuple[str, ...] = ("departamento", "banco", "tipo_documento")
+    ignored: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        named = (*self.one_hot, *self.target_encoded, *self.ignored)
+        if len(set(named)) < len(named):
+            raise ValueError(f"a column can have only one role, got {self}")
+
+
 @dataclass(frozen=True)
 class Logistic:
-    """The baseline model. `c` is the inverse strength of the L2 penalty."""
+    """The baseline model. `c` is the inverse strength of the L2 penalty.
+
+    The `solvers` are tried in order until one converges: 'newton' within `newton_steps`, and 'lbfgs'
+    within `max_iterations`. One that does not is logged, and the model records whether any did.
+    """
 
     c: float = 1.0
     max_iterations: int = 1000
+    solvers: tuple[str, ...] = ("newton", "lbfgs")
+    newton_steps: int = 30
+
+    def __post_init__(self) -> None:
+        if not self.solvers or not set(self.solvers) <= {"newton", "lbfgs"}:
+            raise ValueError(f"the solvers are 'newton' and 'lbfgs', got {self.solvers}")
 
 
 @dataclass(frozen=True)
@@ -62,7 +90,10 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that decides the outcome of a run, apart from its input."""
+    """Everything that decides the outcome of a run, apart from its input.
+
+    With `date_formats`, such as 'DD/MM/YYYY', debt dates are read in those instead of year first.
+    """
 
     as_of: date = AS_OF
     cutoffs: Cutoffs = Cutoffs()
@@ -70,6 +101,8 @@ class Settings:
     logistic: Logistic = Logistic()
     boosting: Boosting = Boosting()
     top_percent: int = TOP_PERCENT
+    roles: Roles = Roles()
+    date_formats: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not 0 <= self.top_percent <= 100:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrank.functions.sql import quoted
 from payrank.schema import TABLE_TYPES, ddl, require_columns
 from payrank.session import tuned
 from payrank.sources import files
@@ -19,11 +20,15 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_checked(spark, table_path(data_dir, table), table)
 
 
-def read_checked(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Parquet data that must have the columns of `table`; fails before any work if it does not."""
+def read_checked(spark: SparkSession, path: str, table: str, wide: bool = False) -> DataFrame:
+    """Parquet data that must have the columns of `table`; fails before any work if it does not.
+
+    Further columns are left out, or with `wide` follow the declared ones.
+    """
     df = tuned(spark).read.parquet(path)
     require_columns(df, TABLE_TYPES[table], path)
-    return df.selectExpr(*TABLE_TYPES[table])
+    further = [quoted(name) for name in df.columns if wide and name not in TABLE_TYPES[table]]
+    return df.selectExpr(*TABLE_TYPES[table], *further)
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:

@@ -1,12 +1,17 @@
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from payrank.operators.encoding import OneHotEncoder, TargetEncoder
 from payrank.operators.scaling import Scaler
 from payrank.queries.encoding import standard_scale
 from payrank.schema import MEASURES
-from payrank.session import small_table
+from payrank.session import case_sensitive, small_table
+from payrank.sources.outputs import Output
 from tests import samples
-from tests.support import column, stated, tuples
+from tests.support import column, plan_of, stated, tuples
 
 
 def banks(spark, names):
@@ -27,6 +32,44 @@ def test_levels_that_differ_only_in_case_can_be_stored(spark, out):
     assert sorted(tuples(stored)) == [(0, 1, 0, 0), (1, 0, 1, 0), (2, 0, 0, 1)]
 
 
+def test_dummies_are_published_under_their_exact_names(spark, out):
+    session, levels = case_sensitive(spark), ["", "NO APLICA", "a.b`c", "no aplica"]
+    output = Output(session, out.folder)
+    OneHotEncoder({"banco": levels}).store(banks(session, levels), output)
+    (file,) = Path(output.current().path).glob("part-*")
+    assert pq.read_table(file).drop_columns("row_id").to_pydict() == {
+        "banco_NO APLICA": [0, 1, 0, 0],
+        "banco_a.b`c": [0, 0, 1, 0],
+        "banco_no aplica": [0, 0, 0, 1],
+    }
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_a_column_may_have_any_number_of_levels(spark):
+    names = [f"{number:05d}" for number in range(10_050)]
+    encoder = OneHotEncoder({"banco": OneHotEncoder.fit(banks(spark, names), ["banco"]).levels["banco"]})
+    row = encoder.apply(banks(spark, names[-1:])).first()
+    assert len(row) == len(names) and sum(row) == row["banco_10049"] == 1
+
+
+def test_only_rows_with_a_rare_value_of_a_large_mapping_are_shuffled(spark, options):
+    rows = spark.range(3000).selectExpr(
+        "id AS row_id",
+        "if(id % 10 = 0, 'note ' || id, 'region ' || id % 3) AS departamento",
+        "string(id % 7) AS banco",
+        "string(id % 2) AS tipo_documento",
+        "int(id % 4 = 0) AS pago",
+    )
+    encoder = TargetEncoder.fit(rows.where("row_id < 2000"))
+    with options(broadcastBytes=1000):
+        encoded = encoder.apply(rows)
+    plan = plan_of(encoded)
+    assert len(re.findall(r"\) SortMergeJoin", plan)) == 1 and len(re.findall(r"\) BroadcastHashJoin", plan)) == 6
+    assert sorted(tuples(encoded)) == sorted(tuples(encoder.apply(rows)))
+    shuffled = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)\)", plan_of(encoded))
+    assert sorted(map(float, shuffled)) == [200, 300]
+
+
 def test_target_rates_are_smoothed_and_survive_saving(spark, tmp_path):
     train = [("A", 1)] * 10 + [("A", 0)] * 10 + [("B", 0)] * 30 + [("C", None), ("A", 2)]
     TargetEncoder.fit(small_table(spark, train, "banco string, pago int"), ["banco"]).save(spark, str(tmp_path))

@@ -1,15 +1,19 @@
 import math
+from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
-from payrank.models import boosting, logistic
 from payrank.models.boosting import BoostedModel, stop_early
+from payrank.models.calibration import Calibration
 from payrank.models.linear import LinearModel, Term
+from payrank.queries.evaluation import score_calibration
 from payrank.queries.training import logistic_coefficients
 from payrank.schema import MEASURES
 from payrank.session import small_table
-from payrank.settings import Boosting
+from payrank.settings import Boosting, Logistic
 from tests import samples
 from tests.support import column, pairwise_auc, stated
 
@@ -38,17 +42,58 @@ def test_logistic_coefficients_reach_the_optimum(spark, data_root, tmp_path, tab
 
 
 @pytest.mark.parametrize("separable", [False, True])
-@pytest.mark.parametrize("newton_steps", [30, 2])
-def test_both_solvers_reach_the_optimum_of_collinear_features(spark, monkeypatch, newton_steps, separable):
-    monkeypatch.setattr(logistic, "_NEWTON_MAX_STEPS", newton_steps)
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_both_solvers_reach_the_optimum_of_collinear_features(spark, solver, separable):
     a, b, noise = np.random.default_rng(0).normal(size=(3, 300))
     features, labels = np.column_stack([a, b, a + b, np.exp(4 * b)]), (a + noise * (not separable) > 1).astype(int)
     rows = [(*row, 5.0, int(label)) for row, label in zip(features.tolist(), labels, strict=True)]
     train = small_table(spark, rows, "a double, b double, total double, skewed double, constant double, pago int")
-    model = LinearModel.fit(train, train.columns[:-1])
+    model = LinearModel.fit(train, train.columns[:-1], Logistic(solvers=(solver,)))
+    assert model.converged
     assert [term.coefficient for term in model.terms] == pytest.approx([*newton_optimum(features, labels), 0], abs=1e-3)
 
 
+@pytest.mark.parametrize("settings", [Logistic(newton_steps=2), Logistic(max_iterations=2)])
+def test_a_solver_that_does_not_converge_is_reported(spark, caplog, settings):
+    model = LinearModel.fit(noisy_rows(spark, 0), ["signal", "noise"], settings)
+    assert "'newton' did not converge" in caplog.text
+    assert model.converged == ("'lbfgs' did not converge" not in caplog.text) == (settings.max_iterations > 2)
+
+
+def test_a_model_may_have_any_number_of_terms(spark):
+    terms = spark.range(120_000).selectExpr(
+        "id AS term_id", "'m' AS model_name", "'banco' AS feature", "string(id) AS category",
+        "0D AS center", "1D AS spread", "id / 1e5D AS coefficient",
+    )
+    rows = small_table(spark, enumerate(["119999", "none", None]), "row_id int, banco string")
+    scored = LinearModel.from_table(terms, "m").score(rows)
+    assert scored.columns == ["row_id", "banco", "probabilidad_pago"]
+    assert column(scored, "probabilidad_pago") == pytest.approx([1 / (1 + math.exp(-1.19999)), 0.5, 0.5])
+
+
+def test_calibration_is_the_least_squares_monotone_fit(spark, tmp_path):
+    log = pd.DataFrame(samples.score_rows()).dropna(subset="mes")
+    log = log[np.isfinite(log.score_main)]
+    october = log[log.mes.between(date(2025, 10, 1), date(2025, 10, 31)) & log.pago.isin([0, 1])]
+    levels = october.groupby("score_main").pago.agg(["sum", "count"])
+    payers, rows = (np.append(0, levels[name].cumsum()) for name in ("sum", "count"))
+    # The isotonic fit at a point is the largest, over starts, of the smallest mean over the spans that hold it.
+    fitted = [
+        max(((payers[at + 1 :] - payers[start]) / (rows[at + 1 :] - rows[start])).min() for start in range(at + 1))
+        for at in range(len(levels))
+    ]
+    expected = np.interp(log[log.mes > date(2025, 10, 31)].score_main, levels.index, fitted)
+    calibrated = score_calibration(spark, samples.write_tables(tmp_path))
+    assert calibrated.columns == ["row_id", "identificacion", "mes", "pago", "score_main", "probabilidad_pago"]
+    assert column(calibrated, "probabilidad_pago") == pytest.approx(expected, abs=1e-12)
+
+
+def test_calibration_without_outcomes_gives_no_probability(spark, out):
+    rows = small_table(spark, [(1, 0.5, None)], "row_id int, score double, pago int")
+    Calibration.fit(rows, "score").publish(out)
+    assert column(Calibration.load(out).apply(rows, "score"), "probabilidad_pago") == [None]
+
+
 def test_extreme_log_odds_still_give_probabilities(spark):
     rows = small_table(spark, enumerate([-1e308, 0.0, None, 1e308]), "row_id int, x double")
     assert column(LinearModel([Term("x", None, 0, 0, 10)]).score(rows), "probabilidad_pago") == [0, 0.5, 0.5, 1]
@@ -88,14 +133,14 @@ def test_boosting_is_cut_at_its_best_tree_and_reloads(spark, tmp_path):
     assert BoostedModel.load(spark, str(tmp_path)).score(validation).toPandas().equals(scored)
 
 
-def test_shorter_attempts_do_not_change_where_boosting_stops(spark, monkeypatch):
-    traces = []
-    for budgets in ([2, 9], [9]):
-        monkeypatch.setattr(boosting, "_tree_budgets", lambda *_, budgets=budgets: budgets)
-        monkeypatch.setattr(boosting, "_PREFIXES_PER_PASS", budgets[0] + 2)
-        settings = Boosting(max_trees=9, max_depth=2, patience=6)
-        traces.append(BoostedModel.fit(noisy_rows(spark, 0), noisy_rows(spark, 1000), ["signal"], settings).trace)
-    assert traces[0] == traces[1] and len(traces[0]) > 6
+@pytest.mark.parametrize(("max_trees", "patience"), [(5, 4), (60, 2)])
+def test_no_tree_is_fitted_twice_or_after_the_stop(spark, monkeypatch, max_trees, patience):
+    seeds, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, df: seeds.append(self.getSeed()) or fit(self, df))
+    settings = Boosting(max_trees=max_trees, max_depth=2, patience=patience)
+    trace = BoostedModel.fit(noisy_rows(spark, 0), noisy_rows(spark, 1000), ["signal"], settings).trace
+    assert len(seeds) == len(set(seeds)) == len(trace)
+    assert len(trace) == max_trees or trace[-1].rounds_since_best == patience
 
 
 def test_boosting_needs_both_classes_in_validation(spark):
