@@ -8,14 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from payrank.functions.dates import first_day_after
+from payrank.functions.numbers import is_finite
 from payrank.models.bundle import ModelBundle, Scorer
+from payrank.models.calibration import Calibration
 from payrank.models.linear import LinearModel
-from payrank.plans import evaluation, exploration, forecasting, ingestion, preparation, scoring, training
+from payrank.operators.debt_dates import read_debt_dates
+from payrank.operators.splitting import VALIDATION, in_split
+from payrank.plans import cycle, evaluation, exploration, forecasting, ingestion, preparation, scoring, training
 from payrank.plans.maintenance import PanelStore
 from payrank.queries.catalog import all_queries
 from payrank.schema import MONTH
 from payrank.session import start_session
-from payrank.settings import AS_OF, TOP_PERCENT, Boosting, Cutoffs, Oversampling, Settings
+from payrank.settings import AS_OF, TOP_PERCENT, Boosting, Cutoffs, Logistic, Oversampling, Roles, Settings
 from payrank.sources import tables, workbooks
 from payrank.sources.outputs import Output
 from payrank.streaming import delivery
@@ -34,7 +38,7 @@ _STREAMS = {
 }
 
 _OPTIONS = {
-    "--panel": {"required": True, "help": "Parquet panel: row_id and the 18 panel columns"},
+    "--panel": {"required": True, "help": "Parquet panel: row_id, the 18 panel columns and any others"},
     "--workbooks": {"required": True, "help": "folder of .xlsx files, or a .parquet table of workbooks"},
     "--export": {"required": True, "help": "Parquet table of all-text panel lines"},
     "--feed": {"required": True, "help": "Parquet table of messages that add or replace customer-months"},
@@ -54,6 +58,16 @@ _OPTIONS = {
     "--ratio": {"type": float, "default": Oversampling.ratio, "help": "payers per non-payer after oversampling"},
     "--max-trees": {"type": int, "default": Boosting.max_trees, "help": "most trees in the boosted model"},
     "--top-percent": {"type": int, "default": TOP_PERCENT, "help": "share of rows flagged as likely payers"},
+    "--date-formats": {
+        "nargs": "+",
+        "default": (),
+        "metavar": "FORMAT",
+        "help": "how lenders write debt dates, such as DD/MM/YYYY, if not year first; each lender's is inferred",
+    },
+    "--one-hot": {"nargs": "*", "default": Roles.one_hot, "help": "categories that become 0/1 columns"},
+    "--target-encode": {"nargs": "*", "default": Roles.target_encoded, "help": "categories that become payment rates"},
+    "--ignore": {"nargs": "*", "default": (), "help": "further columns of the panel that must not become features"},
+    "--solvers": {"nargs": "+", "default": Logistic.solvers, "help": "newton or lbfgs, tried until one converges"},
     "--threshold": {"type": float, "help": "flag rows from this score instead of the top share"},
     "--attempts": {"type": int, "default": 50, "help": "contact attempts per hundred customers and month"},
     "--source": {"required": True, "help": "folder in which Parquet files arrive"},
@@ -62,7 +76,9 @@ _OPTIONS = {
     "kind": {"choices": list(_STREAMS)},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
-_TRAINING = ("--as-of", "--train-end", "--validation-end", "--ratio", "--max-trees", "--top-percent")
+_DATES = ("--as-of", "--date-formats")
+_MODELS = ("--one-hot", "--target-encode", "--ignore", "--ratio", "--solvers", "--max-trees")
+_TRAINING = (*_DATES, "--train-end", "--validation-end", *_MODELS, "--top-percent")
 
 
 def _job(*options: str) -> Callable:
@@ -94,10 +110,28 @@ class Jobs:
         training.workbooks_to_worklist(self._workbooks(), self.args.out, self._settings(), token)
         return (self.out / "report").read()
 
+    @_job("--panel", "--feed", "--month", *_TRAINING)
+    def monthly_cycle(self) -> DataFrame:
+        """Train, unless the panel is unchanged, merge a delivery and publish the new month's ranked list."""
+        feed = tables.read_checked(self.spark, self.args.feed, "panel_feed")
+        token = tables.fingerprint(self.spark, self.args.panel)
+        return cycle.delivery_to_worklist(self._panel(), feed, self.args.month, self.out, self._settings(), token)
+
+    @_job("--panel", *_TRAINING)
+    def assess_columns(self) -> DataFrame:
+        """Profile a panel that has further columns, train on it and show what each feature adds."""
+        return training.assess_columns(self._wide_panel(), self.out, self._settings())
+
+    @_job("--panel", *_TRAINING)
+    def drift(self) -> DataFrame:
+        """Measure how far each feature has moved in every month since the train months."""
+        token = tables.fingerprint(self.spark, self.args.panel)
+        return training.TrainingRun(self._wide_panel(), self.out, self._settings(), token).drift
+
     @_job("--panel", "--as-of")
     def explore(self) -> DataFrame:
         """Profile every column of a raw panel."""
-        return exploration.explore(self._panel(), self.out, self.args.as_of)
+        return exploration.explore(self._wide_panel(), self.out, self.args.as_of)
 
     @_job("--workbooks")
     def land_workbooks(self) -> DataFrame:
@@ -111,15 +145,15 @@ class Jobs:
         ingestion.land_text_export(tables.read_checked(self.spark, self.args.export, "panel_text"), self.out)
         return (self.out / "bad_cells").read()
 
-    @_job("--panel", "--as-of")
+    @_job("--panel", *_DATES)
     def clean(self) -> DataFrame:
         """Store the cleaned panel in history order."""
-        return preparation.store_cleaned(self._panel(), self.out, self.args.as_of)
+        return preparation.store_cleaned(self._panel(), self.out, self.args.as_of, self.args.date_formats)
 
-    @_job("--panel", "--as-of")
+    @_job("--panel", *_DATES)
     def features(self) -> DataFrame:
         """Store the feature table by month."""
-        return preparation.store_features(self._panel(), self.out, self.args.as_of)
+        return preparation.store_features(self._dated_panel(), self.out, self.args.as_of)
 
     @_job("--panel", "--train-end", "--validation-end")
     def split(self) -> DataFrame:
@@ -133,16 +167,23 @@ class Jobs:
         store.seed(self._panel())
         return store.deliver(tables.read_checked(self.spark, self.args.feed, "panel_feed"))
 
-    @_job("--panel", "--model", "--model-name", "--as-of")
+    @_job("--panel", "--model", "--model-name", *_DATES)
     def score(self) -> DataFrame:
         """Score a whole raw panel with a saved model."""
-        return scoring.score_panel(self._panel(), self._model(), self.out, self.args.as_of)
+        return scoring.score_panel(self._dated_panel(), self._model(), self.out, self.args.as_of)
 
-    @_job("--panel", "--model", "--model-name", "--month", "--as-of", "--top-percent")
+    @_job("--panel", "--model", "--model-name", "--month", *_DATES, "--top-percent")
     def score_month(self) -> DataFrame:
         """Publish one month's ranked list from a saved model."""
-        args = self.args
-        return scoring.score_month(self._panel(), self._model(), args.month, self.out, args.as_of, args.top_percent)
+        args, panel = self.args, self._dated_panel()
+        return scoring.score_month(panel, self._model(), args.month, self.out, args.as_of, args.top_percent)
+
+    @_job("--panel", "--model", "--model-name", "--month", *_DATES)
+    def explain_month(self) -> DataFrame:
+        """List the features that raise and lower each of a month's scores most, under a table of terms."""
+        if self.args.model_name is None:
+            raise ValueError("reasons are read off a model's terms; pass a table of terms and --model-name")
+        return scoring.explain_month(self._dated_panel(), self._model(), self.args.month, self.out, self.args.as_of)
 
     @_job("--panel", "--as-of", "--train-end", "--validation-end")
     def next_month(self) -> DataFrame:
@@ -166,6 +207,14 @@ class Jobs:
         """Export the logged scores of the test months as a CSV worklist."""
         return scoring.export_predictions(self._test_scores(), self.args.score, self.out, self.args.top_percent)
 
+    @_job("--scores", "--score", "--train-end", "--validation-end")
+    def calibrate(self) -> DataFrame:
+        """Turn the test months' logged scores into probabilities, as learned on the validation months."""
+        validation = self._scores().where(in_split(VALIDATION, self._cutoffs()))
+        calibration = Calibration.fit(validation, self.args.score).publish(self.out / "calibration")
+        scored = self._test_scores().where(is_finite(self.args.score))
+        return (self.out / "calibrated").write(calibration.apply(scored, self.args.score))
+
     @_job("--scores", "--score", "--top-percent")
     def rank_months(self) -> DataFrame:
         """Rank every month's customers by their logged scores."""
@@ -199,6 +248,12 @@ class Jobs:
     def _panel(self) -> DataFrame:
         return tables.read_checked(self.spark, self.args.panel, "debt_panel")
 
+    def _wide_panel(self) -> DataFrame:
+        return tables.read_checked(self.spark, self.args.panel, "debt_panel", wide=True)
+
+    def _dated_panel(self) -> DataFrame:
+        return read_debt_dates(self._wide_panel(), self.args.date_formats)
+
     def _scores(self) -> DataFrame:
         return tables.read_checked(self.spark, self.args.scores, "score_log")
 
@@ -228,7 +283,10 @@ class Jobs:
             cutoffs=self._cutoffs(),
             oversampling=Oversampling(ratio=self.args.ratio),
             boosting=Boosting(max_trees=self.args.max_trees),
+            logistic=Logistic(solvers=tuple(self.args.solvers)),
             top_percent=self.args.top_percent,
+            roles=Roles(*map(tuple, (self.args.one_hot, self.args.target_encode, self.args.ignore))),
+            date_formats=tuple(self.args.date_formats),
         )
 
 

@@ -6,6 +6,7 @@ from payrank.functions.bands import ARREARS_BANDS, BALANCE_BANDS
 from payrank.operators import ranking
 from payrank.operators.cleaning import fill_categories, with_month
 from payrank.operators.curves import judged_rows
+from payrank.operators.lookup import prefilter
 from payrank.operators.splitting import TEST
 from payrank.plans import scoring
 from payrank.queries.inputs import MAIN_SCORE, SCORES, fresh_output, panel, saved_model, score_log
@@ -26,6 +27,12 @@ def monthly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(CUSTOMER, ROW_ID, PROBABILITY, PREDICTION, ranking.POSITION)
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every customer of the campaign month, the features that raise and lower the model `full`'s score most."""
+    model = saved_model(spark, data_dir, "full")
+    return scoring.explain_month(panel(spark, data_dir), model, CAMPAIGN_MONTH, fresh_output(spark))
+
+
 def predictions_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored test months exported as a CSV worklist, likeliest payers first, and read back."""
     return scoring.export_predictions(score_log(spark, data_dir, TEST), MAIN_SCORE, fresh_output(spark))
@@ -40,7 +47,8 @@ def top_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-scored tenth of the test rows, with the account details that collectors need."""
     top = ranking.top_rows(score_log(spark, data_dir, TEST), MAIN_SCORE)
     shown = top.select(ROW_ID, CUSTOMER, MONTH, LABEL, MAIN_SCORE, "cutoff")
-    return ranking.with_account_details(shown, panel(spark, data_dir), ["banco", "departamento", BALANCE, ARREARS])
+    accounts = prefilter(panel(spark, data_dir), top, ROW_ID)
+    return ranking.with_account_details(shown, accounts, ["banco", "departamento", BALANCE, ARREARS])
 
 
 def approx_top_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,6 @@
--- uses: feature_table, _usable_terms
-WITH inputs AS (
-    SELECT *, cells -> ('/' || feature) AS cell, CASE
-        WHEN feature = 'intercept' THEN 1
-        WHEN category IS NOT NULL THEN coalesce(feature != 'mes' AND cell = to_json(category), false)::int
-        WHEN json_type(cell) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN cell::double
-        ELSE 0
-    END AS x
-    FROM (SELECT row_id, identificacion, mes, to_json(f) AS cells FROM feature_table f)
-    LEFT JOIN _usable_terms ON model_name = 'full'
-)
+-- uses: _term_inputs
 SELECT
     row_id, identificacion, mes,
     1 / (1 + exp(-coalesce(sum(coefficient * (x - center) / spread), 0))) AS probabilidad_pago
-FROM inputs
+FROM _term_inputs
 GROUP BY row_id, identificacion, mes

@@ -9,17 +9,31 @@ from payrank.operators.curves import roc_auc
 from payrank.operators.features import filled_measures
 from payrank.operators.ranking import POSITION
 from payrank.operators.splitting import TRAIN, VALIDATION, in_split, part
-from payrank.plans import forecasting, training
+from payrank.plans import cycle, forecasting, training
 from payrank.queries.inputs import fresh_output, fresh_run, panel
-from payrank.schema import LABEL, MEASURES, PROBABILITY, ROW_ID, SPLIT
+from payrank.schema import (
+    ARREARS,
+    BALANCE,
+    CUSTOMER,
+    DEBT_AGE,
+    LABEL,
+    MEASURES,
+    MONTH,
+    PREDICTION,
+    PROBABILITY,
+    ROW_ID,
+    SPLIT,
+)
 from payrank.session import scratch_folder
 from payrank.sources.tables import load, table_path
 
+DELIVERY_MONTH = 202601
+
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation month scored by the logistic baseline, with its AUC there."""
     run = fresh_run(spark, data_dir)
-    scored = run.logistic.score(part(run.encoded, VALIDATION)).select(ROW_ID, LABEL, PROBABILITY)
+    scored = run.logistic.score(part(run.matrix, VALIDATION)).select(ROW_ID, LABEL, PROBABILITY)
     stored = (run.out / "validation_scores").write(scored)
     return stored.withColumn("validation_auc", F.lit(roc_auc(stored, PROBABILITY).first().auc).cast("double"))
 
@@ -33,7 +47,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation and test months scored by the boosted model."""
     run = fresh_run(spark, data_dir)
-    return run.boosted.score(run.encoded.where(F.col(SPLIT) != TRAIN)).select(ROW_ID, SPLIT, LABEL, PROBABILITY)
+    return run.boosted.score(run.matrix.where(F.col(SPLIT) != TRAIN)).select(ROW_ID, SPLIT, LABEL, PROBABILITY)
 
 
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +76,22 @@ def workbooks_to_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.workbooks_to_worklist(files, scratch_folder(spark)).drop(POSITION)
 
 
+def trained_top_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trained model's best-scored tenth of the test months, with account details and its payment rate."""
+    account = ("banco", "departamento", "tipo_documento", BALANCE, ARREARS, DEBT_AGE)
+    conduct = ("contacto_total", "meses_sin_pagar_consecutivos")
+    figures = ("cutoff", "test_rows", "segment_rate", "base_rate")
+    segment = fresh_run(spark, data_dir).top_segment
+    return segment.select(ROW_ID, CUSTOMER, MONTH, LABEL, *account, *conduct, PROBABILITY, *figures)
+
+
+def delivery_to_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly cycle: train, merge the lenders' feed, and rank the new month's customers with the saved model."""
+    feed = load(spark, data_dir, "panel_feed")
+    ranked = cycle.delivery_to_worklist(panel(spark, data_dir), feed, DELIVERY_MONTH, fresh_output(spark))
+    return ranked.select(CUSTOMER, "feed_id", LABEL, PROBABILITY, PREDICTION, POSITION)
+
+
 def next_month_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test customer-month's probability of a payment in the month after it."""
     return forecasting.predict_next_month(panel(spark, data_dir), fresh_output(spark)).drop(ROW_ID)

@@ -26,6 +26,10 @@ COMMANDS = [
     (f"evaluate {SCORES} --score score_base --threshold 0.3", "metrics", "threshold = 0.3"),
     (f"rank-months {SCORES} --top-percent 100", "rankings", "prediccion = 1"),
     (f"allocate {SCORES} {PANEL} --attempts 0", "campaign_effort", "attempts = 0"),
+    (f"allocate {SCORES} {PANEL} --attempts 300", "campaign_effort", "contacted <= least(attempts, customers)"),
+    (f"calibrate {SCORES}", "calibrated", "probabilidad_pago BETWEEN 0 AND 1"),
+    (f"explain-month {PANEL} {TERMS} basic --month 202501", "202501/reasons", "reason_rank BETWEEN 1 AND 3"),
+    (f"drift {PANEL} --one-hot --target-encode genero --date-formats YYYY/MM/DD", "drift", "feature != 'genero_M'"),
     ("stream quality --source {data}/panel_feed.parquet", "daily_quality", "messages <= deliveries"),
     (f"stream-scores --source {{data}}/panel_feed.parquet {TERMS} basic", "scores", "probabilidad_pago > 0"),
     ("query split_summary --data {data}", "split_summary", "n_rows > 0"),

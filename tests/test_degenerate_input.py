@@ -45,12 +45,14 @@ NEED_TRAIN_ROWS = {
 }
 # These reach the same failing stage as boosted_trees.
 ALSO_OVERSAMPLE = {
+    "delivery_to_worklist",
     "early_stopping",
     "feature_importance",
     "logistic_baseline",
     "model_run_report",
     "panel_to_worklist",
     "smote_oversample",
+    "trained_top_segment",
 }
 
 

@@ -44,6 +44,18 @@ def test_neighbours_equal_brute_force(spark, options, cloud, task_points):
         assert_same_rows(tuples(nearest_neighbours(table, 5)), expected)
 
 
+def test_slack_bounds_every_distance_among_many_small_cells_in_any_session(spark):
+    points, found = np.random.default_rng(1).normal(size=(3000, 3)), []
+    for partitions in (2, 11):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        table = small_table(session, enumerate(points.tolist()), "id bigint, vector array<double>")
+        found.append(sorted(tuples(nearest_neighbours(table, 5, slack=1.0))))
+    true = np.sort(all_distances(points))[:, :5].ravel()
+    ratios = np.array([distance for *_, distance in found[0]]) / true
+    assert found[0] == found[1] and 1.01 < ratios.max() <= 2
+
+
 @pytest.fixture(scope="module")
 def shared(data_root):
     """The shared panel's folder, its train rows' features, and the distances between its payers."""

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from payrank.operators.features import build_features
+from payrank.operators.lookup import prefilter
+from payrank.plans.scoring import month_features
 from payrank.queries.catalog import all_queries
 from payrank.sources.tables import load
 from tests.support import plan_of
@@ -43,3 +45,15 @@ def test_windows_over_large_groups_run_per_block(spark, at_scale, data_dir, name
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows and all("_block" in window for window in windows)
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
+
+
+def test_a_months_scoring_drops_other_customers_before_history_is_shuffled(spark, data_dir):
+    tree = plan_of(month_features(load(spark, data_dir, "debt_panel"), 202512)).partition("\n\n")[0]
+    assert tree.index("BroadcastHashJoin LeftSemi") > max(tree.rindex("Window"), tree.rindex(" Exchange"))
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_rows"), [(0, 9000), (8192, 1100)])
+def test_a_prefilter_keeps_all_wanted_rows_however_small_it_is(spark, options, broadcast_bytes, most_rows):
+    with options(broadcastBytes=broadcast_bytes):
+        kept = {row.id for row in prefilter(spark.range(9000), spark.range(0, 9000, 9), "id").collect()}
+    assert kept >= set(range(0, 9000, 9)) and len(kept) <= most_rows

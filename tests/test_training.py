@@ -2,24 +2,28 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from payrank import cli
 from payrank.models.boosting import BoostedModel
 from payrank.models.bundle import ModelBundle
-from payrank.plans import scoring
-from payrank.plans.training import TrainingRun, panel_to_worklist
+from payrank.plans import cycle, forecasting, scoring
+from payrank.plans.maintenance import PanelStore
+from payrank.plans.training import TrainingRun, assess_columns, panel_to_worklist
 from payrank.queries import training
 from payrank.schema import SchemaError
-from payrank.settings import Boosting, Settings
+from payrank.session import concurrently
+from payrank.settings import Boosting, Cutoffs, Roles, Settings
 from payrank.sources import worklist_csv
 from payrank.sources.outputs import Output
-from payrank.sources.tables import load
+from payrank.sources.tables import fingerprint, load
 from tests import samples
-from tests.support import assert_same_rows, frame, pairwise_auc, stated, tuples, write_file
+from tests.support import AS_IF_HUGE, assert_same_rows, frame, pairwise_auc, stated, tuples, write_file
 
 FEW_TREES = Settings(boosting=Boosting(max_trees=4))
 
@@ -143,18 +147,111 @@ def test_other_settings_do_not_reuse_a_stage(spark, out):
     assert oldest[1] == oldest[0] + 10
 
 
-def test_test_rows_and_stored_order_do_not_affect_the_models(spark, out):
+def test_test_rows_stored_order_and_table_size_do_not_affect_the_models(spark, out, options):
     rows = samples.panel_rows()
     tampered = [
         row | {"pago": 1, "saldo_capital": 5.0, "banco": "Otro"} if row["mes"] == "2025-11" else row
         for row in reversed(rows)
         if row["mes"] != "2025-12"
     ]
-    first, second = (
-        TrainingRun(frame(spark, "debt_panel", variant), out / name, FEW_TREES).scores.where("split = 'validation'")
-        for name, variant in (("first", rows), ("second", tampered))
+    first = TrainingRun(frame(spark, "debt_panel", rows), out / "first", FEW_TREES).scores
+    with options(**AS_IF_HUGE):
+        second = TrainingRun(frame(spark, "debt_panel", tampered), out / "second", FEW_TREES).scores
+    assert_same_rows(*(tuples(scores.where("split = 'validation'")) for scores in (first, second)))
+
+
+@pytest.mark.parametrize("job", [forecasting.predict_next_month, forecasting.backtest])
+def test_a_later_month_does_not_change_what_is_forecast_before_it(spark, out, job):
+    rows = samples.panel_rows()
+    changes = {"pago": 1, "saldo_capital": 5.0, "banco": "Otro"}
+    tampered = [row | changes if row["mes"] == "2025-12" else row for row in rows]
+    settings = Settings(cutoffs=Cutoffs(202510, 202510))
+
+    def before_december(name: str, variant: list[dict]) -> list[tuple]:
+        result = job(frame(spark, "debt_panel", variant), out / name, settings)
+        return tuples(result.where("mes < '2025-12-01'").drop("pago_siguiente"))
+
+    first, second = concurrently(spark, partial(before_december, "a", rows), partial(before_december, "b", tampered))
+    assert first
+    assert_same_rows(first, second)
+
+
+def test_the_top_segment_holds_the_flagged_rows_with_their_features(finished, data_dir):
+    segment, ranked = (finished / "top_segment").read(), (finished / "ranked").read().toPandas()
+    flagged, features = ranked[ranked.prediccion == 1], stated("feature_table", data_dir)
+    wanted = set(flagged.row_id)
+    assert_same_rows(tuples(segment.select(features.columns)), [row for row in features.fetchall() if row[0] in wanted])
+    (figures,) = segment.select("cutoff", "test_rows", "segment_rows", "segment_rate", "base_rate").distinct().collect()
+    cutoff = np.percentile(ranked.probabilidad_pago, 90)
+    assert tuple(figures) == pytest.approx((cutoff, len(ranked), len(flagged), flagged.pago.mean(), ranked.pago.mean()))
+    assert figures.segment_rate > 2 * figures.base_rate
+
+
+def test_further_columns_are_profiled_learned_and_needed_for_scoring(spark, out):
+    panel = frame(spark, "debt_panel", samples.panel_rows()).selectExpr(
+        "*",
+        "if(row_id % 7 = 0, 'N/D', string(50 * pago + pmod(row_id, 11))) AS `bureau score.v2`",
+        "row_id % 2 = 0 AS weight",
+        "pmod(row_id, 4) AS branch",
+        "pago AS leak",
+        "DATE '2026-01-01' AS loaded",
     )
-    assert_same_rows(tuples(first), tuples(second))
+    roles = Roles(one_hot=("genero", "branch"), ignored=("leak",))
+    lines = assess_columns(panel, out, replace(FEW_TREES, roles=roles)).orderBy("importance_rank").collect()
+    added = {"bureau score.v2", "weight", "branch_1", "branch_2", "branch_3"}
+    assert {line.feature for line in lines if line.is_extra} == added <= set((out / "matrix").read().columns)
+    assert lines[0].feature == "bureau score.v2" and lines[0].test_auc > 0.9
+    assert (out / "profile" / "overview").read().count() == 19 + 5
+
+    again = scoring.score_panel(panel, ModelBundle.load(out / "boosted"), out / "again").where("mes > '2025-10-01'")
+    assert_same_rows(tuples(again), tuples((out / "test_scores").read().select(again.columns)))
+
+
+def test_a_further_column_may_not_pose_as_a_derived_one(spark, out):
+    with pytest.raises(SchemaError, match="named like derived ones"):
+        TrainingRun(frame(spark, "debt_panel", []).selectExpr("*", "1 AS Split"), out)
+
+
+def test_the_monthly_cycle_ranks_the_merged_month_whatever_its_labels(spark, out, tmp_path):
+    tables, month = samples.write_tables(tmp_path / "tables"), 202512
+    feed = load(spark, tables, "panel_feed")
+    ranked = cycle.delivery_to_worklist(load(spark, tables, "debt_panel"), feed, month, out, FEW_TREES)
+    merged = stated("panel_upsert", tables).filter("mes = '2025-12-01'").select("identificacion, feed_id, pago")
+    assert_same_rows(tuples(ranked.select(merged.columns)), merged.fetchall())
+
+    store = PanelStore(out / "store")
+    restated = {"feed_id": F.lit(10**10), "sent_at": F.expr("TIMESTAMP_NTZ '2027-01-01'"), "pago": F.lit(1)}
+    store.merge(store.current().where("mes = '2025-12-01'").withColumns(restated).select(feed.columns))
+    again = cycle.rank_stored_month(month, out, FEW_TREES)
+    assert {row.pago for row in again.collect()} == {1}
+    assert_same_rows(*(tuples(rows.drop("feed_id", "pago")) for rows in (again, ranked)))
+
+
+def test_the_baseline_holds_its_floor_on_many_payers(spark, data_root):
+    scores = training.logistic_baseline(spark, str(data_root / "sf0.1"))
+    payers, auc = scores.selectExpr("sum(pago)", "min(validation_auc)").first()
+    assert payers >= 400 and auc >= 0.75
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (training.boosted_trees, "row_id split pago probabilidad_pago"),
+        (training.early_stopping, "round_no validation_rows validation_auc rounds_since_best is_best"),
+        (training.feature_importance, "feature importance importance_rank in_top"),
+        (training.model_run_report, "train_rows validation_rows test_rows train_payers test_payers balanced_payers"),
+        (training.trained_top_segment, "row_id identificacion mes pago banco departamento tipo_documento"),
+    ],
+)
+def test_the_queries_on_a_run_show_its_tables(spark, finished, data_dir, monkeypatch, query, columns):
+    token = fingerprint(spark, f"{data_dir}/debt_panel.parquet")
+    resumed = TrainingRun(load(spark, data_dir, "debt_panel"), finished, Settings(), token)
+    monkeypatch.setattr(training, "fresh_run", lambda *_: resumed)
+    result = query(spark, data_dir)
+    keys = [row[0] for row in result.collect()]
+    assert " ".join(result.columns).startswith(columns) and 0 < len(keys) == len(set(keys))
+    if query is training.boosted_trees:
+        assert_same_rows(tuples(result), tuples(resumed.scores.select(result.columns)))
 
 
 def test_a_bad_panel_fails_before_anything_is_written(spark, tmp_path):
