@@ -43,14 +43,14 @@ def write_tokens(
     A null or empty text is just the end id. Null ids come first; rows that share an id are all written,
     in an order fixed by their texts. Other columns are ignored, and no rows give a folder with no rows.
     """
-    spark = docs.sparkSession
+    spark, own_encoder = docs.sparkSession, encoder.per_worker()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             row = 0
             for texts in text_chunks(batch["text"]):
-                ids = encoder.encode(texts, end_id)
+                ids = own_encoder().encode(texts, end_id)
                 whole = pa.array([0, len(texts)], pa.int32())
                 yield pa.record_batch(
                     {

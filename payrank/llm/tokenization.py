@@ -7,12 +7,13 @@ import os
 import re
 import string
 import struct
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from payrank.llm.batches import Ragged, offsets_of, over_texts
@@ -33,7 +34,7 @@ class Encoder:
     """A tokenizer that can be sent to tasks. Only the submitting machine needs its file.
 
     `path` defaults to DEFAULT_VOCABULARY in the folder that TOKENIZER_DIR names. If the tokenizer
-    splits at white space and drops it, a text's ids are those of its words in a row, so each task
+    splits at white space and drops it, a text's ids are those of its words in a row, so each worker
     tokenizes a distinct word once and remembers the result. Other tokenizers are given whole texts.
     """
 
@@ -47,11 +48,21 @@ class Encoder:
 
     def ids(self, text: Column | str, end_id: int | None = END_ID) -> Column:
         """The ids of a whole text followed by `end_id`, as binary. Null is the empty text."""
-        return over_texts(lambda texts: self.encode(texts, end_id).to_binary(), text, "binary")
+        encoder = self.per_worker()
+        return over_texts(lambda texts: encoder().encode(texts, end_id).to_binary(), text, "binary")
 
     def count(self, text: Column | str) -> Column:
         """How many tokens a whole text has, without an end id; 0 for null."""
-        return over_texts(lambda texts: pa.array(self.encode(texts).lengths), text, "bigint")
+        encoder = self.per_worker()
+        return over_texts(lambda texts: pa.array(encoder().encode(texts).lengths), text, "bigint")
+
+    def per_worker(self) -> Callable[[], "Encoder"]:
+        """A function that gives all tasks of a Python worker one copy of this encoder, and so one memory of words.
+
+        A worker keeps the value of a broadcast for as long as its tasks use it, which makes an empty one a shelf.
+        """
+        shelf = SparkSession.active().sparkContext.broadcast({})
+        return lambda: shelf.value.setdefault("encoder", self)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text of a chunk, without the tokenizer's own special tokens."""
