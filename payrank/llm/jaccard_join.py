@@ -14,8 +14,6 @@ Shingles are compared by 55-bit hashes, and whole sets by 128-bit digests.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +23,14 @@ from pyspark.sql import functions as F
 
 from payrank.llm.batches import Ragged, offsets_of, over_texts, spans
 from payrank.llm.components import smallest_reachable
-from payrank.llm.prefix_tree import PrefixTree, is_enough
 from payrank.llm.shingle_order import WORD_COUNTERS, ShingleOrder, learn_order
 from payrank.llm.tables import join_narrow, unused_name
-from payrank.session import materialize
+from payrank.llm.tiles import LINKS, TILES, pack_tiles, run_trees
+from payrank.session import materialize, parallelism
 
 # A set weighs its shingles and this much more, which also bounds the number of sets in a tile.
 _SET_WEIGHT = 256
 _TILES_PER_TASK = 4
-_PROBE_CELLS = 1 << 24
-_MAX_PROBES = 1024
-_ROWS_PER_BATCH = 10_000
-_LINKS = "set_id bigint, anchor bigint, links bigint"
 
 
 @dataclass(frozen=True)
@@ -85,14 +79,16 @@ class JaccardJoin:
             "n_shingles bigint, digest binary, prefix array<bigint>",
         )
         summarised = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), summary.alias("summary"))
-        rows = materialize(summarised.selectExpr("doc_id", "text_hash", "summary.*", "monotonically_increasing_id() row"))
+        rows = materialize(
+            summarised.selectExpr("doc_id", "text_hash", "summary.*", "monotonically_increasing_id() AS row")
+        )
 
         identity = F.expr("struct(doc_id IS NULL AS has_no_id, doc_id, text_hash)")
         copies = rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
         sets = materialize(
             copies.agg(F.min("row").alias("set_id"), F.min(identity).alias("first"), F.count("*").alias("copies"))
         )
-        links = materialize(self._links(docs, order, sets, self._routes(self._shared_prefixes(rows, sets))))
+        links = materialize(self._links(docs, order, sets, self._shared_prefixes(rows, sets)))
 
         roots = smallest_reachable(links.select("set_id", "anchor")).toDF("set_id", "root")
         counted = links.groupBy("set_id").agg(F.sum("links").alias("links")).join(roots, "set_id", "left")
@@ -121,16 +117,17 @@ class JaccardJoin:
         distinct = join_narrow(rows.withColumnRenamed("row", "set_id"), sets.select("set_id"), "set_id", "left_semi")
         tokens = distinct.selectExpr("explode(prefix) AS token", "set_id")
         ordered = tokens.repartitionByRange("token", "set_id").sortWithinPartitions("token")
-        shared = ordered.mapInArrow(_drop_lone_tokens, tokens.schema).join(sets.select("set_id", "n_shingles"), "set_id")
+        shared = ordered.mapInArrow(_drop_lone_tokens, tokens.schema)
+        sized = shared.join(sets.select("set_id", "n_shingles"), "set_id")
         smallest_partner = F.expr(f"n_shingles * {self.percent} div 100")
         has_enough = F.count("*").over(Window.partitionBy("set_id")) > self._spare_tokens(smallest_partner)
-        return materialize(shared.withColumn("has_enough", has_enough).where("has_enough").drop("has_enough"))
+        return materialize(sized.withColumn("has_enough", has_enough).where("has_enough").drop("has_enough"))
 
     def _spare_tokens(self, size: Column) -> Column:
         return F.floor(size / _shingles_per_spare_token(self.percent))
 
-    def _routes(self, prefixes: DataFrame) -> DataFrame:
-        """Where each set must go: to which host tile and lane, and whether as a guest or as part of the tree."""
+    def _tiles(self, prefixes: DataFrame) -> DataFrame:
+        """Each set's tile, and about how much that tile weighs."""
         held = materialize(prefixes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
         homes = materialize(
             prefixes.join(held, "token")
@@ -140,13 +137,14 @@ class JaccardJoin:
         loads = materialize(homes.groupBy("home").agg(F.sum("weight").alias("load")))
         parts = f"ceil(load / {self.tile_weight})"
         tile = f"xxhash64(home, pmod(xxhash64(set_id), {parts})) AS tile"
-        tiles = materialize(homes.join(loads, "home").selectExpr("set_id", tile, f"load div {parts} AS weight"))
+        return materialize(homes.join(loads, "home").selectExpr("set_id", tile, f"load div {parts} AS weight"))
 
+    def _lanes(self, pairs: DataFrame) -> DataFrame:
+        """Deal each host's guests into lanes of bounded weight. The host's own tile goes to all of its lanes."""
         earlier_guests = Window.partitionBy("host").orderBy(F.expr("tile <> host"), "tile")
         lane = F.floor((F.sum("weight").over(earlier_guests) - F.col("weight")) / (_TILES_PER_TASK * self.tile_weight))
-        visits = self._paired_tiles(prefixes.join(tiles, "set_id")).select("host", lane.alias("lane"), "tile")
-        needed = visits.selectExpr("host", "lane", "explode(array(host, tile)) AS tile").distinct()
-        return needed.join(tiles, "tile").selectExpr("set_id", "host", "lane", "tile <> host AS is_guest")
+        visits = pairs.select("host", lane.alias("lane"), "tile")
+        return visits.selectExpr("host", "lane", "explode(array(host, tile)) AS tile").distinct()
 
     def _paired_tiles(self, prefixes: DataFrame) -> DataFrame:
         """Each two tiles in which sets of like size share enough prefix tokens, once. The heavier one is the host."""
@@ -163,16 +161,21 @@ class JaccardJoin:
         has_enough = F.count("*") > self._spare_tokens(F.min("size"))
         return meetings.groupBy("host", "tile", "weight").agg(has_enough.alias("has_enough")).where("has_enough")
 
-    def _links(self, docs: DataFrame, order: ShingleOrder, sets: DataFrame, routes: DataFrame) -> DataFrame:
-        """Shingle again just the texts that have a route, and run the trees. Whole sets are never stored."""
-        routes = materialize(routes.join(sets, "set_id").withColumn("first", F.col("first.doc_id")))
-        wanted = join_narrow(docs, routes.select("first"), F.expr("doc_id <=> first"), "left_semi")
-        percent = self.percent
-        whole = over_texts(lambda texts: _whole_sets(order.sets(texts)), "text", "digest binary, tokens binary")
-        shingled = wanted.select(F.inline(F.array(whole)))
-        sent = shingled.dropDuplicates(["digest"]).join(routes, "digest").select(*_Visitor._fields)
-        grouped = sent.repartition("host", "lane").sortWithinPartitions("host", "lane", "is_guest", "set_id")
-        return grouped.mapInArrow(lambda batches: _run_trees(batches, percent), _LINKS)
+    def _links(self, docs: DataFrame, order: ShingleOrder, sets: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """Shingle again just the texts whose tile has a partner, and run the trees. Whole sets are never stored."""
+        tiles, percent = self._tiles(prefixes), self.percent
+        visits = materialize(self._lanes(self._paired_tiles(prefixes.join(tiles, "set_id"))))
+        members = tiles.join(visits.select("tile").distinct(), "tile").join(sets, "set_id")
+        wanted = materialize(members.selectExpr("first.doc_id AS id", "first.text_hash", "set_id", "copies", "tile"))
+
+        texts = join_narrow(docs, wanted, F.expr("doc_id <=> id AND xxhash64(text) = text_hash"), "inner")
+        tokens = over_texts(lambda chunk: order.sets(chunk).to_binary(), "text", "binary")
+        shingled = texts.select("tile", "set_id", "copies", tokens.alias("tokens"))
+        packed = shingled.repartition("tile").sortWithinPartitions("tile", "set_id").mapInArrow(pack_tiles, TILES)
+
+        sent = packed.join(visits, "tile").repartition(parallelism(docs.sparkSession), "host", "lane")
+        ordered = sent.sortWithinPartitions("host", "lane", F.expr("tile <> host"), "tile")
+        return ordered.mapInArrow(lambda batches: run_trees(batches, percent), LINKS)
 
 
 def _shingles_per_spare_token(percent: int) -> int:
@@ -189,82 +192,10 @@ def _drop_lone_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.filter(equals_previous[:-1] | equals_previous[1:])
 
 
-def _digests(sets: Ragged) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(row) for row in sets.rows()], pa.binary())
-
-
 def _summaries(sets: Ragged, percent: int) -> pa.Array:
     """A prefix holds the most shingles that a partner can lack, one more, and the spare tokens."""
     sizes = sets.lengths
     lengths = np.minimum(sizes * (100 - percent) // 100 + 1 + sizes // _shingles_per_spare_token(percent), sizes)
     prefixes = Ragged(sets.values[spans(sets.offsets[:-1], lengths)], offsets_of(lengths))
-    return pa.StructArray.from_arrays([sizes, _digests(sets), prefixes.to_lists()], ["n_shingles", "digest", "prefix"])
-
-
-def _whole_sets(sets: Ragged) -> pa.Array:
-    return pa.StructArray.from_arrays([_digests(sets), sets.to_binary()], ["digest", "tokens"])
-
-
-class _Visitor(NamedTuple):
-    host: int
-    lane: int
-    is_guest: bool
-    set_id: int
-    copies: int
-    tokens: bytes
-
-
-def _run_trees(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    visitors = (_Visitor(**row) for batch in batches for row in batch.to_pylist())
-    lanes = groupby(visitors, key=lambda visitor: (visitor.host, visitor.lane))
-    links = (link for _, lane in lanes for link in _run_lane(lane, percent))
-    for rows in batched(links, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(np.array(rows, np.int64).T), names=["set_id", "anchor", "links"])
-
-
-def _run_lane(visitors: Iterator[_Visitor], percent: int) -> Iterator[tuple[int, int, int]]:
-    """The hosts come first and form the tree. They meet each other in their first lane only."""
-    roles = groupby(visitors, key=lambda visitor: visitor.is_guest)
-    tile = _HostTile(list(next(roles)[1]), percent)
-    if tile.hosts[0].lane == 0:
-        for leaves in batched(range(len(tile.hosts)), tile.probes_at_once):
-            yield from tile.meet([tile.hosts[leaf] for leaf in leaves], np.array(leaves))
-    for _, guests in roles:
-        for probes in batched(guests, tile.probes_at_once):
-            yield from tile.meet(probes, np.full(len(probes), -1))
-    yield from tile.own_links()
-
-
-class _HostTile:
-    """A tile's prefix tree, with the links that its sets have made and which of them are connected so far."""
-
-    def __init__(self, hosts: list[_Visitor], percent: int):
-        self._tree, self._percent = PrefixTree(_sets_of(hosts)), percent
-        self.hosts = [hosts[number] for number in self._tree.leaves]
-        self.probes_at_once = min(_MAX_PROBES, max(1, _PROBE_CELLS // len(self._tree.vocabulary)))
-        self._anchors = np.array([host.set_id for host in self.hosts])
-        self._links = np.zeros(len(hosts), np.int64)
-
-    def meet(self, probes: list[_Visitor], after_leaf: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """For each probe with links: its id, a host that it is connected to, and how many documents it links to."""
-        copies = np.array([probe.copies for probe in probes])
-        links, partners = np.zeros(len(probes), np.int64), after_leaf.copy()
-        for leaf, linked in self._tree.matches(_sets_of(probes), self._percent, after_leaf):
-            links[linked] += self.hosts[leaf].copies
-            self._links[leaf] += copies[linked].sum()
-            earlier = partners[linked]
-            joined = self._anchors[np.append(earlier[earlier >= 0], leaf)]
-            if joined.min() != joined.max():
-                self._anchors[np.isin(self._anchors, joined)] = joined.min()
-            partners[linked] = leaf
-        for number in np.flatnonzero(links):
-            yield probes[number].set_id, self._anchors[partners[number]], links[number]
-
-    def own_links(self) -> Iterator[tuple[int, int, int]]:
-        """The same for the hosts, once all probes have passed."""
-        for leaf in np.flatnonzero(self._links):
-            yield self.hosts[leaf].set_id, self._anchors[leaf], self._links[leaf]
-
-
-def _sets_of(visitors: list[_Visitor]) -> Ragged:
-    return Ragged.of_rows([np.frombuffer(visitor.tokens, np.int64) for visitor in visitors], np.int64)
+    digests = pa.array([xxhash.xxh3_128_digest(row) for row in sets.rows()], pa.binary())
+    return pa.StructArray.from_arrays([sizes, digests, prefixes.to_lists()], ["n_shingles", "digest", "prefix"])

@@ -9,8 +9,8 @@ import numpy as np
 from payrank.llm.batches import Ragged
 
 
-def is_enough(overlap, total_size, percent: int):
-    """Whether two sets with this overlap and sum of sizes reach the threshold. Works on arrays and columns."""
+def _is_enough(overlap: np.ndarray, total_size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets with this overlap and sum of sizes reach the threshold."""
     return overlap * (100 + percent) >= total_size * percent
 
 
@@ -56,14 +56,15 @@ class PrefixTree:
             next_token = node.edge[0] if len(node.edge) else 0
             rest = known.offsets[alive + 1] - np.searchsorted(ordered_cells, alive * n_tokens + next_token)
             best = overlap + np.minimum(rest, node.longest_rest)
-            goes_on = is_enough(best, sizes[alive] + node.smallest_size, percent) & (after_leaf[alive] < node.last_leaf)
+            goes_on = _is_enough(best, sizes[alive] + node.smallest_size, percent)
+            goes_on &= after_leaf[alive] < node.last_leaf
             if not goes_on.any():
                 continue
             alive = alive[goes_on]
             overlap = overlap[goes_on] + holds[node.edge].sum(axis=0, dtype=np.int32)[alive]
             visits.extend((child, alive, overlap) for child in node.children)
             if not node.children:
-                linked = alive[is_enough(overlap, sizes[alive] + node.smallest_size, percent)]
+                linked = alive[_is_enough(overlap, sizes[alive] + node.smallest_size, percent)]
                 if len(linked):
                     yield node.last_leaf, linked
 
