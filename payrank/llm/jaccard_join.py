@@ -3,8 +3,8 @@
 1. Each text becomes a set of shingles in one global order. Equal sets are joined as one.
 2. Two sets can only link if their prefixes, the rarest few shingles, meet; and for each spare token that
    the prefixes are given, they must meet once more. Most sets share too few tokens with anybody.
-3. The others gather under their most widely held prefix shingle, in tiles of bounded weight, so a
-   huge group of near copies becomes many tiles. Tiles are paired when their prefixes meet.
+3. The others gather by size and by their most widely held prefix shingle, in tiles of bounded weight, so
+   a huge group of near copies becomes many tiles. Tiles are paired when their prefixes meet.
 4. A task stores one tile in a prefix tree and streams the paired tiles through it. It reports each set's
    number of links and a spanning forest of them, never the pairs themselves.
 5. The forests are merged into components.
@@ -31,6 +31,7 @@ from payrank.session import materialize, parallelism
 # A set weighs its shingles and this much more, which also bounds the number of sets in a tile.
 _SET_WEIGHT = 256
 _TILES_PER_TASK = 4
+_MIN_CLASS_RATIO = 1.1
 
 
 @dataclass(frozen=True)
@@ -129,10 +130,13 @@ class JaccardJoin:
     def _tiles(self, prefixes: DataFrame) -> DataFrame:
         """Each set's tile, and about how much that tile weighs."""
         held = materialize(prefixes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
+        # Sets that share a passage but are too unequal to link would only draw each other's partners to the tile.
+        size_class = f"floor(log({max(100 / self.percent, _MIN_CLASS_RATIO)}D, n_shingles))"
         homes = materialize(
             prefixes.join(held, "token")
-            .groupBy("set_id", (F.col("n_shingles") + _SET_WEIGHT).alias("weight"))
-            .agg(F.expr("max(struct(holders, token)).token AS home"))
+            .groupBy("set_id", "n_shingles")
+            .agg(F.expr(f"xxhash64(max(struct(holders, token)).token, {size_class}) AS home"))
+            .selectExpr("set_id", "home", f"n_shingles + {_SET_WEIGHT} AS weight")
         )
         loads = materialize(homes.groupBy("home").agg(F.sum("weight").alias("load")))
         parts = f"ceil(load / {self.tile_weight})"
