@@ -7,10 +7,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 2 * 1024 * 1024
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Ragged(NamedTuple):
@@ -79,6 +81,12 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few chunks at a time, unless the session has its own limit. Both sides copy a batch."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * CHUNK_BYTES)
+
+
 def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of about CHUNK_BYTES, with null read as the empty text. No text is ever split."""
     if len(texts) == 0:
@@ -105,5 +113,6 @@ def over_texts(
     def by_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(chunk) for chunk in text_chunks(texts)])
 
+    limit_batches(SparkSession.active())
     column = F.col(text) if isinstance(text, str) else text
     return F.arrow_udf(by_batch if shared_worker else by_chunk, result_type)(column.cast("string"))

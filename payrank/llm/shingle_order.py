@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from payrank.llm.batches import Ragged, text_chunks
+from payrank.llm.batches import Ragged, limit_batches, text_chunks
 from payrank.llm.words import as_sets, fold_shingles, hashed_shingles, hashed_words
 
 WORD_COUNTERS = 1 << 20
@@ -50,6 +50,7 @@ def learn_order(docs: DataFrame, width: int, n_counters: int = WORD_COUNTERS) ->
                 counts += np.bincount(_counters_of(hashed_words(texts), n_counters), minlength=n_counters)
         yield from _as_batches((number, counts[number::_SLICES]) for number in range(_SLICES))
 
+    limit_batches(docs.sparkSession)
     per_task = docs.selectExpr("string(text) AS text").mapInArrow(count_words, _COUNTS)
     totals = np.zeros(n_counters, np.int64)
     for number, counts in per_task.repartition("slice").mapInArrow(_add_slices, _COUNTS).collect():

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.llm import simple8b
-from payrank.llm.batches import Ragged, offsets_of, text_chunks
+from payrank.llm.batches import Ragged, limit_batches, offsets_of, text_chunks
 from payrank.llm.tables import join_narrow
 from payrank.llm.tokenization import END_ID, Encoder
 from payrank.session import parallelism, small_table
@@ -64,6 +64,7 @@ def write_tokens(
                 )
                 row, start = row + len(texts), start + len(ids.values)
 
+    limit_batches(spark)
     order = ["doc_id", F.xxhash64("text")]
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     ordered = rows.repartitionByRange(parallelism(spark), *order).sortWithinPartitions(*order)
