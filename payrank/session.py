@@ -44,8 +44,9 @@ def tuned(spark: SparkSession) -> SparkSession:
 def case_sensitive(spark: SparkSession) -> SparkSession:
     """A session with the same settings, except that column names may differ in case alone."""
     session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.payrank.") or session.conf.isModifiable(key):
+            session.conf.set(key, value)
     session.conf.set("spark.sql.caseSensitive", "true")
     return session
 
