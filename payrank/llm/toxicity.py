@@ -22,9 +22,11 @@ from payrank.sources.outputs import Output
 MAX_PROBABILITY = 0.5
 
 _RATING = "severity double, grade int, p_toxic double"
-# A term is a candidate if this many toxic examples have it, and so many standard deviations more than chance.
+# A term is a candidate if this many toxic examples have it, so many standard deviations more than chance,
+# and if it multiplies the odds of being toxic by this much. The last rules out the language's common words.
 _MIN_TOXIC_EXAMPLES = 2
 _MIN_DEVIATIONS = 2.5
+_MIN_ODDS_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,8 @@ class ToxicityTrainer:
             F.count("term").alias("n"), F.expr("count_if(grade > 0 AND term IS NOT NULL) AS toxic")
         )
         deviations = F.try_divide(F.col("toxic") - share * F.col("n"), F.sqrt(share * (1 - share) * F.col("n")))
-        leaning = counts.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (deviations > _MIN_DEVIATIONS))
+        raises_odds = F.col("toxic") * (1 - share) >= F.expr("n - toxic") * share * _MIN_ODDS_RATIO
+        leaning = counts.where((F.col("toxic") >= _MIN_TOXIC_EXAMPLES) & (deviations > _MIN_DEVIATIONS) & raises_odds)
         return [row.term for row in leaning.orderBy(deviations.desc(), "term").limit(self.max_terms).collect()]
 
     def _regress(self, features: Sparse, n_terms: int, grades: np.ndarray) -> tuple[OrdinalModel, list[int]]:
