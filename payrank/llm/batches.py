@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -109,6 +109,8 @@ def over_texts(
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(kernel, text_chunks(texts))
+        # The worker lives on, and would otherwise hold this task's buffers through the next job.
+        pa.default_memory_pool().release_unused()
 
     def by_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(chunk) for chunk in text_chunks(texts)])

@@ -3,7 +3,7 @@
 A token folder holds two Parquet tables. Parquet is only the container: it gives the files Spark's
 commit protocol, so a lost executor never leaves half a file.
 
-    segments/   a file per shard, in doc_id order by name. A row holds a few megabytes of whole documents:
+    segments/   a file per shard, in doc_id order by name. A row holds about a megabyte of whole documents:
                 shard, start (ids before it in the shard), doc_ids, lengths, and the `simple8b` segment
     shards/     shard, start (ids of all shards before it), n_tokens. Written last: it completes the folder
 """

@@ -23,7 +23,8 @@ ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
-_REMEMBERED_WORDS = 500_000
+# About 25 MB per worker.
+_REMEMBERED_WORDS = 170_000
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{re.escape(string.punctuation)}]*)")
 _SPACING_PROBE = " One  word,\tthen\n\nanother's\r\n\x0b\x0c12 3 . . end "
@@ -114,10 +115,10 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word) if self._has_shortcut else None
-        if plain is None or not plain[1]:
-            ids = _encoded(self._tokenizer, word)
-        else:
-            ids = self[plain[1]] + self[plain[2]] if plain[2] else self._of_letters(word)
+        letters, marks = plain.groups() if plain else ("", "")
+        if letters and marks:
+            return self[letters] + self[marks]
+        ids = self._of_letters(letters) if letters else _encoded(self._tokenizer, word)
         if len(self) < _REMEMBERED_WORDS:
             self[word] = ids
         return ids
