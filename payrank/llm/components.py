@@ -8,13 +8,14 @@ split the partition of a hub. No task holds a node's whole neighbourhood.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrank.llm.tables import as_table
 from payrank.session import materialize
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes: node and root, for each node that is not the smallest of its component."""
     ends = links.toDF("a", "b").where("a <> b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+    edges = as_table(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
     while True:
         upward = edges.selectExpr("other AS node", "node AS other")
         neighbourhoods = edges.union(upward).groupBy("node")
@@ -27,4 +28,4 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         large = materialize(upward.join(lowest, "node").selectExpr("other AS node", "lowest AS other"))
         lowest = materialize(large.groupBy("node").agg(F.min("other").alias("lowest")))
         handed_down = large.join(lowest, "node").where("other <> lowest").select("other", "lowest")
-        edges = materialize(lowest.union(handed_down).toDF("node", "other").distinct())
+        edges = as_table(lowest.union(handed_down).toDF("node", "other").distinct())

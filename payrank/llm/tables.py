@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrank.operators.lookup import fits_broadcast
+from payrank.session import scratch_folder
 from payrank.sources import files
 from payrank.sources.tables import table_path
 
@@ -22,6 +23,17 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows
 
 
+def as_table(df: DataFrame) -> DataFrame:
+    """`df` written to the shared folder and read back, so that Spark knows its true size.
+
+    A checkpoint inherits its plan's size estimate, the product of all joined sizes. In a loop that number's
+    digits multiply with every step, until working it out takes longer than the job.
+    """
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def join_narrow(wide: DataFrame, narrow: DataFrame, on, how: str) -> DataFrame:
     """Join texts to a stored table of decisions, which is broadcast if it is measured to be small enough."""
     return wide.join(F.broadcast(narrow) if fits_broadcast(narrow) else narrow, on, how)
