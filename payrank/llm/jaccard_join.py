@@ -9,11 +9,16 @@
    number of links and a spanning forest of them, never the pairs themselves.
 5. The forests are merged into components.
 
+Counting links means finding them all. Deduplication needs only the components, so it first runs each group of
+many tiles past one of them, its hub. The sets that this connects form a clan and are not compared with each
+other again, which makes the work on a crowd of near copies linear. Any set left over still meets them all.
+
 Shingles are compared by 55-bit hashes, and whole sets by 128-bit digests.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +38,9 @@ _SET_WEIGHT = 256
 _TILES_PER_TASK = 4
 _MIN_CLASS_RATIO = 1.1
 
+# From each set's tile and the pairs of tiles, to the links between their sets.
+Compare = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -55,13 +63,13 @@ class JaccardJoin:
         document, so repeated rows link with each other. A null id is never the smallest of several.
         Other columns are ignored, and no rows give no rows.
         """
-        return self._classify(docs).select("doc_id", "n_shingles", "component_id", "n_links")
+        return self._classify(docs, self._all_links).select("doc_id", "n_shingles", "component_id", "n_links")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, that with the smallest doc_id, unchanged and with all its columns."""
         doc_id, text_hash = unused_name(docs, "listed_id"), unused_name(docs, "listed_hash")
         is_listed = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
-        linked = self._classify(docs).where("n_links > 0")
+        linked = self._classify(docs, self._connecting_links).where("n_links > 0")
         verdicts = materialize(linked.groupBy("doc_id", "text_hash", "is_first").count())
 
         def listed(condition: str, how: str) -> DataFrame:
@@ -71,7 +79,7 @@ class JaccardJoin:
         repeated = listed("is_first AND count > 1", "left_semi").dropDuplicates(["doc_id", "text"])
         return listed("NOT is_first OR count > 1", "left_anti").union(repeated)
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
+    def _classify(self, docs: DataFrame, find_links: Callable[[DataFrame, Compare], DataFrame]) -> DataFrame:
         docs, percent = docs.select("doc_id", "text"), self.percent
         order = learn_order(docs, self.width, self.word_counters)
         summary = over_texts(
@@ -89,7 +97,7 @@ class JaccardJoin:
         sets = materialize(
             copies.agg(F.min("row").alias("set_id"), F.min(identity).alias("first"), F.count("*").alias("copies"))
         )
-        links = materialize(self._links(docs, order, sets, self._shared_prefixes(rows, sets)))
+        links = find_links(self._shared_prefixes(rows, sets), partial(self._compare, docs, order, sets))
 
         roots = smallest_reachable(links.select("set_id", "anchor")).toDF("set_id", "root")
         counted = links.groupBy("set_id").agg(F.sum("links").alias("links")).join(roots, "set_id", "left")
@@ -127,21 +135,54 @@ class JaccardJoin:
     def _spare_tokens(self, size: Column) -> Column:
         return F.floor(size / _shingles_per_spare_token(self.percent))
 
-    def _tiles(self, prefixes: DataFrame) -> DataFrame:
-        """Each set's tile, and about how much that tile weighs."""
+    def _all_links(self, prefixes: DataFrame, compare: Compare) -> DataFrame:
+        tiles = self._tiles(self._homes(prefixes))
+        return compare(tiles, self._paired_tiles(_tile_index(prefixes, tiles)))
+
+    def _connecting_links(self, prefixes: DataFrame, compare: Compare) -> DataFrame:
+        """Enough of the links to connect all that is connected."""
+        homes = self._homes(prefixes)
+        tiles = self._tiles(homes)
+        crowded = tiles.where("n_tiles > 1")
+        if crowded.isEmpty():
+            return compare(tiles, self._paired_tiles(_tile_index(prefixes, tiles)))
+
+        with_hubs = compare(crowded, self._hub_pairs(prefixes, crowded))
+        clans = smallest_reachable(with_hubs.select("set_id", "anchor")).toDF("set_id", "clan")
+        members = clans.union(clans.selectExpr("clan AS set_id", "clan").distinct())
+        home = F.expr(f"if(clan IS NULL, home, xxhash64('clan', clan, {self._size_class}))")
+        tiles = self._tiles(materialize(homes.drop("clan").join(members, "set_id", "left").withColumn("home", home)))
+        index = _with_largest_clans_waiting(_tile_index(prefixes, tiles))
+        return with_hubs.union(compare(tiles, self._paired_tiles(index)))
+
+    def _hub_pairs(self, prefixes: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Each tile with the hub of its home, and the hubs with each other, since a crowd may fill several homes."""
+        hubs = materialize(crowded.groupBy("home").agg(F.min("tile").alias("host")))
+        spokes = crowded.select("home", "tile", "weight").distinct().join(hubs, "home").drop("home")
+        in_hubs = crowded.join(hubs.selectExpr("host AS tile"), "tile")
+        return spokes.unionByName(self._paired_tiles(_tile_index(prefixes, in_hubs))).distinct()
+
+    @property
+    def _size_class(self) -> str:
+        """Sets that share a passage but are too unequal to link would only draw each other's partners to a tile."""
+        return f"floor(log({max(100 / self.percent, _MIN_CLASS_RATIO)}D, n_shingles))"
+
+    def _homes(self, prefixes: DataFrame) -> DataFrame:
+        """Where each set gathers with its likely partners. None has a clan yet."""
         held = materialize(prefixes.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-        # Sets that share a passage but are too unequal to link would only draw each other's partners to the tile.
-        size_class = f"floor(log({max(100 / self.percent, _MIN_CLASS_RATIO)}D, n_shingles))"
-        homes = materialize(
+        return materialize(
             prefixes.join(held, "token")
             .groupBy("set_id", "n_shingles")
-            .agg(F.expr(f"xxhash64(max(struct(holders, token)).token, {size_class}) AS home"))
-            .selectExpr("set_id", "home", f"n_shingles + {_SET_WEIGHT} AS weight")
+            .agg(F.expr(f"xxhash64(max(struct(holders, token)).token, {self._size_class}) AS home"))
+            .withColumn("clan", F.lit(None).cast("bigint"))
         )
-        loads = materialize(homes.groupBy("home").agg(F.sum("weight").alias("load")))
-        parts = f"ceil(load / {self.tile_weight})"
-        tile = f"xxhash64(home, pmod(xxhash64(set_id), {parts})) AS tile"
-        return materialize(homes.join(loads, "home").selectExpr("set_id", tile, f"load div {parts} AS weight"))
+
+    def _tiles(self, homes: DataFrame) -> DataFrame:
+        """Each set's tile, about how much that tile weighs, and how many tiles its home has."""
+        loads = materialize(homes.groupBy("home").agg(F.expr(f"sum(n_shingles + {_SET_WEIGHT}) AS load")))
+        split = homes.join(loads, "home").withColumn("n_tiles", F.ceil(F.col("load") / self.tile_weight))
+        tile = "xxhash64(home, pmod(xxhash64(set_id), n_tiles)) AS tile"
+        return materialize(split.selectExpr("set_id", "clan", "home", "n_tiles", tile, "load div n_tiles AS weight"))
 
     def _lanes(self, pairs: DataFrame) -> DataFrame:
         """Deal each host's guests into lanes of bounded weight. The host's own tile goes to all of its lanes."""
@@ -150,25 +191,27 @@ class JaccardJoin:
         visits = pairs.select("host", lane.alias("lane"), "tile")
         return visits.selectExpr("host", "lane", "explode(array(host, tile)) AS tile").distinct()
 
-    def _paired_tiles(self, prefixes: DataFrame) -> DataFrame:
+    def _paired_tiles(self, index: DataFrame) -> DataFrame:
         """Each two tiles in which sets of like size share enough prefix tokens, once. The heavier one is the host."""
-        index = prefixes.groupBy("token", "tile", "weight").agg(
-            F.count("*").alias("n_sets"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
-        )
+        both = "struct(a.weight, a.tile), struct(b.weight, b.tile)"
         meetings = (
-            index.alias("a")
+            index.where("NOT waits")
+            .alias("a")
             .join(index.alias("b"), "token")
-            .where("(a.weight, a.tile) > (b.weight, b.tile) OR (a.tile = b.tile AND least(a.n_sets, b.n_sets) > 1)")
+            .where("b.waits OR a.tile > b.tile OR (a.tile = b.tile AND least(a.n_sets, b.n_sets) > 1)")
+            .where("(a.clan = b.clan) IS NOT TRUE")
             .where(f"100 * least(a.most, b.most) >= {self.percent} * greatest(a.least, b.least)")
-            .selectExpr("a.tile AS host", "b.tile", "b.weight", "least(a.least, b.least) AS size")
+            .selectExpr(f"greatest({both}).tile AS host", f"least({both}) AS guest", "least(a.least, b.least) AS size")
         )
-        has_enough = F.count("*") > self._spare_tokens(F.min("size"))
-        return meetings.groupBy("host", "tile", "weight").agg(has_enough.alias("has_enough")).where("has_enough")
+        has_enough = (F.count("*") > self._spare_tokens(F.min("size"))).alias("has_enough")
+        pairs = meetings.select("host", "guest.*", "size").groupBy("host", "tile", "weight").agg(has_enough)
+        return pairs.where("has_enough").drop("has_enough")
 
-    def _links(self, docs: DataFrame, order: ShingleOrder, sets: DataFrame, prefixes: DataFrame) -> DataFrame:
+    def _compare(
+        self, docs: DataFrame, order: ShingleOrder, sets: DataFrame, tiles: DataFrame, pairs: DataFrame
+    ) -> DataFrame:
         """Shingle again just the texts whose tile has a partner, and run the trees. Whole sets are never stored."""
-        tiles, percent = self._tiles(prefixes), self.percent
-        visits = materialize(self._lanes(self._paired_tiles(prefixes.join(tiles, "set_id"))))
+        visits, percent = materialize(self._lanes(pairs)), self.percent
         members = tiles.join(visits.select("tile").distinct(), "tile").join(sets, "set_id")
         wanted = materialize(members.selectExpr("first.doc_id AS id", "first.text_hash", "set_id", "copies", "tile"))
 
@@ -179,7 +222,23 @@ class JaccardJoin:
 
         sent = packed.join(visits, "tile").repartition(parallelism(docs.sparkSession), "host", "lane")
         ordered = sent.sortWithinPartitions("host", "lane", F.expr("tile <> host"), "tile")
-        return ordered.mapInArrow(lambda batches: run_trees(batches, percent), LINKS)
+        return materialize(ordered.mapInArrow(lambda batches: run_trees(batches, percent), LINKS))
+
+
+def _tile_index(prefixes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """For each token and tile, how many sets have the token in their prefix, and how large they are."""
+    holders = prefixes.join(tiles, "set_id").groupBy("token", "tile", "weight", "clan")
+    sizes = F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+    return holders.agg(F.count("*").alias("n_sets"), *sizes).withColumn("waits", F.lit(False))
+
+
+def _with_largest_clans_waiting(index: DataFrame) -> DataFrame:
+    """The clan with most tiles at a token waits there for the others, so its own pairs are never even listed."""
+    index = materialize(index)
+    clans = index.where("clan IS NOT NULL").groupBy("token", "clan").count()
+    largest = materialize(clans.groupBy("token").agg(F.expr("max(struct(count, clan)).clan AS largest")))
+    waits = F.expr("(clan = largest) IS TRUE")
+    return materialize(index.join(largest, "token", "left").withColumn("waits", waits).drop("largest"))
 
 
 def _shingles_per_spare_token(percent: int) -> int:

@@ -78,6 +78,23 @@ def test_components_and_link_counts_equal_brute_force(spark, at_scale, join):
     assert Counter(tuples(found)) == Counter(brute_force(ids, texts, join.width, join.percent))
 
 
+def test_deduplicating_through_hubs_equals_brute_force(spark, at_scale):
+    join, (_, texts) = JaccardJoin(tile_weight=3000), crowded_corpus()
+    expected = {component for _, _, component, _ in brute_force(range(len(texts)), texts, join.width, join.percent)}
+    kept = join.deduplicate(with_clashes(documents(spark, texts), "clan", "home"))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
+
+
+def test_deduplicating_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    n_pairs, lanes = [], JaccardJoin._lanes
+    monkeypatch.setattr(JaccardJoin, "_lanes", lambda self, pairs: n_pairs.append(pairs.count()) or lanes(self, pairs))
+    words, n_tiles = prose(random.Random(0), 244).split(), 100
+    texts = [" ".join([*words[: n % 244], f"edit{n}", *words[n % 244 :]]) for n in range(10 * n_tiles)]
+    kept = JaccardJoin(tile_weight=5000).deduplicate(documents(spark, texts))
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert n_tiles / 2 < sum(n_pairs) < 5 * n_tiles
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     texts = ["a b c d e f g h i", "A b c d e f g h i j", "b c d e f g h x", "twice", "twice", "TWICE", "", "", None]
     docs = with_clashes(documents(spark, texts, [5, 4, 3, 6, 6, None, 7, 7, 8]), "listed_id", "first", "count")
@@ -97,6 +114,12 @@ def test_a_chain_and_a_hub_reach_their_smallest_node(spark):
     assert roots == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 140), 999], 100)
 
 
+def test_a_long_chain_does_not_inflate_the_size_estimate(spark):
+    roots = smallest_reachable(spark.range(2000).selectExpr("id", "id + 1"))
+    assert dict(tuples(roots)) == dict.fromkeys(range(1, 2001), 0)
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
 def test_the_shared_documents(spark, small_dir):
     found = queries.near_duplicate_components(spark, small_dir)
     assert sorted(tuples(found)) == sorted(by_sql(statements.NEAR_DUPLICATE_COMPONENTS, small_dir))
