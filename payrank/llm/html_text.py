@@ -7,8 +7,11 @@ best container is kept, with the siblings that score nearly as well or read like
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
+from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import pairwise, takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,17 +32,20 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"
 
 # Elements, ARIA roles and words in a class or id that mark what is not the article, and words that mark what is.
 _CHROME_TAGS = frozenset(
-    """aside audio button canvas dialog footer form iframe label menu nav noscript object script select style svg
+    """aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg
     template textarea title video""".split()
 )
 _CHROME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _CHROME_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments
+    consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_LAYOUT_WORDS = frozenset("has no with without".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
+# Words of names that tell an element's layout or topic, not what it is: has-sidebar, category-social.
+_LAYOUT_WORDS = frozenset("category has no tag with without".split())
 _LANDMARKS = frozenset({"article", "main"})
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -53,6 +59,26 @@ _SIBLING_SHARE = 0.2
 _MIN_SIBLING_POINTS = 2
 _MAX_LINK_DENSITY = 0.5
 
+# The line and column of a start tag.
+_Place = tuple[int, int]
+
+
+class _Chrome(IntEnum):
+    """How strongly an element is marked as no part of the article."""
+
+    NO = 0
+    PERHAPS = 1
+    LIKELY = 2
+    SURELY = 3
+
+
+class _OpenChrome(NamedTuple):
+    """An open element that is taken for chrome, with the strongest mark on it or around it."""
+
+    level: int
+    place: _Place
+    strongest: _Chrome
+
 
 def main_text(html: Column | str) -> Column:
     """The article of a whole page as one line of text; empty if the page is null or has none."""
@@ -68,11 +94,11 @@ def extract(html: str) -> str:
     """The main text of one page: character references decoded, blocks trimmed and joined by a space.
 
     Broken markup is read as far as it goes. Of containers that tie, the first in the page wins.
-    Forms are left out, unless one wraps the whole page, menu and all.
+    Forms, and elements named like a sidebar or a menu, are left out unless they wrap the page's only content.
     """
-    page = _Page(html, _CHROME_TAGS)
-    if page.has_menu_in_form and not page.blocks:
-        page = _Page(html, _CHROME_TAGS - {"form"})
+    page = _Page(html)
+    if page.wrappers and not any(node.is_content and node.chars for node in page.nodes):
+        page = _Page(html, page.wrappers)
     for holder, text, link_chars in page.blocks:
         points = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + text.count(",") + min(len(text) // 100, 3)
         for share, container in zip(_ANCESTOR_SHARES, holder.containers(), strict=False):
@@ -96,6 +122,7 @@ class _Node:
     def __init__(self, tag: str, parent: "_Node | None", is_content: bool = False):
         self.tag, self.parent, self.is_content = tag, parent, is_content
         self.points, self.chars, self.link_chars, self.is_kept = 0.0, 0, 0, False
+        self.has_headline = tag == "h1"
 
     def containers(self) -> Iterator["_Node"]:
         """This element and its ancestors, nearest first, without those that are just a paragraph."""
@@ -120,7 +147,7 @@ def _belongs_with(sibling: _Node, best: _Node) -> bool:
     """Whether a sibling of the best container continues it. A landmark says itself where it ends."""
     if best.tag in _LANDMARKS and sibling.tag not in (best.tag, "h1"):
         return False
-    if sibling.tag in _PARAGRAPHS:
+    if sibling.tag in _PARAGRAPHS or (sibling.is_content and sibling.has_headline):
         return sibling.link_density() < _MAX_LINK_DENSITY / 2
     needed = max(_MIN_SIBLING_POINTS, _SIBLING_SHARE * best.points)
     is_prose = sibling.link_density() < _MAX_LINK_DENSITY
@@ -128,11 +155,17 @@ def _belongs_with(sibling: _Node, best: _Node) -> bool:
 
 
 class _Page(HTMLParser):
-    """The block elements of a page and its blocks of text, in page order, without what is marked as chrome."""
+    """The block elements of a page and its blocks of text, in page order, without what is marked as chrome.
+
+    `wrappers` are the places of the elements that were taken for chrome but hold content. Those in
+    `pardoned` are not taken for chrome.
+    """
 
-    def __init__(self, html: str, chrome_tags: frozenset[str]):
+    def __init__(self, html: str, pardoned: Set[_Place] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self._chrome_tags, self.has_menu_in_form = chrome_tags, False
+        self._pardoned = pardoned
+        self.wrappers: set[_Place] = set()
+        self._open_chrome: list[_OpenChrome] = []
         self.nodes = [_Node("", None)]
         self.blocks: list[tuple[_Node, str, int]] = []
         # Each open element with the block that holds its text, or None inside chrome.
@@ -150,14 +183,17 @@ class _Page(HTMLParser):
             self._end_implied(tag)
         if tag in _VOID:
             return
-        if tag == "nav" and self._depth["form"]:
-            self.has_menu_in_form = True
         holder = self._open[-1][1]
-        if holder is not None:
-            is_chrome, is_content = self._classify(tag, dict(attrs))
-            if is_chrome:
+        surrounding = self._open_chrome[-1].strongest if self._open_chrome else _Chrome.NO
+        if surrounding < _Chrome.SURELY:
+            chrome, is_content = self._classify(tag, dict(attrs))
+            if surrounding and self._shows_wrapper(tag, surrounding, is_content and not chrome):
+                unseen = takewhile(lambda outer: outer.place not in self.wrappers, reversed(self._open_chrome))
+                self.wrappers.update(outer.place for outer in unseen)
+            if chrome and self.getpos() not in self._pardoned:
                 holder = None
-            elif tag in _BLOCKS:
+                self._open_chrome.append(_OpenChrome(len(self._open), self.getpos(), max(chrome, surrounding)))
+            elif holder is not None and tag in _BLOCKS:
                 holder = _Node(tag, holder, is_content)
                 self.nodes.append(holder)
         self._open.append((tag, holder))
@@ -173,6 +209,8 @@ class _Page(HTMLParser):
             if self._open[-1][0] in _BLOCKS:
                 self._end_block()
             self._depth[self._open.pop()[0]] -= 1
+            if self._open_chrome and self._open_chrome[-1].level == len(self._open):
+                self._open_chrome.pop()
 
     def handle_data(self, data: str) -> None:
         if self._open[-1][1] is not None:
@@ -193,22 +231,36 @@ class _Page(HTMLParser):
         for node in reversed(self.nodes[1:]):
             node.parent.chars += node.chars
             node.parent.link_chars += node.link_chars
-
-    def _classify(self, tag: str, attrs: dict[str, str | None]) -> tuple[bool, bool]:
-        """Whether an element is marked as chrome, and whether as content."""
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
-        word_sets = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
-        words = {word for words in word_sets if words.isdisjoint(_LAYOUT_WORDS) for word in words}
-        is_chrome = (
-            tag in self._chrome_tags
-            or ((tag == "header" or "header" in words) and not self._depth["article"])
-            or attrs.get("role") in _CHROME_ROLES
-            or "hidden" in attrs
-            or _HIDDEN_STYLE.search(attrs.get("style") or "") is not None
-            or not words.isdisjoint(_CHROME_WORDS)
-        )
+            node.parent.has_headline |= node.has_headline
+
+    def _classify(self, tag: str, attrs: dict[str, str | None]) -> tuple[_Chrome, bool]:
+        """How strongly an element is marked as chrome, and whether it is marked as content."""
+        # A heading's id spells its text, and the classes within code name its syntax.
+        names = f"{attrs.get('class') or ''} {'' if tag in _HEADINGS else attrs.get('id') or ''}".split()
+        if tag not in _BLOCKS and (self._depth["pre"] or self._depth["code"]):
+            names = []
+        word_lists = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+        telling = (parts for parts in word_lists if _LAYOUT_WORDS.isdisjoint(parts))
+        words = {word for parts in telling for word in (*parts, *map("".join, pairwise(parts)))}
         is_content = tag in _LANDMARKS or attrs.get("role") == "main" or not words.isdisjoint(_CONTENT_WORDS)
-        return is_chrome and tag not in ("html", "body", "main"), is_content
+
+        if tag in ("html", "body", "main"):
+            return _Chrome.NO, is_content
+        is_hidden = "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style") or "")
+        if tag in _CHROME_TAGS or attrs.get("role") in _CHROME_ROLES or is_hidden:
+            return _Chrome.SURELY, is_content
+        is_in_article = self._depth["article"] or self._depth["main"] or not words.isdisjoint(_ARTICLE_WORDS)
+        if (tag == "header" or "header" in words) and not is_in_article:
+            return _Chrome.LIKELY, is_content
+        if not words.isdisjoint(_CHROME_WORDS):
+            return _Chrome.PERHAPS if is_content else _Chrome.LIKELY, is_content
+        return _Chrome.PERHAPS if tag == "form" else _Chrome.NO, is_content
+
+    def _shows_wrapper(self, tag: str, surrounding: _Chrome, is_content: bool) -> bool:
+        """Whether this element, found inside supposed chrome, shows that to be a wrapper of the page."""
+        if tag == "main" or (tag == "h1" and self._depth["article"]):
+            return True
+        return surrounding == _Chrome.PERHAPS and (is_content or (tag == "nav" and self._depth["form"] > 0))
 
     def _end_implied(self, tag: str) -> None:
         if self._depth["p"] and tag != "br":

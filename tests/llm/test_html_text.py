@@ -18,7 +18,7 @@ FIRST = "The harbour opened in spring, and by autumn, against all forecasts, it
 SECOND = "Ships waited outside for days, some for weeks, while the town built another quay."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f"<p><a href='/{n}'>Another headline, long, with commas, number {n}</a></p>" for n in range(9))
-SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <form> <br/> <! <![ &# < > x".split()
+SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <form> </form> <main> <br/> <! <![ &# < > x".split()
 
 
 @pytest.mark.parametrize(
@@ -34,6 +34,13 @@ SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <tr> <nav> <form> <br/> <! <!
         f"<body class=menu-open><div id=cookie-notice>{STORY}</div><p>{FIRST}<span hidden>x</span><p>{SECOND}",
         f"<p>{FIRST}<script>a = '</p>'</script><!-- <p>x --><p style='display: none'>x<p>{SECOND}<style>b {{}}",
         f"<form id=page><nav>{LINKS}</nav><div>{STORY}</div></form>",
+        f"<form><div class=menu>Home</div><div id=content>{STORY}</div></form><form><p>Sign up, today</form>",
+        f"<div class=content-sidebar-wrap><article>{STORY}</article><div class=sidebar>{STORY}</div></div>",
+        f"<div class=sidebar-left><div class=sidebar>{STORY}</div><main>{STORY}</main></div>",
+        f"<article class='post tag-social category-ads'>{STORY}</article>",
+        f"<div>{STORY}</div><section id=comments><article>{STORY * 3}</article></section>",
+        f"<div>{STORY}</div><ol class=commentlist><li>{FIRST}</ol><div id=side-bar>{STORY}</div>",
+        f"<article>{STORY}</article><div class=related-content><article><h1>Next</h1>{STORY}</article></div>",
     ],
 )
 def test_only_the_story_is_kept(page):
@@ -50,8 +57,11 @@ def test_only_the_story_is_kept(page):
         ("<![odd]><p>1 < 2", "1 < 2"),
         ("<title>Only a title</title><nav>Home</nav><div><a href=x>Link</a></div>", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<main><header><h1>Title</h1></header><h2 id=social-life>Social life</h2></main>", "Title Social life"),
+        (f"<div class=entry-header><h1>Title</h1></div><div class=entry-content>{FIRST}</div>", f"Title {FIRST}"),
+        ("<article><pre>x = 1 <span class=comment># one</span></pre></article>", "x = 1 # one"),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_text_is_decoded_and_spaced(page, text):
     assert extract(page) == text
