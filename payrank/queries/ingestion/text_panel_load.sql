@@ -13,7 +13,7 @@ WITH numbers AS (
 ), cells AS (
     FROM numbers
     UNION ALL
-    SELECT line_id, 'mes', mes, make_date(mes_int // 100, mes_numero, 1)::varchar
+    SELECT line_id, 'mes', mes, make_date(nullif(mes_int // 100, 0), mes_numero, 1)::varchar
     FROM panel_text LEFT JOIN period_key USING (line_id)
     UNION ALL
     SELECT
