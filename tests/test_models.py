@@ -4,8 +4,8 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
 
+from payrank.models import boosting
 from payrank.models.boosting import BoostedModel, stop_early
 from payrank.models.calibration import Calibration
 from payrank.models.linear import LinearModel, Term
@@ -135,8 +135,8 @@ def test_boosting_is_cut_at_its_best_tree_and_reloads(spark, tmp_path):
 
 @pytest.mark.parametrize(("max_trees", "patience"), [(5, 4), (60, 2)])
 def test_no_tree_is_fitted_twice_or_after_the_stop(spark, monkeypatch, max_trees, patience):
-    seeds, fit = [], RandomForestRegressor.fit
-    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, df: seeds.append(self.getSeed()) or fit(self, df))
+    seeds, fit = [], boosting.fit_tree
+    monkeypatch.setattr(boosting, "fit_tree", lambda *args: seeds.append(args[-1]) or fit(*args))
     settings = Boosting(max_trees=max_trees, max_depth=2, patience=patience)
     trace = BoostedModel.fit(noisy_rows(spark, 0), noisy_rows(spark, 1000), ["signal"], settings).trace
     assert len(seeds) == len(set(seeds)) == len(trace)
