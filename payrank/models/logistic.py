@@ -1,27 +1,38 @@
-"""Fitting L2-penalised logistic regression with MLlib in as few passes as possible.
+"""Fitting L2-penalised logistic regression in as few passes as possible.
 
-Lags and means make the features nearly collinear, so L-BFGS needs hundreds of passes over the rows
-where Newton's method, which MLlib offers as a generalised linear model, needs about ten. Both find
-the same optimum. A Newton step costs the square of the number of features per row, though, and MLlib
-takes it for at most 4,095 of them: name L-BFGS alone in the settings for thousands of features.
+Lags and means make the features nearly collinear, so MLlib's L-BFGS needs hundreds of passes over the rows
+where Newton's method needs about ten. Both find the same optimum. A Newton step is one Spark job over cached
+blocks of rows, whose tasks sum the gradient and the Hessian by matrix products. It costs the square of the
+number of features per row, though: name L-BFGS alone in the settings for thousands of features.
 """
 
 import logging
-from collections.abc import Sequence
-
+import math
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from operator import add
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from payrank.models.examples import TARGET, VECTOR, WEIGHT, with_vector
-from payrank.session import materialize
+from payrank.operators.chunks import Chunk, map_chunks
+from payrank.session import cached
 from payrank.settings import Logistic
 
+# The task code travels with the job, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 log = logging.getLogger(__name__)
 
 _PRIOR_SCALE = 1e-3
+_TOLERANCE = 1e-6
+_LOSS_ROUNDING = 1e-10
+_MAX_COLLECTED_CELLS = 8_000_000
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET, "weightCol": WEIGHT}
 
 
@@ -44,28 +55,72 @@ def fit_coefficients(
 
 
 def _newton(rows: DataFrame, columns: Sequence[str], settings: Logistic) -> tuple[list[float], bool]:
-    observed = with_vector(rows.withColumn("_one", F.lit(1.0)), ["_one", *columns])
-    prior = _prior_rows(rows.sparkSession, len(columns), settings.c)
-    steps = min(settings.newton_steps, settings.max_iterations)
-    model = GeneralizedLinearRegression(family="binomial", fitIntercept=False, maxIter=steps, **_COLUMNS).fit(
-        materialize(observed.select(prior.columns).unionByName(prior))
-    )
-    return model.coefficients.toArray().tolist(), model.summary.numIterations < steps
-
-
-def _prior_rows(spark: SparkSession, n_slopes: int, c: float) -> DataFrame:
-    """The penalty as one extra row per slope (Greenland's data augmentation, 2003).
-
-    The estimator's own `regParam` is relative to weights that change with every step, so it cannot
-    express a fixed penalty. A row with outcome one half, weight w and a single small feature value s
-    adds `w * (s * slope)^2 / 8` to the loss, up to a constant and a negligible higher power of s.
+    prior = _prior_rows(len(columns), settings.c)
+    packed = map_chunks(rows, [*columns, TARGET, WEIGHT], [], _pack, "block binary")
+    best, step, lowest = np.zeros(len(columns) + 1), 0.0, math.inf
+    with cached(packed.rdd) as blocks:
+        depth = 1 if blocks.getNumPartitions() * len(best) ** 2 <= _MAX_COLLECTED_CELLS else 3
+        for _ in range(min(settings.newton_steps, settings.max_iterations)):
+            tried = best + step
+            sums = blocks.map(_unpack).map(partial(_sums, tried)).treeReduce(add, depth) + _sums(tried, prior)
+            hessian, gradient, loss = sums[:-1, :-1], sums[-1, :-1], sums[-1, -1]
+            # A step that overshoots is tried again at half its length.
+            if not (np.isfinite(sums).all() and loss <= lowest * (1 + _LOSS_ROUNDING)):
+                step = step / 2
+                continue
+            best, step, lowest = tried, -np.linalg.solve(hessian, gradient), loss
+            if np.abs(step).max() < _TOLERANCE:
+                return (best + step).tolist(), True
+    return (best + step).tolist(), False
+
+
+def _prior_rows(n_slopes: int, c: float) -> np.ndarray:
+    """The penalty as one extra row per slope (Greenland's data augmentation, 2003), laid out as by `_unpack`.
+
+    A row with outcome one half, weight w and a single small feature value s adds `w * (s * slope)^2 / 8`
+    to the loss, up to a constant and a negligible higher power of s.
     """
-    values = F.expr(f"transform(sequence(0, {n_slopes}), i -> if(i = id, {_PRIOR_SCALE}D, 0D))")
-    return spark.range(1, n_slopes + 1, numPartitions=1).select(
-        array_to_vector(values).alias(VECTOR),
-        F.lit(0.5).alias(TARGET),
-        F.lit(4 / (c * _PRIOR_SCALE**2)).alias(WEIGHT),
-    )
+    ones = np.ones(n_slopes)
+    return np.vstack([0 * ones, np.diag(_PRIOR_SCALE * ones), ones / 2, ones * 4 / (c * _PRIOR_SCALE**2)])
+
+
+def _pack(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
+    """Each chunk as one value. Most features have few distinct values, which are then kept only once."""
+    for lines, _ in chunks:
+        columns = []
+        for plain in map(pa.array, lines):
+            coded = plain.dictionary_encode()
+            codes = coded.indices.cast(pa.from_numpy_dtype(np.min_scalar_type(len(coded.dictionary))))
+            columns.append(min(plain, pa.DictionaryArray.from_arrays(codes, coded.dictionary), key=lambda a: a.nbytes))
+        block, sink = pa.record_batch(columns, names=[""] * len(columns)), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, block.schema) as writer:
+            writer.write_batch(block)
+        yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()])], names=["block"])
+
+
+def _unpack(packed: tuple[bytes]) -> np.ndarray:
+    """A line each for the intercept's ones, the features, the outcomes and the weights."""
+    block = pa.ipc.open_stream(packed[0]).read_next_batch()
+    lines = np.ones((block.num_columns + 1, block.num_rows))
+    for line, column in zip(lines[1:], block.columns, strict=True):
+        coded = pa.types.is_dictionary(column.type)
+        line[:] = np.asarray(column.dictionary).take(np.asarray(column.indices)) if coded else np.asarray(column)
+    return lines
+
+
+def _sums(coefficients: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """The Hessian of these rows' loss, with the gradient in one more line and the loss itself in the corner."""
+    sums = np.zeros((len(coefficients) + 1,) * 2)
+    # A few thousand rows at a time stay in the processor's cache between the products.
+    for part in np.array_split(lines, lines.shape[1] // 2048 + 1, axis=1):
+        features, outcomes, weights = part[:-2], part[-2], part[-1]
+        log_odds = coefficients @ features
+        unpaid_loss = np.logaddexp(0, log_odds)
+        leaning = features * np.sqrt(weights * np.exp(log_odds - 2 * unpaid_loss))
+        sums[:-1, :-1] += leaning @ leaning.T
+        sums[-1, :-1] += features @ (weights * (np.exp(log_odds - unpaid_loss) - outcomes))
+        sums[-1, -1] += weights @ (unpaid_loss - outcomes * log_odds)
+    return sums
 
 
 def _quasi_newton(

@@ -124,11 +124,9 @@ def build_features(panel: DataFrame, as_of: date = AS_OF, extra: Sequence[str] =
     """
     require_columns(panel, PANEL_TYPES, "the panel")
     dated = with_month(null_non_finite(panel)).where(F.isnotnull(MONTH))
-    # History comes first, so that the other features are not carried through its shuffle.
+    # Text is cleaned while the rows are narrow. History comes next, so that its shuffle carries few other features.
     return (
-        with_history(with_contact_total(dated))
-        .transform(with_debt_age, as_of)
-        .transform(clean_categories)
+        with_history(with_contact_total(clean_categories(with_debt_age(dated, as_of))))
         .transform(with_missing_flags)
         .transform(with_business_features)
         .transform(with_bands)

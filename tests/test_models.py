@@ -12,8 +12,9 @@ from payrank.models.linear import LinearModel, Term
 from payrank.queries.evaluation import score_calibration
 from payrank.queries.training import logistic_coefficients
 from payrank.schema import MEASURES
-from payrank.session import small_table
+from payrank.session import shared_folder, small_table
 from payrank.settings import Boosting, Logistic
+from payrank.sources import files
 from tests import samples
 from tests.support import column, pairwise_auc, stated
 
@@ -60,6 +61,20 @@ def test_a_solver_that_does_not_converge_is_reported(spark, caplog, settings):
     assert model.converged == ("'lbfgs' did not converge" not in caplog.text) == (settings.max_iterations > 2)
 
 
+def test_newton_reaches_the_optimum_of_many_rows_without_storing_them(spark):
+    def stored() -> set[str]:
+        return set(files.names_descending(spark, f"{shared_folder(spark)}/*"))
+
+    train = spark.range(0, 450_000, numPartitions=2).selectExpr(
+        "sin(id) AS fine", "id % 3 AS few", "id % 999 AS more", "int(fine + few + 2 * sin(id * id) > 3) AS pago"
+    )
+    before, rows = stored(), train.toArrow().to_pandas()
+    model = LinearModel.fit(train, train.columns[:-1], Logistic(solvers=("newton",)))
+    expected = newton_optimum(rows.drop(columns="pago").to_numpy(float), rows.pago.to_numpy())
+    assert model.converged and stored() <= before
+    assert [term.coefficient for term in model.terms] == pytest.approx(expected, abs=1e-8)
+
+
 def test_a_model_may_have_any_number_of_terms(spark):
     terms = spark.range(120_000).selectExpr(
         "id AS term_id", "'m' AS model_name", "'banco' AS feature", "string(id) AS category",
