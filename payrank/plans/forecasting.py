@@ -14,6 +14,7 @@ from payrank.operators.curves import roc_auc
 from payrank.operators.encoding import Encoders
 from payrank.operators.features import build_features
 from payrank.operators.keys import NEXT_LABEL, one_row_per_month, with_next_label
+from payrank.operators.oversampling import ClassCounts
 from payrank.operators.ranking import worklist_order
 from payrank.operators.rates import pay_rates
 from payrank.operators.splitting import TEST, TRAIN, part, with_split
@@ -27,9 +28,11 @@ from payrank.sources.outputs import Output
 _BACKTEST = "mes date, train_rows bigint, train_payers bigint, test_rows bigint, test_payers bigint, auc double"
 
 
-def _fit_logistic(train: DataFrame, settings: Logistic, label: str = LABEL) -> ModelBundle:
+def _fit_logistic(
+    train: DataFrame, settings: Logistic, label: str = LABEL, counts: ClassCounts | None = None
+) -> ModelBundle:
     encoders = Encoders.fit(train, label)
-    return ModelBundle(encoders, LinearModel.fit(encoders.apply(train), encoders.columns, settings, label))
+    return ModelBundle(encoders, LinearModel.fit(encoders.apply(train), encoders.columns, settings, label, counts))
 
 
 def predict_next_month(panel: DataFrame, out: Output, settings: Settings = Settings()) -> DataFrame:
@@ -66,7 +69,8 @@ def backtest(panel: DataFrame, out: Output, settings: Settings = Settings()) ->
         train_rows, train_payers = sum(m.labelled for m in earlier), sum(m.payers for m in earlier)
         auc = None
         if 0 < train_payers < train_rows and 0 < test_payers < test_rows:
-            bundle = _fit_logistic(features.where(F.col(MONTH) < month), settings.logistic)
+            counts = ClassCounts(train_rows - train_payers, train_payers)
+            bundle = _fit_logistic(features.where(F.col(MONTH) < month), settings.logistic, counts=counts)
             scored = bundle.score(features.where(F.col(MONTH) == month)).select(ROW_ID, LABEL, PROBABILITY)
             auc = roc_auc((out / "scores" / f"{month:%Y%m}").write(scored), PROBABILITY).first().auc
         return month, train_rows, train_payers, test_rows, test_payers, auc

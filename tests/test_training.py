@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from payrank import cli
 from payrank.models.boosting import BoostedModel
 from payrank.models.bundle import ModelBundle
+from payrank.operators.oversampling import ClassCounts
 from payrank.plans import cycle, forecasting, scoring
 from payrank.plans.maintenance import PanelStore
 from payrank.plans.training import TrainingRun, assess_columns, panel_to_worklist
@@ -291,3 +292,9 @@ def test_the_backtest_trains_on_all_earlier_months(spark, data_dir):
         earlier = np.sum([counts for month, *counts in months if month < line.mes], axis=0)
         assert [line.train_rows, line.train_payers] == list(earlier)
         assert (line.mes, line.test_rows, line.test_payers) in months and line.auc > 0.7
+
+
+def test_the_backtest_counts_the_classes_once_for_all_months(spark, out, monkeypatch):
+    monkeypatch.delattr(ClassCounts, "of")
+    lines = forecasting.backtest(frame(spark, "debt_panel", samples.panel_rows()), out).collect()
+    assert any(line.auc is not None for line in lines)
