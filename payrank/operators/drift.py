@@ -1,16 +1,26 @@
 """How far features have moved since the train months, by the population stability index."""
 
-from collections.abc import Sequence
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.functions.sql import doubles
+from payrank.functions.sql import quoted
+from payrank.operators.chunks import Chunk, map_chunks
 from payrank.operators.quantiles import order_statistics
 from payrank.operators.splitting import TRAIN, part
 from payrank.schema import MONTH, SPLIT
 from payrank.session import materialize, small_table
 
+# The task code travels with the job, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Added to the rows of every bin, so that an empty one leaves the index finite.
 _PRIOR_ROWS = 0.5
 
@@ -35,16 +45,16 @@ def stability_by_month(
     ]
     edges = small_table(matrix.sparkSession, lines, "number int, feature string, edges array<double>")
 
-    bin_number = " + ".join(f"int(value > get(edges, {k}) IS TRUE)" for k in range(n_quantiles - 1))
-    per_bin = ", ".join(f"count_if(bin = {k})" for k in range(n_quantiles))
+    count = partial(_count_bins, {number: cuts for number, _, cuts in lines}, n_quantiles)
+    per_bin = ", ".join(f"sum(counts[{k}])" for k in range(n_quantiles))
     shares = f"transform(slice(counts, 1, n_bins), n -> (n + {_PRIOR_ROWS}D) / (n_rows + {_PRIOR_ROWS}D * n_bins))"
-    month = F.expr(f"if({SPLIT} = '{TRAIN}', NULL, {MONTH}) AS {MONTH}")
+    month = f"if({SPLIT} = '{TRAIN}', NULL, {MONTH}) AS {MONTH}"
+    filled = matrix.withColumns({name: F.expr(f"coalesce({quoted(name)}, double('-Infinity'))") for name in columns})
     histograms = materialize(
-        matrix.select(month, F.posexplode(doubles(columns)).alias("number", "value"))
+        map_chunks(filled, columns, [month], count, f"{MONTH} date, number int, n_rows bigint, counts array<bigint>")
         .join(F.broadcast(edges), "number")
-        .selectExpr("feature", MONTH, "size(edges) + 1 AS n_bins", f"{bin_number} AS bin")
-        .groupBy("feature", MONTH, "n_bins")
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"array({per_bin}) AS counts"))
+        .groupBy("feature", MONTH, F.expr("size(edges) + 1 AS n_bins"))
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr(f"array({per_bin}) AS counts"))
         .withColumn("shares", F.expr(shares))
     )
 
@@ -52,3 +62,19 @@ def stability_by_month(
     terms = "zip_with(shares, expected, (now, before) -> (now - before) * ln(now / before))"
     later = histograms.where(F.isnotnull(MONTH)).join(F.broadcast(expected), "feature")
     return later.selectExpr("feature", MONTH, "n_rows", "n_bins", f"aggregate({terms}, 0D, (a, b) -> a + b) AS psi")
+
+
+def _count_bins(edges: dict[int, list[float]], n_bins: int, chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
+    """One task's rows per month, feature number and bin."""
+    totals = defaultdict(int)
+    for values, others in chunks:
+        coded = others[MONTH].combine_chunks().dictionary_encode(null_encoding="encode")
+        months, starts = coded.dictionary.to_pylist(), np.asarray(coded.indices) * n_bins
+        for number, cuts in edges.items():
+            bins = len(cuts) - (values[number] <= np.array(cuts)[:, None]).sum(axis=0, dtype=np.min_scalar_type(n_bins))
+            by_month = np.bincount(starts + bins, minlength=len(months) * n_bins).reshape(-1, n_bins)
+            for month, counts in zip(months, by_month, strict=True):
+                totals[month, number] += counts
+    types = {MONTH: pa.date32(), "number": pa.int32(), "n_rows": pa.int64(), "counts": pa.list_(pa.int64())}
+    lines = [dict(zip(types, (*key, counts.sum(), counts), strict=True)) for key, counts in totals.items()]
+    yield pa.RecordBatch.from_pylist(lines, pa.schema(types))

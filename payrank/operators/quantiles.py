@@ -7,22 +7,30 @@ values settles its ranks at once. Only the histograms, whose size is fixed, are
 """
 
 import math
+import sys
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate, batched
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrank.functions.numbers import magnitude_bin
-from payrank.functions.sql import quoted
+from payrank.operators.chunks import Chunk, map_chunks
+
+# The task code travels with the job, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIRST_BINS_PER_DOUBLING = 16
 _ZOOM_BINS = 2048
 _WEIGHT = "_weight"
+_FIGURES = {"series": "bigint", "bin": "bigint", "low": "double", "high": "double", "n_rows": "bigint"}
 
 
 class _Bin(NamedTuple):
@@ -44,9 +52,8 @@ def order_statistics(
 
     A row counts as often as the SQL expression `weight` says.
     """
-    values = [f"double({quoted(column)})" for column in columns]
     weighted = df.withColumn(_WEIGHT, F.expr(weight))
-    coarse = _histograms(weighted, values, magnitude_bin("value", _FIRST_BINS_PER_DOUBLING))
+    coarse = _histograms(weighted, [_Range(column, -math.inf, math.inf) for column in columns])
     histograms = {column: bins for column, bins in zip(columns, coarse, strict=True) if bins}
     counts = {column: sum(b.n_rows for b in bins) for column, bins in histograms.items()}
     searches = {(column, rank): (histograms[column], rank) for column, n in counts.items() for rank in ranks_of(n)}
@@ -102,31 +109,63 @@ def _values_at_ranks(
                 pending[column, rank] = (_Range(column, holder.low, holder.high), offset)
         if not pending:
             return found
-        finer = _zoom(df, sorted({span for span, _ in pending.values()}))
+        spans = sorted({span for span, _ in pending.values()})
+        finer = dict(zip(spans, _histograms(df, spans), strict=True))
         searches = {target: (finer[span], offset) for target, (span, offset) in pending.items()}
 
 
-def _zoom(df: DataFrame, spans: list[_Range]) -> dict[_Range, list[_Bin]]:
-    """An evenly binned histogram of each range, all in one pass."""
-    inside = [f"double({quoted(s.column)}) BETWEEN {s.low!r}D AND {s.high!r}D" for s in spans]
-    values = [f"if({test}, double({quoted(s.column)}), NULL)" for test, s in zip(inside, spans, strict=True)]
-    low = f"array({', '.join(f'{s.low!r}D' for s in spans)})[series]"
-    width = f"array({', '.join(f'{s.high - s.low!r}D' for s in spans)})[series]"
-    bin_of = f"int((value - {low}) / {width} * {_ZOOM_BINS})"
-    return dict(zip(spans, _histograms(df, values, bin_of), strict=True))
-
-
-def _histograms(df: DataFrame, values: Sequence[str], bin_of: str) -> list[list[_Bin]]:
-    """The ascending, non-empty bins of each value expression."""
-    rows = (
-        df.selectExpr(_WEIGHT, f"posexplode(array({', '.join(values)})) AS (series, value)")
-        .where("abs(value) < double('Infinity')")
-        .withColumn("bin", F.expr(bin_of))
-        .groupBy("series", "bin")
-        .agg(*map(F.expr, ("min(value)", "max(value)", f"sum({_WEIGHT})")))
-        .collect()
-    )
+def _histograms(df: DataFrame, spans: Sequence[_Range]) -> list[list[_Bin]]:
+    """The ascending, non-empty bins of each range, all in one pass that reads a column once however many it has."""
+    columns = list(dict.fromkeys(span.column for span in spans))
+    ranges = [[(series, s.low, s.high) for series, s in enumerate(spans) if s.column == name] for name in columns]
+    weight, schema = f"coalesce(bigint({_WEIGHT}), 0) AS weight", ", ".join(map(" ".join, _FIGURES.items()))
+    by_task = map_chunks(df, columns, [weight], partial(_count_bins, ranges), schema)
+    merged = by_task.groupBy("series", "bin").agg(F.min("low"), F.max("high"), F.sum("n_rows")).toArrow()
     bins = defaultdict(list)
-    for series, _, low, high, n_rows in rows:
+    for series, _, low, high, n_rows in zip(*(np.asarray(column).tolist() for column in merged.columns), strict=True):
         bins[series].append(_Bin(low, high, n_rows))
-    return [sorted(bins[series]) for series in range(len(values))]
+    return [sorted(bins[series]) for series in range(len(spans))]
+
+
+def _count_bins(ranges: list[list[tuple]], chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
+    """One task's histograms. `ranges` has the series number, lowest and highest value of each, column by column."""
+    found = {}
+    for lines, others in chunks:
+        weights = np.asarray(others["weight"])
+        weights = None if (weights == 1).all() else weights
+        for line, spans in zip(lines, ranges, strict=True):
+            values, counts = _ascending(line, weights)
+            for series, low, high in spans:
+                inside = slice(values.searchsorted(low, "left"), values.searchsorted(high, "right"))
+                if len(part := values[inside]):
+                    bins = _merged(_bin_numbers(part, low, high), part, part, counts[inside])
+                    if series in found:
+                        bins = _merged(*map(np.concatenate, zip(found[series], bins, strict=True)))
+                    found[series] = bins
+    for series, bins in found.items():
+        yield pa.record_batch([np.full(len(bins[0]), series), *bins], names=list(_FIGURES))
+
+
+def _ascending(values: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The finite values in order, and how often each counts."""
+    finite = np.isfinite(values)
+    if weights is None:
+        return np.unique(values[finite], return_counts=True)
+    order = np.flatnonzero(finite)[values[finite].argsort()]
+    return values[order], weights[order]
+
+
+def _bin_numbers(values: np.ndarray, low: float, high: float) -> np.ndarray:
+    """Even bins within a known range. Without one, bins by magnitude, of which doubles have a fixed number."""
+    if math.isfinite(low):
+        return ((values - low) / (high - low) * _ZOOM_BINS).astype(np.int64)
+    doublings = np.log2(np.where(values == 0, 1, np.abs(values))) + 1100
+    return (np.sign(values) * np.floor(_FIRST_BINS_PER_DOUBLING * doublings)).astype(np.int64)
+
+
+def _merged(numbers: np.ndarray, lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The same figures with one entry per bin number."""
+    order = numbers.argsort(kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(numbers[order]) != 0))
+    figures = ((np.minimum, numbers), (np.minimum, lows), (np.maximum, highs), (np.add, counts))
+    return [combine.reduceat(values[order], starts) for combine, values in figures]
