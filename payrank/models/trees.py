@@ -59,7 +59,7 @@ class Tree(NamedTuple):
 def fit_tree(
     rows: RDD[Block], bins: Bins, settings: Boosting, counts: tuple[int, int], seed: tuple[int, int]
 ) -> Tree:
-    """The tree for the rows' present log-odds, on a share of the rows and, at each node, of the features.
+    """The tree for the rows' present log-odds, on a share of the rows and of the features.
 
     `counts` are the non-payers and payers. Both classes weigh the same in total.
     """
@@ -68,6 +68,7 @@ def fit_tree(
     factor, offset = random.integers(N_KEYS, size=2).tolist()
     draw = (factor | 1, offset, round(settings.row_share * N_KEYS))
     n_features = len(bins.edges)
+    features = np.sort(random.permutation(n_features)[: math.ceil(settings.feature_share * n_features)])
 
     def count(route: Route, nodes: list[int]) -> np.ndarray:
         return rows.mapPartitions(partial(_histograms, bins.words, non_payers / payers, draw, route, nodes)).reduce(add)
@@ -79,7 +80,6 @@ def fit_tree(
     for depth in range(1, settings.max_depth + 1):
         families = []
         for node, histogram in sorted(level.items()):
-            features = np.sort(random.permutation(n_features)[: math.ceil(settings.feature_share * n_features)])
             if split := _best_split(node, histogram, features, lightest):
                 left = complex(histogram[split.feature, : split.edge + 1].sum())
                 tree.splits.append(split)
