@@ -1,9 +1,14 @@
 """Histogram trees against brute force, and the work that they may take."""
 
+import socket
+from contextlib import ExitStack
+
 import numpy as np
 import pytest
 
+from payrank.models import boosting
 from payrank.models.boosting import BoostedModel
+from payrank.models.workers import _loopback_links, without_pauses
 from payrank.settings import Boosting
 from tests.support import pairwise_auc
 
@@ -75,3 +80,23 @@ def test_features_that_tell_nothing_give_no_split(spark):
     model = BoostedModel.fit(rows, rows, ["constant"], Boosting(patience=2))
     assert [step.validation_auc for step in model.trace] == [0.5] * 3
     assert model.importance(spark, ["constant"]).first().importance == 0
+
+
+def test_several_trees_share_one_cached_copy_of_the_rows(spark, monkeypatch):
+    copies, fit = set(), boosting.fit_tree
+    monkeypatch.setattr(boosting, "fit_tree", lambda rows, *rest: copies.add(rows.id()) or fit(rows, *rest))
+    given = (stepped_rows(spark), stepped_rows(spark, 1000), COLUMNS, Boosting(8, max_depth=3, learning_rate=0.5))
+    shared = BoostedModel.fit(*given)
+    assert len(shared.trace) == 8 and len(copies) == 2
+    monkeypatch.setattr(boosting, "_TREES_PER_CACHE", 1)
+    monkeypatch.setattr(boosting, "_MAX_LINEAGE", 3)
+    assert BoostedModel.fit(*given).trace == shared.trace
+
+
+def test_a_task_gets_its_rows_and_sends_its_result_without_delay(spark):
+    def task(rows):
+        rows = list(without_pauses(rows))
+        with ExitStack() as handles:
+            yield rows, {link.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY) for link in _loopback_links(handles)}
+
+    assert spark.sparkContext.parallelize(range(4), 2).mapPartitions(task).collect() == [([0, 1], {1}), ([2, 3], {1})]
