@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from payrank.functions.sql import doubles
 from payrank.operators.features import build_features
 from payrank.operators.lookup import prefilter
 from payrank.plans.scoring import month_features
 from payrank.queries.catalog import all_queries
+from payrank.session import tuned
 from payrank.sources.tables import load
 from tests.support import plan_of
 
@@ -57,3 +59,10 @@ def test_a_prefilter_keeps_all_wanted_rows_however_small_it_is(spark, options, b
     with options(broadcastBytes=broadcast_bytes):
         kept = {row.id for row in prefilter(spark.range(9000), spark.range(0, 9000, 9), "id").collect()}
     assert kept >= set(range(0, 9000, 9)) and len(kept) <= most_rows
+
+
+def test_reading_seventy_features_is_not_generated_as_one_method(spark, out, capsys):
+    stored = out.write(spark.range(3).selectExpr(*(f"double(id + {i}) AS x{i}" for i in range(70))))
+    stored.select(doubles(stored.columns)).explain("codegen")
+    longest = max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+    assert longest > int(tuned(spark.newSession()).conf.get("spark.sql.codegen.hugeMethodLimit"))
