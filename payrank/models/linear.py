@@ -13,7 +13,6 @@ from payrank.functions.sql import double_literal, quoted, text_literal
 from payrank.models.examples import require_both_classes, weighted
 from payrank.models.logistic import fit_coefficients
 from payrank.operators.oversampling import ClassCounts
-from payrank.operators.scaling import Scaler
 from payrank.schema import LABEL, PROBABILITY, columns_of_kind
 from payrank.session import option, small_table
 from payrank.settings import Logistic
@@ -71,8 +70,7 @@ class LinearModel:
         n_rows = sum(counts)
         weights = (n_rows / (2 * counts.non_payers), n_rows / (2 * counts.payers))
         rows = weighted(train, weights, label)
-        scaler = Scaler.fit(rows, columns)
-        (intercept, *slopes), converged = fit_coefficients(scaler.apply(rows), columns, n_rows, settings)
+        scaler, (intercept, *slopes), converged = fit_coefficients(rows, columns, n_rows, settings)
         terms = [
             Term(scale.column, None, scale.center, scale.spread, slope)
             for scale, slope in zip(scaler.scales, slopes, strict=True)

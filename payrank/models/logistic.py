@@ -15,12 +15,14 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from payrank.models.examples import TARGET, VECTOR, WEIGHT, with_vector
+from payrank.models.workers import without_pauses
 from payrank.operators.chunks import Chunk, map_chunks
+from payrank.operators.scaling import Scaler
 from payrank.session import cached
 from payrank.settings import Logistic
 
@@ -38,39 +40,42 @@ _COLUMNS = {"featuresCol": VECTOR, "labelCol": TARGET, "weightCol": WEIGHT}
 
 def fit_coefficients(
     rows: DataFrame, columns: Sequence[str], total_weight: float, settings: Logistic
-) -> tuple[list[float], bool]:
-    """The intercept, then a slope per column, that minimise the weighted loss plus `|slopes|^2 / 2c`.
+) -> tuple[Scaler, list[float], bool]:
+    """The columns' scaler, and the intercept and scaled slopes that minimise the weighted loss plus `|slopes|^2 / 2c`.
 
     Also says whether a solver converged. If none did, these are the last one's last coefficients.
+    The scaler and all Newton steps share one read of the rows.
     """
-    for solver in settings.solvers:
-        if solver == "newton":
-            coefficients, converged = _newton(rows, columns, settings)
-        else:
-            coefficients, converged = _quasi_newton(rows, columns, total_weight, settings)
-        if converged:
-            break
-        log.warning("the logistic solver %r did not converge", solver)
-    return coefficients, converged
-
-
-def _newton(rows: DataFrame, columns: Sequence[str], settings: Logistic) -> tuple[list[float], bool]:
-    prior = _prior_rows(len(columns), settings.c)
-    packed = map_chunks(rows, [*columns, TARGET, WEIGHT], [], _pack, "block binary")
-    best, step, lowest = np.zeros(len(columns) + 1), 0.0, math.inf
-    with cached(packed.rdd) as blocks:
-        depth = 1 if blocks.getNumPartitions() * len(best) ** 2 <= _MAX_COLLECTED_CELLS else 3
-        for _ in range(min(settings.newton_steps, settings.max_iterations)):
-            tried = best + step
-            sums = blocks.map(_unpack).map(partial(_sums, tried)).treeReduce(add, depth) + _sums(tried, prior)
-            hessian, gradient, loss = sums[:-1, :-1], sums[-1, :-1], sums[-1, -1]
-            # A step that overshoots is tried again at half its length.
-            if not (np.isfinite(sums).all() and loss <= lowest * (1 + _LOSS_ROUNDING)):
-                step = step / 2
-                continue
-            best, step, lowest = tried, -np.linalg.solve(hessian, gradient), loss
-            if np.abs(step).max() < _TOLERANCE:
-                return (best + step).tolist(), True
+    with cached(map_chunks(rows, [*columns, TARGET, WEIGHT], [], _pack, "block binary").rdd) as packed:
+        blocks = packed.mapPartitions(without_pauses).map(_unpack)
+        scaler = Scaler.fit_blocks(blocks.map(lambda lines: lines[1:]), columns)
+        for solver in settings.solvers:
+            if solver == "newton":
+                coefficients, converged = _newton(blocks, scaler, settings)
+            else:
+                coefficients, converged = _quasi_newton(scaler.apply(rows), columns, total_weight, settings)
+            if converged:
+                break
+            log.warning("the logistic solver %r did not converge", solver)
+    return scaler, coefficients, converged
+
+
+def _newton(blocks: RDD[np.ndarray], scaler: Scaler, settings: Logistic) -> tuple[list[float], bool]:
+    centers, spreads = np.array([(scale.center, scale.spread) for scale in scaler.scales]).T[:, :, None]
+    scaled, prior = blocks.map(partial(_standardise, centers, spreads)), _prior_rows(len(centers), settings.c)
+    best, step, lowest = np.zeros(len(centers) + 1), 0.0, math.inf
+    depth = 1 if blocks.getNumPartitions() * len(best) ** 2 <= _MAX_COLLECTED_CELLS else 3
+    for _ in range(min(settings.newton_steps, settings.max_iterations)):
+        tried = best + step
+        sums = scaled.map(partial(_sums, tried)).treeReduce(add, depth) + _sums(tried, prior)
+        hessian, gradient, loss = sums[:-1, :-1], sums[-1, :-1], sums[-1, -1]
+        # A step that overshoots is tried again at half its length.
+        if not (np.isfinite(sums).all() and loss <= lowest * (1 + _LOSS_ROUNDING)):
+            step = step / 2
+            continue
+        best, step, lowest = tried, -np.linalg.solve(hessian, gradient), loss
+        if np.abs(step).max() < _TOLERANCE:
+            return (best + step).tolist(), True
     return (best + step).tolist(), False
 
 
@@ -108,6 +113,12 @@ def _unpack(packed: tuple[bytes]) -> np.ndarray:
     return lines
 
 
+def _standardise(centers: np.ndarray, spreads: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    lines[1:-2] -= centers
+    lines[1:-2] /= spreads
+    return lines
+
+
 def _sums(coefficients: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """The Hessian of these rows' loss, with the gradient in one more line and the loss itself in the corner."""
     sums = np.zeros((len(coefficients) + 1,) * 2)

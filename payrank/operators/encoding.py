@@ -145,7 +145,10 @@ class TargetEncoder:
         """
         limit = option(rows.sparkSession, "broadcastBytes")
         rate_of = {name: f"_rate{number}" for number, name in enumerate(self.columns)}
-        rated, rare = rows.withColumns(dict.fromkeys(rate_of.values(), F.lit(None).cast("double"))), {}
+        # Every join copies its rows field by field, but a struct in one piece.
+        passing = [quoted(name) for name in rows.columns if name not in rate_of]
+        narrow = rows.select(*map(quoted, self.columns), F.struct(*passing).alias("_passing"))
+        rated, rare = narrow.withColumns(dict.fromkeys(rate_of.values(), F.lit(None).cast("double"))), {}
         for name, (size, n_rows) in self._sizes.items():
             values = self.mapping.where(F.col("column_name") == name)
             if size > limit:
@@ -160,7 +163,7 @@ class TargetEncoder:
                 open_rows = _fill_rate(open_rows, name, rate_of[name], values, "merge")
             rated = rated.where(~is_open).union(open_rows)
         rates = {name: F.coalesce(rate, F.lit(self.prior)) for name, rate in rate_of.items()}
-        return rated.withColumns(rates).drop(*rate_of.values())
+        return rated.withColumns(rates).select("*", "_passing.*").selectExpr(*map(quoted, rows.columns))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.mapping.write.parquet(f"{folder}/target_rates")

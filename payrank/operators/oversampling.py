@@ -15,12 +15,14 @@ from payrank.operators.neighbours import nearest_neighbours
 from payrank.operators.ordering import number_rows
 from payrank.operators.reshaping import spread_lines
 from payrank.schema import LABEL, ROW_ID
-from payrank.session import materialize, tasks_for
+from payrank.session import materialize, option, tasks_for
 from payrank.settings import Oversampling
 
 SAMPLE_NO = "sample_no"
 ORIGIN_COLUMNS = (SAMPLE_NO, "base_row_id", "neighbour_row_id", "gap")
 
+_DRAWS_PER_LIST = 256
+
 
 class ClassCounts(NamedTuple):
     non_payers: int
@@ -106,12 +108,28 @@ def synthetic_payers(
     samples = numbers.toDF(SAMPLE_NO).selectExpr(
         SAMPLE_NO,
         f"pmod({draw('base')}, {counts.payers}) + 1 AS id",
-        f"shiftrightunsigned({draw('gap')}, 11) / pow(2, 53) AS gap",
-    )
-    # Bases are drawn evenly, but many of them can share a neighbour, so only that join may need salt.
-    based = samples.join(F.broadcast(bases) if small else bases, "id").withColumn(
-        "neighbour_id", F.expr(f"nearest[int(pmod({draw('neighbour')}, {settings.neighbours}))]")
+        f"int(pmod({draw('neighbour')}, {settings.neighbours})) AS place",
     )
+    if small:
+        paired = look_up(_with_bases(samples, F.broadcast(bases)), {"neighbour_id": partners}, SAMPLE_NO, small)
+    else:
+        paired = _pair_by_shuffle(samples, bases, partners, counts.payers)
     between = (f"base[{i}] + gap * (partner[{i}] - base[{i}]) AS {quoted(name)}" for i, name in enumerate(columns))
-    paired = look_up(based, {"neighbour_id": partners}, SAMPLE_NO, small)
-    return paired.selectExpr(*ORIGIN_COLUMNS, f"1 AS {LABEL}", *between)
+    placed = paired.withColumn("gap", F.expr(f"shiftrightunsigned({draw('gap')}, 11) / pow(2, 53)"))
+    return placed.selectExpr(*ORIGIN_COLUMNS, f"1 AS {LABEL}", *between)
+
+
+def _with_bases(draws: DataFrame, bases: DataFrame) -> DataFrame:
+    return draws.join(bases, "id").withColumn("neighbour_id", F.expr("nearest[place]"))
+
+
+def _pair_by_shuffle(samples: DataFrame, bases: DataFrame, partners: DataFrame, n_payers: int) -> DataFrame:
+    """Give each sample both its vectors. They are shuffled once for all the samples that lie between them."""
+    batch = F.expr(f"{SAMPLE_NO} DIV {_DRAWS_PER_LIST * n_payers}")
+    lines = samples.groupBy("id", "place", batch).agg(F.collect_list(SAMPLE_NO).alias("numbers"))
+    # Bases are drawn evenly, but many of them can share a neighbour. Only such a neighbour is spread over tasks.
+    uses = bases.selectExpr("explode(nearest) AS neighbour_id").groupBy("neighbour_id").count()
+    popular = materialize(uses.where(F.col("count") > option(bases.sparkSession, "minBlockRows")))
+    based = look_up(_with_bases(lines, bases), {"neighbour_id": popular}, "id", fits_broadcast(popular))
+    spread = based.withColumn("spread", F.expr("if(count IS NULL, 0, id)"))
+    return look_up(spread, {"neighbour_id": partners}, "spread", False).withColumn(SAMPLE_NO, F.explode("numbers"))

@@ -1,10 +1,13 @@
 """Standardising features by their train mean and population deviation."""
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+from pyspark import RDD, cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,9 @@ from pyspark.sql import functions as F
 from payrank.functions.sql import double_literal, doubles, quoted
 from payrank.session import small_table
 
+# The task code travels with the job, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class Scale(NamedTuple):
     """One column's centre and spread. A constant column has spread 1."""
@@ -42,7 +48,16 @@ class Scaler:
         found = vectors.groupBy(F.lit(True)).agg(summary.alias("summary")).first()
         if found is None:
             raise ValueError("there are no labelled train rows to fit the scaler on")
-        count, *figures = found.summary
+        return cls._from_summary(columns, *found.summary)
+
+    @classmethod
+    def fit_blocks(cls, train: RDD[np.ndarray], columns: Sequence[str]) -> "Scaler":
+        """`fit` for rows that are held as blocks already, whose first lines are the `columns`."""
+        summaries = train.map(lambda lines: _summary(lines[: len(columns)]))
+        return cls._from_summary(columns, *summaries.reduce(_merged))
+
+    @classmethod
+    def _from_summary(cls, columns: Sequence[str], count: int, *figures: Sequence[float]) -> "Scaler":
         scales = []
         for column, mean, variance, low, high in zip(columns, *figures, strict=True):
             if low == high:
@@ -59,3 +74,17 @@ class Scaler:
         """The scales as a table, under the given feature names."""
         rows = [(feature, *scale[1:]) for feature, scale in zip(features, self.scales, strict=True)]
         return small_table(spark, rows, "feature string, center double, spread double, is_constant boolean")
+
+
+def _summary(lines: np.ndarray) -> tuple:
+    """The number of rows, and each line's mean, sample variance, minimum and maximum."""
+    count = lines.shape[1]
+    return count, lines.mean(axis=1), lines.var(axis=1, ddof=min(1, count - 1)), lines.min(axis=1), lines.max(axis=1)
+
+
+def _merged(first: tuple, second: tuple) -> tuple:
+    """The summary of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
+    (m, n), means, variances, lows, highs = zip(first, second, strict=True)
+    shift = means[1] - means[0]
+    squares = (m - 1) * variances[0] + (n - 1) * variances[1] + shift**2 * (m * n / (m + n))
+    return m + n, means[0] + shift * (n / (m + n)), squares / (m + n - 1), np.minimum(*lows), np.maximum(*highs)

@@ -9,6 +9,7 @@ from payrank.models import boosting
 from payrank.models.boosting import BoostedModel, stop_early
 from payrank.models.calibration import Calibration
 from payrank.models.linear import LinearModel, Term
+from payrank.operators.oversampling import ClassCounts
 from payrank.queries.evaluation import score_calibration
 from payrank.queries.training import logistic_coefficients
 from payrank.schema import MEASURES
@@ -75,6 +76,17 @@ def test_newton_reaches_the_optimum_of_many_rows_without_storing_them(spark):
     assert [term.coefficient for term in model.terms] == pytest.approx(expected, abs=1e-8)
 
 
+def test_the_scaler_and_all_newton_steps_share_one_read_of_the_rows(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.range(0, 301, numPartitions=4).selectExpr("id * id + 1e9D AS x", "0.1D AS y", "int(id % 2) AS pago")
+    counted = rows.mapInArrow(lambda batches: (read.add(len(batch)) or batch for batch in batches), rows.schema)
+    _, x, y = LinearModel.fit(counted, ["x", "y"], counts=ClassCounts.of(rows)).terms
+    values = np.arange(301) ** 2 + 1e9
+    assert read.value == 301
+    assert (x.center, x.spread) == pytest.approx((values.mean(), values.std()), rel=1e-10)
+    assert (y.center, y.spread) == (0.1, 1.0)
+
+
 def test_a_model_may_have_any_number_of_terms(spark):
     terms = spark.range(120_000).selectExpr(
         "id AS term_id", "'m' AS model_name", "'banco' AS feature", "string(id) AS category",

@@ -117,6 +117,13 @@ def test_real_rows_stay_and_the_draws_ignore_storage(spark, options):
         assert_same_rows(tuples(second), tuples(first))
 
 
+def test_payers_too_many_to_broadcast_give_the_same_samples(spark, options):
+    train = train_set(spark, 20, 20_000).selectExpr("row_id", "pago", "if(row_id < 12, 0D, x) AS x")
+    expected = sorted(tuples(synthetic_payers(train, ["x"])))
+    with options(broadcastBytes=0, minBlockRows=7):
+        assert sorted(tuples(synthetic_payers(train, ["x"]))) == expected and len(expected) == 5980
+
+
 def test_nothing_is_added_once_the_ratio_is_met(spark):
     assert ClassCounts.of(oversample(train_set(spark, 10, 20), ["x"])) == (20, 10)
 
