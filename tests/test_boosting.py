@@ -1,14 +1,18 @@
 """Histogram trees against brute force, and the work that they may take."""
 
+import gc
 import socket
 from contextlib import ExitStack
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from payrank.models import boosting
+from payrank.models.binning import Bins
 from payrank.models.boosting import BoostedModel
-from payrank.models.workers import _loopback_links, without_pauses
+from payrank.models.trees import advance
+from payrank.models.workers import PickledOnce, _loopback_links, without_pauses
 from payrank.settings import Boosting
 from tests.support import pairwise_auc
 
@@ -100,3 +104,48 @@ def test_a_task_gets_its_rows_and_sends_its_result_without_delay(spark):
             yield rows, {link.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY) for link in _loopback_links(handles)}
 
     assert spark.sparkContext.parallelize(range(4), 2).mapPartitions(task).collect() == [([0, 1], {1}), ([2, 3], {1})]
+
+
+def test_a_task_does_not_walk_the_objects_that_are_frozen_already(monkeypatch):
+    monkeypatch.delattr(gc, "get_freeze_count")
+    try:
+        assert list(without_pauses([1])) == [1]
+        monkeypatch.delattr(gc, "freeze")
+        assert list(without_pauses([2])) == [2]
+    finally:
+        gc.unfreeze()
+
+
+def test_task_code_is_pickled_once_for_all_jobs():
+    pickled = []
+
+    class Magnitude:
+        def __reduce__(self):
+            pickled.append(self)
+            return staticmethod, (abs,)
+
+    task = PickledOnce(Magnitude())
+    assert [cloudpickle.loads(cloudpickle.dumps(task))(-job) for job in range(3)] == [0, 1, 2]
+    assert len(pickled) == 1
+
+
+def test_binned_rows_are_dealt_evenly_over_the_tasks(spark, options):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("id AS row_id", "id % 7 AS level", "int(id % 2) AS pago")
+    with options(treeTaskRows=10_000):
+        blocks = Bins.fit(rows, ["level"], 30_000).apply(rows, ["level"], 30_000)
+    sizes = [sum(len(block["paid"]) for block in task) for task in blocks.glom().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 1.2 * min(sizes)
+
+
+@pytest.mark.parametrize("n_splits", [0, 1, 9, 200])
+def test_rows_reach_the_leaves_that_walking_the_tree_gives(n_splits):
+    random, leaves, route = np.random.default_rng(1), [0], []
+    for number in range(n_splits):
+        node, shift = leaves.pop(random.integers(min(3, len(leaves)))), 4 * (number % 3)
+        route.append((node, number % 5, 15 << shift, int(random.integers(4, 11)) << shift))
+        leaves += [2 * number + 1, 2 * number + 2]
+    words, walked = random.integers(1 << 12, size=(5, 300), dtype=np.uint16), [0] * 300
+    for number, (node, word, mask, limit) in enumerate(route):
+        walked = [2 * number + 1 + int(w & mask > limit) if at == node else at for at, w in zip(walked, words[word])]
+    moved = advance([(route, np.arange(2.0 * n_splits + 1))], {"words": words, "log_odds": np.zeros(300)})
+    assert moved["log_odds"].tolist() == walked
