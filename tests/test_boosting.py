@@ -149,3 +149,18 @@ def test_rows_reach_the_leaves_that_walking_the_tree_gives(n_splits):
         walked = [2 * number + 1 + int(w & mask > limit) if at == node else at for at, w in zip(walked, words[word])]
     moved = advance([(route, np.arange(2.0 * n_splits + 1))], {"words": words, "log_odds": np.zeros(300)})
     assert moved["log_odds"].tolist() == walked
+
+
+def test_validation_rows_are_not_run_through_all_earlier_trees_for_every_measurement(spark, monkeypatch):
+    applied = spark.sparkContext.accumulator(0)
+
+    def counted(rules, block):
+        applied.add(len(rules) * (len(block["paid"]) == 700))
+        return advance(rules, block)
+
+    monkeypatch.setattr("payrank.models.boosting.advance", counted)
+    monkeypatch.setattr("payrank.models.validation.advance", counted)
+    monkeypatch.setattr(boosting, "_trees_due", lambda trace, settings: int(len(trace) < settings.max_trees))
+    validation = stepped_rows(spark, 1000).where("row_id < 1700")
+    trace = BoostedModel.fit(stepped_rows(spark), validation, COLUMNS, Boosting(8, max_depth=2)).trace
+    assert len(trace) == 8 and 8 <= applied.value <= 2 * 8
