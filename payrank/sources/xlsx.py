@@ -3,6 +3,7 @@
 This only unpacks. Judging the files and typing the cells is done by Spark, in `workbooks`.
 """
 
+import gc
 import io
 import posixpath
 import re
@@ -10,7 +11,9 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from contextlib import contextmanager
+from itertools import islice
+from string import digits
 from typing import IO
 from xml.etree import ElementTree
 
@@ -65,19 +68,38 @@ def unpack(columns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterato
     damaged slice gives those before the damage and then its error.
     """
     jobs = ([field.as_py() for field in job] for batch in batches for job in zip(*batch.columns, strict=True))
-    records = (record for job in jobs for record in _records_until_damage(columns, *job))
-    for some in batched(records, _BATCH_ROWS):
-        yield pa.RecordBatch.from_pylist(list(some), UNPACKED)
+    places = {}
+    records = (record for job in jobs for record in _records_until_damage(columns, places, *job))
+    while True:
+        with _collector_paused():
+            some = list(islice(records, _BATCH_ROWS))
+        if not some:
+            return
+        yield pa.RecordBatch.from_pylist(some, UNPACKED)
+
+
+@contextmanager
+def _collector_paused() -> Iterator[None]:
+    """Every cell is a few short-lived objects, which would start a search for cycles every few dozen rows."""
+    was_running = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_running:
+            gc.enable()
 
 
-def _records_until_damage(columns: Sequence[str], file_id: int, *source) -> Iterator[dict]:
+def _records_until_damage(columns: Sequence[str], places: dict[str, int], file_id: int, *source) -> Iterator[dict]:
     try:
-        yield from _records(columns, file_id, *source)
+        yield from _records(columns, places, file_id, *source)
     except _DAMAGE as error:
         yield {"file_id": file_id, "error": repr(error)}
 
 
-def _records(columns: Sequence[str], file_id: int, payload: bytes, slice_no: int, slices: int) -> Iterator[dict]:
+def _records(
+    columns: Sequence[str], places: dict[str, int], file_id: int, payload: bytes, slice_no: int, slices: int
+) -> Iterator[dict]:
     headers, slots, data_rows = [], {}, 0
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
         if {entry.compress_type for entry in archive.infolist()} - {zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED}:
@@ -88,7 +110,7 @@ def _records(columns: Sequence[str], file_id: int, payload: bytes, slice_no: int
         for number, row in _rows(archive.open(sheet), slice_no, slices):
             if abs(number) > _MAX_ROW_NUMBER:
                 raise OverflowError(f"there can be no row {number}")
-            cells = _cells(row, strings)
+            cells = _cells(row, strings, places)
             if number == 1:
                 named = [(place, raw, normalize_header(raw)) for place, raw, _ in cells if raw]
                 headers = [{"raw_header": raw, "column_name": name} for _, raw, name in named]
@@ -180,13 +202,21 @@ def _ends_in_comment(chunk: bytes) -> bool:
     return b"!" in chunk and (chunk.rfind(b"<!--") > chunk.rfind(b"-->") or chunk.rfind(b"<![") > chunk.rfind(b"]]>"))
 
 
-def _cells(row: ElementTree.Element, strings: list[str]) -> Iterator[tuple[int, str | None, bool]]:
-    """A row's non-empty cells as (column number, text, is a number). An error cell has no text."""
+def _cells(
+    row: ElementTree.Element, strings: list[str], places: dict[str, int]
+) -> Iterator[tuple[int, str | None, bool]]:
+    """A row's non-empty cells as (column number, text, is a number). An error cell has no text.
+
+    `places` remembers the number of every column's letters that have come up.
+    """
     namespace = row.tag.removesuffix("row")
     value_tag, inline_tag, column = f"{namespace}v", f"{namespace}is", 0
     for cell in row:
         address, kind = cell.get("r"), cell.get("t", "n")
-        column = _column_number(address) if address else column + 1
+        if not address:
+            column += 1
+        elif (column := places.get(letters := address.rstrip(digits))) is None:
+            column = places[letters] = _column_number(letters)
         if kind == "inlineStr":
             text = "".join(map(_text, cell.findall(inline_tag)))
         elif (text := cell.findtext(value_tag)) and kind == "s":
@@ -197,10 +227,10 @@ def _cells(row: ElementTree.Element, strings: list[str]) -> Iterator[tuple[int,
             yield column, None if kind == "e" else text, kind == "n"
 
 
-def _column_number(address: str) -> int:
-    """1 for A7, 27 for AA7."""
+def _column_number(letters: str) -> int:
+    """1 for A, 27 for AA."""
     number = 0
-    for code in address.encode():
+    for code in letters.encode():
         if code < 65:
             break
         number = number * 26 + code - 64

@@ -1,5 +1,6 @@
 """Workbook ingestion. All workbooks here, the damaged ones included, are made up for the tests."""
 
+import gc
 import re
 
 import pyarrow as pa
@@ -180,3 +181,10 @@ def test_rows_leave_a_workbook_before_its_end_is_read():
     jobs = pa.record_batch({"file_id": [1], "payload": [cut_off], "slice_no": [0], "slices": [1]})
     first, *_, last = xlsx.unpack(["pago"], iter([jobs]))
     assert first["error"].null_count == len(first) and "ParseError" in last["error"][-1].as_py()
+
+
+def test_a_column_is_numbered_once_and_the_collector_waits_while_cells_are_read(monkeypatch):
+    collecting, number = [], xlsx._column_number
+    monkeypatch.setattr(xlsx, "_column_number", lambda letters: collecting.append(gc.isenabled()) or number(letters))
+    rows = unpacked_locally([workbook([PANEL_COLUMNS, *samples.sheet_rows(50)])] * 2)
+    assert len(rows) == 2 * 51 and collecting == [False] * len(PANEL_COLUMNS) and gc.isenabled()
