@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -298,3 +299,20 @@ def test_the_backtest_counts_the_classes_once_for_all_months(spark, out, monkeyp
     monkeypatch.delattr(ClassCounts, "of")
     lines = forecasting.backtest(frame(spark, "debt_panel", samples.panel_rows()), out).collect()
     assert any(line.auc is not None for line in lines)
+
+
+def publish_only_together(monkeypatch, *stages: str) -> None:
+    """Make each of these stages wait until all of them are under way."""
+    meeting, publishing = Barrier(len(stages), timeout=300), Output.publishing
+
+    def wait_first(output: Output, **facts):
+        if output.folder.rpartition("/")[2] in stages:
+            meeting.wait()
+        return publishing(output, **facts)
+
+    monkeypatch.setattr(Output, "publishing", wait_first)
+
+
+def test_the_top_segment_fits_its_encoders_while_the_features_are_stored(spark, out, monkeypatch):
+    publish_only_together(monkeypatch, "features", "encoders")
+    assert not TrainingRun(frame(spark, "debt_panel", samples.panel_rows()), out, FEW_TREES).top_segment.isEmpty()
