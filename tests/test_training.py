@@ -316,3 +316,10 @@ def publish_only_together(monkeypatch, *stages: str) -> None:
 def test_the_top_segment_fits_its_encoders_while_the_features_are_stored(spark, out, monkeypatch):
     publish_only_together(monkeypatch, "features", "encoders")
     assert not TrainingRun(frame(spark, "debt_panel", samples.panel_rows()), out, FEW_TREES).top_segment.isEmpty()
+
+
+def test_the_reports_and_the_ranking_are_made_side_by_side_and_once_each(spark, out, monkeypatch):
+    stages = ("report", "importance", "top_segment", "ranked")
+    publish_only_together(monkeypatch, *stages)
+    TrainingRun(frame(spark, "debt_panel", samples.panel_rows()), out, FEW_TREES).finish()
+    assert {len(list((out / stage).versions())) for stage in (*stages, "boosted", "scores", "worklist")} == {1}
